@@ -7,6 +7,7 @@ the library's codec.
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import struct
 
@@ -96,8 +97,25 @@ def decode(value: bytes | None):
     return account, {1: "deposit", 2: "withdraw", 3: "get_balance"}[case], amount, None
 
 
+def naive_utc(value):
+    """A timestamp as Spark returns it in a UTC session: naive, in UTC."""
+    if value is not None and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return value
+
+
+def table(data_dir: str, name: str) -> list[dict]:
+    """Rows of a table, with timestamps as Spark returns them."""
+    rows = pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+    for r in rows:
+        for k, v in r.items():
+            if isinstance(v, dt.datetime):
+                r[k] = naive_utc(v)
+    return rows
+
+
 def records(data_dir: str) -> list[dict]:
-    return pq.read_table(f"{data_dir}/command_records.parquet").to_pylist()
+    return table(data_dir, "command_records")
 
 
 def valid_commands(data_dir: str) -> list[dict]:
