@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,43 +38,64 @@ REC_KEY = ["topic", "partition", "offset"]
 
 def decoded_stream(records: DataFrame) -> DataFrame:
     """Decoded records of a record stream: the record columns plus account, command, amount, error."""
-    return with_decoded(records.select(*REC_KEY, F.col("timestamp").alias("ts"), "key", "value"))
+    keep = [c for c in records.columns if c != "timestamp"]
+    return with_decoded(records.select(*keep, F.col("timestamp").alias("ts")))
 
 
 def applicable_stream(records: DataFrame) -> DataFrame:
-    """Distinct applicable commands of a record stream, copies removed across batches."""
-    return (decoded_stream(records).dropDuplicates(REC_KEY).where(is_applicable())
-            .select(*COMMAND_COLUMNS))
+    """Distinct applicable commands of a record stream, copies removed across batches.
+
+    Copies are dropped before decoding: the dedupe shuffle spreads the records
+    over all shuffle partitions, so decoding runs wide even when the source
+    has few partitions, and no copy is ever decoded.
+    """
+    distinct = records.select(*REC_KEY, "timestamp", "value").dropDuplicates(REC_KEY)
+    return decoded_stream(distinct).where(is_applicable()).select(*COMMAND_COLUMNS)
+
+
+def _in_account_order(frames: Iterator[pd.DataFrame]) -> tuple[pd.DataFrame, np.ndarray]:
+    """A group's rows and the row order that sorts them into account order, copies skipped."""
+    frames = list(frames)
+    batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    off = batch["offset"].to_numpy()
+    part = batch["partition"].to_numpy()
+    topic, _ = pd.factorize(batch["topic"], sort=True)
+    order = np.lexsort((topic, part, off))
+    off, part, topic = off[order], part[order], topic[order]
+    first = np.ones(len(order), dtype=bool)
+    first[1:] = (off[1:] != off[:-1]) | (part[1:] != part[:-1]) | (topic[1:] != topic[:-1])
+    return batch, order[first]
 
 
 def _ledger_state_fn(key_names: list[str], out_cols: list[str]):
     def fold(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        batch = pd.concat(list(frames), ignore_index=True)
-        batch = batch.sort_values(["offset", "partition", "topic"], kind="mergesort")
-        batch = batch.drop_duplicates(REC_KEY)
+        batch, order = _in_account_order(frames)
         if state.exists:
             bal, seq_no, jseq, last_off = state.get
         else:
             bal, seq_no, jseq, last_off = 0.0, 0, 0, None
         seen_before = last_off
-        events, bals, seqs, jseqs = [], [], [], []
-        for off, cmd, amt in zip(batch["offset"].tolist(), batch["command"].tolist(),
-                                 batch["amount"].tolist()):
+        offsets = batch["offset"].to_numpy()[order].tolist()
+        commands = batch["command"].to_numpy()[order].tolist()
+        amounts = batch["amount"].to_numpy()[order].tolist()
+        n = len(order)
+        events, bals, seqs, jseqs = [None] * n, [0.0] * n, [0] * n, [0] * n
+        for i in range(n):
+            off = offsets[i]
             if seen_before is not None and off <= seen_before:
-                events.append(STALE)
+                events[i] = STALE
             else:
-                amount = None if amt is None or amt != amt else amt
-                ev, bal, inc = decide(bal, cmd, amount)
-                events.append(ev)
+                events[i], bal, inc = decide(bal, commands[i], amounts[i])
                 seq_no += inc
                 jseq += 1
-                last_off = off if last_off is None or off > last_off else last_off
-            bals.append(bal)
-            seqs.append(seq_no)
-            jseqs.append(jseq)
+                if last_off is None or off > last_off:
+                    last_off = off
+            bals[i], seqs[i], jseqs[i] = bal, seq_no, jseq
         state.update((bal, seq_no, jseq, last_off))
-        out = batch.assign(event=events, balance=bals, seq_no=seqs, journal_seq=jseqs)
-        yield out[out_cols]
+        out = {c: batch[c].to_numpy()[order] for c in out_cols
+               if c not in ("event", "balance", "seq_no", "journal_seq")}
+        out.update(event=events, balance=bals, seq_no=seqs, journal_seq=jseqs)
+        yield pd.DataFrame(out, columns=out_cols)
 
     return fold
 
