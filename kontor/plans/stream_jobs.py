@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.errors import AnalysisException
 
 from kontor.functions.keys import utc_hour
 from kontor.operators.audits import quarantine_reason
@@ -209,3 +210,74 @@ def consume_assigned_partitions(spark: SparkSession, data_dir: str) -> DataFrame
     for r in results[1:]:
         union = union.unionByName(r)
     return union
+
+
+ALERT_SCHEMA = T.StructType([T.StructField("alert_id", T.LongType()), T.StructField("ts", T.TimestampType()),
+                             T.StructField("msg", T.StringType())])
+
+
+def _before(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """Rows written by earlier batches under ``path/batch_id=<n>``."""
+    try:
+        written = spark.read.parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return written.where(F.col("batch_id") < batch_id).select(*schema.fieldNames())
+
+
+def run_stream_fan_out(spark: SparkSession, alerts: DataFrame, commands: DataFrame, out: str,
+                       lifetime_seconds: int = 60) -> DataFrame:
+    """Deliver alerts to live accounts as alerts and commands stream in, in any relative order.
+
+    Window updates (from the stateful window operator) and alerts share one
+    query. Each micro-batch delivers its new alerts to every window known so
+    far and its new windows to every earlier alert, so each (alert, window)
+    pair is delivered once, in the batch where the later of the two arrives.
+    Alerts and windows are kept per batch id, and a retried batch rewrites
+    only its own folders.
+    """
+    from kontor.operators.alerts import fan_out_alerts as deliver
+
+    win_cols = ["account_no", "window_start", "window_end"]
+    windows = stream_windows(commands, lifetime_seconds).select(
+        F.lit("window").alias("kind"), *win_cols,
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in ALERT_SCHEMA.fields])
+    alert_rows = alerts.select(
+        F.lit("alert").alias("kind"), F.lit(None).cast("string").alias("account_no"),
+        F.lit(None).cast("timestamp").alias("window_start"), F.lit(None).cast("timestamp").alias("window_end"),
+        *[F.col(f.name) for f in ALERT_SCHEMA.fields])
+    win_schema = T.StructType([T.StructField("account_no", T.StringType()),
+                               T.StructField("window_start", T.TimestampType()),
+                               T.StructField("window_end", T.TimestampType())])
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        sess = batch.sparkSession
+        batch = batch.persist()
+        seen = _before(sess, f"{out}/windows", batch_id, win_schema)
+        new_windows = (batch.where(F.col("kind") == "window").select(*win_cols).distinct()
+                       .join(seen.select("account_no", "window_start"), ["account_no", "window_start"],
+                             "left_anti"))
+        new_alerts = batch.where(F.col("kind") == "alert").select(*[f.name for f in ALERT_SCHEMA.fields])
+        new_windows.write.mode("overwrite").parquet(f"{out}/windows/batch_id={batch_id}")
+        new_alerts.write.mode("overwrite").parquet(f"{out}/alerts/batch_id={batch_id}")
+        this_windows = sess.read.parquet(f"{out}/windows/batch_id={batch_id}")
+        this_alerts = sess.read.parquet(f"{out}/alerts/batch_id={batch_id}")
+        earlier_alerts = _before(sess, f"{out}/alerts", batch_id, ALERT_SCHEMA)
+        found = (deliver(this_alerts, seen.unionByName(this_windows), lifetime_seconds)
+                 .unionByName(deliver(earlier_alerts, this_windows, lifetime_seconds)))
+        found.write.mode("overwrite").parquet(f"{out}/deliveries/batch_id={batch_id}")
+        batch.unpersist()
+
+    run_available(windows.unionByName(alert_rows), f"{out}/checkpoint", foreach_batch=step)
+    schema = T.StructType([T.StructField("alert_id", T.LongType()), T.StructField("account_no", T.StringType()),
+                           T.StructField("window_start", T.TimestampType()), T.StructField("ts", T.TimestampType()),
+                           T.StructField("msg", T.StringType())])
+    return read_batches(spark, f"{out}/deliveries", schema).select(*[f.name for f in schema.fields])
+
+
+def streaming_fan_out_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alert deliveries computed as the alert and command streams arrive."""
+    alerts = (spark.readStream.schema(ALERT_SCHEMA).option("pathGlobFilter", "alerts.parquet")
+              .parquet(data_dir))
+    commands = applicable_stream(_records(spark, data_dir))
+    return run_stream_fan_out(spark, alerts, commands, output_dir(spark, "streaming_fan_out_alerts"))

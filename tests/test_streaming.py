@@ -19,15 +19,15 @@ from kontor.sources.log import read_command_stream
 KEY = ["partition", "offset"]
 
 
-def split_log(src_dir: str, parts: int) -> str:
-    """The command log of ``src_dir`` in offset order, cut between offsets into ``parts`` files.
+def split_log(src_dir: str, parts: int, by: str = "offset") -> str:
+    """The command log of ``src_dir`` sorted by ``by``, cut between distinct values into ``parts`` files.
 
     Files get increasing modification times, so a file stream reads them in
     order, as a consumer reads a topic partition in offset order.
     """
     table = pq.read_table(f"{src_dir}/command_records.parquet").sort_by(
-        [("offset", "ascending"), ("partition", "ascending")])
-    offsets = table.column("offset").to_pylist()
+        [(by, "ascending"), ("offset", "ascending"), ("partition", "ascending")])
+    offsets = table.column(by).to_pylist()
     out = tempfile.mkdtemp(prefix="log-", dir="/tmp")
     cuts = [0]
     for i in range(1, parts):
@@ -104,3 +104,22 @@ def test_streaming_dedupe_passes_each_record_once(spark, odd_dir):
     got = streaming_dedupe_records(spark, odd_dir)
     assert got.count() == got.select("topic", "partition", "offset").distinct().count()
     assert got.count() == ledger_jobs.dedupe_command_records(spark, odd_dir).count()
+
+
+def test_stream_fan_out_equals_batch(spark, small_dir):
+    from kontor.plans.stream_jobs import ALERT_SCHEMA, run_stream_fan_out
+
+    # live windows follow producer time, so the commands arrive in time order
+    log = split_log(small_dir, 3, by="timestamp")
+    alerts_dir = tempfile.mkdtemp(prefix="alerts-", dir="/tmp")
+    alerts = pq.read_table(f"{small_dir}/alerts.parquet")
+    half = alerts.num_rows // 2
+    for i, chunk in enumerate([alerts.slice(half), alerts.slice(0, half)]):
+        path = f"{alerts_dir}/part-{i}.parquet"
+        pq.write_table(chunk, path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    alert_stream = spark.readStream.schema(ALERT_SCHEMA).option("maxFilesPerTrigger", "1").parquet(alerts_dir)
+    commands = applicable_stream(read_command_stream(spark, source(log)))
+    got = run_stream_fan_out(spark, alert_stream, commands, tempfile.mkdtemp(prefix="fan-", dir="/tmp"))
+    cols = ["alert_id", "account_no", "window_start", "ts"]
+    assert rows(got, cols) == rows(alert_jobs.deliveries(spark, small_dir), cols)
