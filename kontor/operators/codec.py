@@ -22,13 +22,15 @@ _DECODED = T.StructType([
 ])
 
 
-def _decode_batch(values: pa.Array) -> pa.Array:
-    return wire.decode_array(values)
+def _decode_partition(value_col: str):
+    def run(batches):
+        for batch in batches:
+            decoded = wire.decode_array(batch.column(value_col))
+            arrays = list(batch.columns) + [decoded.field(i) for i in range(decoded.type.num_fields)]
+            names = list(batch.schema.names) + [f.name for f in decoded.type]
+            yield pa.RecordBatch.from_arrays(arrays, names=names)
 
-
-# Marked non-deterministic only so that Catalyst evaluates it once per row
-# instead of copying the call into every filter that reads its fields.
-_decode = F.arrow_udf(_decode_batch, _DECODED).asNondeterministic()
+    return run
 
 
 @F.arrow_udf(T.BinaryType())
@@ -37,9 +39,14 @@ def _encode(accounts: pa.Array, commands: pa.Array, amounts: pa.Array) -> pa.Arr
 
 
 def with_decoded(records: DataFrame, value_col: str = "value") -> DataFrame:
-    """``records`` plus the decoded ``account_no, command, amount, error`` of ``value_col``."""
-    d = spread(records).withColumn("_d", _decode(F.col(value_col)))
-    return d.select(*records.columns, "_d.account_no", "_d.command", "_d.amount", "_d.error")
+    """``records`` plus the decoded ``account_no, command, amount, error`` of ``value_col``.
+
+    Decoding is a ``mapInArrow`` step: one pass over Arrow batches that appends
+    the decoded columns. As a plan node rather than an expression it is never
+    copied into later filters, and equal plans above it can share exchanges.
+    """
+    out = T.StructType(records.schema.fields + _DECODED.fields)
+    return spread(records).mapInArrow(_decode_partition(value_col), out)
 
 
 def decode_commands(records: DataFrame) -> DataFrame:

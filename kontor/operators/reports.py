@@ -106,13 +106,14 @@ def hot_account_report(commands: DataFrame, min_share: float = 0.005) -> DataFra
     """Accounts holding at least ``min_share`` of all commands, with the partitions they sit in.
 
     Counting runs as a partial aggregation per (account, partition); the total
-    is a scalar subquery, computed once and inlined into the share.
+    is a scalar subquery over the same per-account counts, whose exchanges the
+    main query shares, so the log is decoded once.
     """
     d = distinct_commands(commands)
     per = d.groupBy("account_no", "partition").agg(F.count("*").alias("n"))
     acc = per.groupBy("account_no").agg(F.sum("n").alias("n_commands"),
                                         F.count("*").alias("n_partitions"))
-    total = d.agg(F.count("*")).scalar()
+    total = acc.agg(F.sum("n_commands")).scalar()
     return (acc.withColumn("share", F.col("n_commands") / total)
             .where(F.col("share") >= min_share)
             .select("account_no", F.col("n_commands").cast("long"), "share",

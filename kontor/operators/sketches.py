@@ -42,7 +42,6 @@ def approx_amount_quantiles(commands: DataFrame, accuracy: int = 10000) -> DataF
 
 def heavy_hitter_accounts(commands: DataFrame, share: float = 0.01) -> DataFrame:
     """Accounts sending at least ``share`` of all commands, with their command counts."""
-    d = distinct_commands(commands)
-    total = d.agg(F.count("*")).scalar()
-    counts = d.groupBy("account_no").agg(F.count("*").alias("est_commands"))
+    counts = distinct_commands(commands).groupBy("account_no").agg(F.count("*").alias("est_commands"))
+    total = counts.agg(F.sum("est_commands")).scalar()
     return counts.where(F.col("est_commands") >= F.lit(share) * total)

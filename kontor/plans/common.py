@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kontor.operators.codec import valid_commands
 from kontor.operators.ledger import apply_commands
-from kontor.session import fresh_dir
+from kontor.session import checkpoint_root, fresh_dir
 from kontor.sources.tables import load_table, read_command_records
 
 
@@ -20,6 +20,16 @@ def journal(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_commands(commands(spark, data_dir))
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared checkpoint folder, for jobs that read it twice.
+
+    A reliable checkpoint also cuts the lineage, so a lost executor costs a
+    re-read, not a replay of the ledger.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return load_table(spark, data_dir, name)
 

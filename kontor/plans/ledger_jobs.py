@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kontor.operators import audits, ledger, reports
 from kontor.operators.codec import decode_commands, encode_commands
-from kontor.plans.common import commands, journal, output_dir, write_table
+from kontor.plans.common import commands, journal, materialized, output_dir, write_table
 from kontor.schemas import JOURNAL_COLUMNS
 from kontor.sources.tables import read_command_records
 
@@ -70,11 +70,13 @@ def account_balance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def balance_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.balance_statements(journal(spark, data_dir))
+    """Every enquiry with all earlier transactions; the ledger is computed once and read twice."""
+    return ledger.balance_statements(materialized(journal(spark, data_dir)))
 
 
 def statements_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ledger.balance_statements(journal(spark, data_dir), last_n=10)
+    """Every enquiry with its ten latest earlier transactions."""
+    return ledger.balance_statements(materialized(journal(spark, data_dir)), last_n=10)
 
 
 def snapshot_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
