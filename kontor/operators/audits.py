@@ -3,7 +3,9 @@
 These read the records as consumed. A log has few partitions and one of them
 may hold a large share of all records, so per-partition scans (gaps,
 lateness) work on offset ranges and carry only one row per range across
-range boundaries.
+range boundaries. Records equal in (topic, partition, offset) are whole
+copies, so ``distinct`` over the columns a report needs removes them with a
+hash aggregation.
 """
 
 from __future__ import annotations
@@ -34,14 +36,14 @@ def quarantine_reason() -> F.Column:
 
 def quarantine_bad_records(records: DataFrame) -> DataFrame:
     """Every distinct record the ledger cannot apply, with the reason and its raw bytes."""
-    distinct = records.dropDuplicates(REC_KEY).select(*REC_KEY, "timestamp", "value")
+    distinct = records.select(*REC_KEY, "timestamp", "value").distinct()
     bad = with_decoded(distinct).withColumn("reason", quarantine_reason())
     return bad.where(F.col("reason").isNotNull()).select(*REC_KEY, "timestamp", "value", "reason")
 
 
 def key_mismatch_audit(records: DataFrame) -> DataFrame:
     """Decodable records whose key is missing or differs from the account inside the value."""
-    distinct = records.dropDuplicates(REC_KEY).select(*REC_KEY, "key", "value")
+    distinct = records.select(*REC_KEY, "key", "value").distinct()
     dec = with_decoded(distinct).where(F.col("error").isNull())
     key, acc = F.col("key"), F.col("account_no")
     kind = (F.when(key.isNull(), F.lit("null_key"))
@@ -102,7 +104,7 @@ def late_record_report(records: DataFrame, bucket_size: int = 1 << 20) -> DataFr
     ranges and seeded with the max of all earlier ranges of the partition (a
     window over one row per range), which is exact because max is associative.
     """
-    distinct = _bucketed(records.dropDuplicates(REC_KEY).select(*REC_KEY, "timestamp"), bucket_size)
+    distinct = _bucketed(records.select(*REC_KEY, "timestamp").distinct(), bucket_size)
     per_bucket = distinct.groupBy("topic", "partition", "_bucket").agg(F.max("timestamp").alias("bmax"))
     carry_w = (Window.partitionBy("topic", "partition").orderBy("_bucket")
                .rowsBetween(Window.unboundedPreceding, -1))
@@ -128,7 +130,7 @@ def route_commands(records: DataFrame, n: int = 5) -> DataFrame:
 def partition_routing_audit(records: DataFrame, n: int = 5) -> DataFrame:
     """Per topic partition over distinct records: keyed, unkeyed and misplaced counts."""
     key = F.col("key")
-    routed = records.dropDuplicates(REC_KEY).select(
+    routed = records.select(*REC_KEY, "key").distinct().select(
         "topic", "partition", key.isNotNull().alias("_keyed"),
         F.when(key.isNotNull(), routed_partition(key, n)).alias("_routed"))
     keyed = F.col("_keyed")

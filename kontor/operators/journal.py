@@ -22,8 +22,11 @@ _TXN = [CREDITED, DEBITED, DECLINED]
 
 
 def distinct_journal(journal: DataFrame) -> DataFrame:
-    """Journal rows with duplicate writes (same persistence_id, sequence_nr) counted once."""
-    return journal.select(*STORED_JOURNAL_COLUMNS).dropDuplicates(["persistence_id", "sequence_nr"])
+    """Journal rows with duplicate writes (same persistence_id, sequence_nr) counted once.
+
+    Duplicate writes are identical rows, so ``distinct`` removes them.
+    """
+    return journal.select(*STORED_JOURNAL_COLUMNS).distinct()
 
 
 def _delta() -> F.Column:
@@ -65,8 +68,7 @@ def running_balance(journal: DataFrame, snapshots: DataFrame) -> DataFrame:
     first = j.groupBy("persistence_id").agg(F.min("sequence_nr").alias("first_seq"))
     snaps = snapshots.select("persistence_id", F.col("sequence_nr").alias("snap_seq"),
                              F.col("seq_no").alias("snap_seq_no"),
-                             F.col("balance").alias("snap_balance")).dropDuplicates(
-        ["persistence_id", "snap_seq"])
+                             F.col("balance").alias("snap_balance")).distinct()
     opened = (first.join(snaps, (first.persistence_id == snaps.persistence_id)
                          & (snaps.snap_seq == first.first_seq - 1), "left")
               .select(first.persistence_id, "first_seq", "snap_seq_no", "snap_balance")
@@ -183,7 +185,7 @@ def last_applied_offsets(journal: DataFrame) -> DataFrame:
 
 def stale_commands(commands: DataFrame, journal: DataFrame) -> DataFrame:
     """Live commands already applied by the earlier run: offset at or below the last applied one."""
-    distinct = commands.dropDuplicates(["topic", "partition", "offset"])
+    distinct = commands.distinct()
     return (distinct.join(last_applied_offsets(journal), "account_no", "inner")
             .where(F.col("offset") <= F.col("last_applied"))
             .select("account_no", "topic", "partition", "offset", "command", "amount", "last_applied"))

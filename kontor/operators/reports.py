@@ -90,8 +90,13 @@ def declined_withdrawals_report(journal: DataFrame) -> DataFrame:
 
 
 def distinct_commands(commands: DataFrame) -> DataFrame:
-    """Commands with redelivered copies (same topic, partition, offset) counted once."""
-    return commands.dropDuplicates(["topic", "partition", "offset"])
+    """Commands with redelivered copies (same topic, partition, offset) counted once.
+
+    Copies are identical in every column, so a plain ``distinct`` removes them;
+    unlike a keyed dedupe it needs no string aggregation buffers and runs as a
+    hash aggregation.
+    """
+    return commands.distinct()
 
 
 def hourly_command_volume(commands: DataFrame) -> DataFrame:
