@@ -22,12 +22,13 @@ _DECODED = T.StructType([
 ])
 
 
-def _decode_partition(value_col: str):
+def _decode_partition(value_col: str, keep_value: bool):
     def run(batches):
         for batch in batches:
             decoded = wire.decode_array(batch.column(value_col))
-            arrays = list(batch.columns) + [decoded.field(i) for i in range(decoded.type.num_fields)]
-            names = list(batch.schema.names) + [f.name for f in decoded.type]
+            kept = [n for n in batch.schema.names if keep_value or n != value_col]
+            arrays = [batch.column(n) for n in kept] + [decoded.field(i) for i in range(decoded.type.num_fields)]
+            names = kept + [f.name for f in decoded.type]
             yield pa.RecordBatch.from_arrays(arrays, names=names)
 
     return run
@@ -38,15 +39,17 @@ def _encode(accounts: pa.Array, commands: pa.Array, amounts: pa.Array) -> pa.Arr
     return wire.encode_arrays(accounts, commands, amounts)
 
 
-def with_decoded(records: DataFrame, value_col: str = "value") -> DataFrame:
+def with_decoded(records: DataFrame, value_col: str = "value", keep_value: bool = True) -> DataFrame:
     """``records`` plus the decoded ``account_no, command, amount, error`` of ``value_col``.
 
     Decoding is a ``mapInArrow`` step: one pass over Arrow batches that appends
     the decoded columns. As a plan node rather than an expression it is never
     copied into later filters, and equal plans above it can share exchanges.
+    Without ``keep_value`` the raw bytes are not sent back from Python.
     """
-    out = T.StructType(records.schema.fields + _DECODED.fields)
-    return spread(records).mapInArrow(_decode_partition(value_col), out)
+    fields = [f for f in records.schema.fields if keep_value or f.name != value_col]
+    out = T.StructType(fields + _DECODED.fields)
+    return spread(records).mapInArrow(_decode_partition(value_col, keep_value), out)
 
 
 def decode_commands(records: DataFrame) -> DataFrame:
@@ -57,7 +60,7 @@ def decode_commands(records: DataFrame) -> DataFrame:
     columns are then null. The record key is ignored; copies are kept.
     """
     d = with_decoded(records.select("topic", "partition", "offset",
-                                    F.col("timestamp").alias("ts"), "value"))
+                                    F.col("timestamp").alias("ts"), "value"), keep_value=False)
     return d.select("topic", "partition", "offset", "ts", "account_no", "command", "amount", "error")
 
 

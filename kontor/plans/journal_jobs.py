@@ -49,10 +49,12 @@ def stale_command_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return jr.stale_commands(commands(spark, data_dir), table(spark, data_dir, "journal_events"))
 
 
-def resumed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def resumed_ledger(spark: SparkSession, data_dir: str, opening: DataFrame | None = None) -> DataFrame:
     """The live log applied on top of each account's recovered state, stale commands marked."""
-    snaps, journal = _store(spark, data_dir)
-    return apply_commands(commands(spark, data_dir), opening=jr.opening_state(snaps, journal),
+    if opening is None:
+        snaps, journal = _store(spark, data_dir)
+        opening = jr.opening_state(snaps, journal)
+    return apply_commands(commands(spark, data_dir), opening=opening,
                           stale_rule=True).select(*JOURNAL_COLUMNS)
 
 
@@ -66,21 +68,23 @@ def resume_ledger_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume from the store: returns the decided rows; appends journal, snapshots and state.
 
     The store here is a copy of the given journal in a fresh folder, so the
-    input tables are never changed.
+    input tables are never changed. The recovered state is computed once and
+    serves both as the ledger's opening and for accounts without live commands.
     """
     out = output_dir(spark, "resume_ledger_from_store")
-    ledger = write_table(resumed_ledger(spark, data_dir), f"{out}/ledger")
     snaps, journal = _store(spark, data_dir)
+    opening = write_table(jr.opening_state(snaps, journal), f"{out}/opening")
+    ledger = write_table(resumed_ledger(spark, data_dir, opening), f"{out}/ledger")
     store = f"{out}/journal"
     write_table(journal.select(*STORED_JOURNAL_COLUMNS), store)
     append_to_journal(jr.as_stored_journal(ledger), store)
     write_table(_new_snapshots(ledger), f"{out}/snapshots")
-    live = account_state(ledger.where(F.col("event") != STALE))
-    recovered = jr.recover_accounts(snaps, journal).select(
+    live = account_state(ledger.where(F.col("event") != STALE)).select(
         "account_no", "balance", "seq_no", "journal_seq", "last_offset")
-    state = (live.select("account_no", "balance", "seq_no", "journal_seq", "last_offset")
-             .unionByName(recovered.join(live.select("account_no"), "account_no", "left_anti")))
-    write_table(state, f"{out}/state")
+    idle = opening.join(live.select("account_no"), "account_no", "left_anti").select(
+        "account_no", F.col("open_balance").alias("balance"), F.col("open_seq_no").alias("seq_no"),
+        F.col("open_journal_seq").alias("journal_seq"), F.col("open_last_offset").alias("last_offset"))
+    write_table(live.unionByName(idle), f"{out}/state")
     return ledger
 
 

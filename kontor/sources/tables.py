@@ -26,17 +26,19 @@ def read_command_records(spark: SparkSession, data_dir: str) -> DataFrame:
         *[f.name for f in RECORD_SCHEMA.fields])
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan over all cores when it has fewer partitions than the cluster.
+def spread(df: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
+    """Spread a scan over all cores when it has fewer partitions than the cluster.
 
     Large inputs already scan in many partitions and pass through unchanged;
     a handful of big files would otherwise leave Python-side work (decoding)
-    on a few cores.
+    on a few cores. Rows are hash-partitioned on the record key when the frame
+    has it: deterministic on retry without the sort a round-robin needs.
     """
     if df.isStreaming:
         return df
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        cols = [k for k in keys if k in df.columns]
+        return df.repartition(cores, *cols) if cols else df.repartition(cores)
     return df
