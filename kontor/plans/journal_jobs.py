@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kontor.operators import journal as jr
 from kontor.operators.ledger import account_state, apply_commands, snapshot_accounts
 from kontor.plans.common import commands, output_dir, table, write_table
-from kontor.schemas import JOURNAL_COLUMNS, PERSISTENCE_PREFIX, STALE, STORED_JOURNAL_COLUMNS
+from kontor.schemas import JOURNAL_COLUMNS, PERSISTENCE_PREFIX, STALE
 from kontor.sources.sinks import append_journal as append_to_journal
 
 
@@ -67,17 +67,16 @@ def _new_snapshots(ledger: DataFrame) -> DataFrame:
 def resume_ledger_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resume from the store: returns the decided rows; appends journal, snapshots and state.
 
-    The store here is a copy of the given journal in a fresh folder, so the
-    input tables are never changed. The recovered state is computed once and
-    serves both as the ledger's opening and for accounts without live commands.
+    The given journal stays as the store's base table; new events go to an
+    appended part in a fresh folder, so the input tables are never changed and
+    never copied. The recovered state is computed once and serves both as the
+    ledger's opening and for accounts without live commands.
     """
     out = output_dir(spark, "resume_ledger_from_store")
     snaps, journal = _store(spark, data_dir)
     opening = write_table(jr.opening_state(snaps, journal), f"{out}/opening")
     ledger = write_table(resumed_ledger(spark, data_dir, opening), f"{out}/ledger")
-    store = f"{out}/journal"
-    write_table(journal.select(*STORED_JOURNAL_COLUMNS), store)
-    append_to_journal(jr.as_stored_journal(ledger), store)
+    append_to_journal(jr.as_stored_journal(ledger), f"{out}/journal_appended")
     write_table(_new_snapshots(ledger), f"{out}/snapshots")
     live = account_state(ledger.where(F.col("event") != STALE)).select(
         "account_no", "balance", "seq_no", "journal_seq", "last_offset")
@@ -89,10 +88,13 @@ def resume_ledger_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_journal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New events appended to (a copy of) the journal; a second run appends nothing."""
+    """New events appended to the journal store; a second run appends nothing.
+
+    The given journal is the store's base table; appended events go to a new
+    part in a fresh folder.
+    """
     out = output_dir(spark, "append_journal")
-    store = f"{out}/journal"
-    write_table(table(spark, data_dir, "journal_events").select(*STORED_JOURNAL_COLUMNS), store)
+    store = f"{out}/journal_appended"
     fresh = jr.as_stored_journal(write_table(resumed_ledger(spark, data_dir), f"{out}/ledger"))
     appended = append_to_journal(fresh, store)
     append_to_journal(fresh, store)

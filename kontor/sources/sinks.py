@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from kontor.schemas import STORED_JOURNAL_COLUMNS
@@ -9,19 +10,24 @@ from kontor.session import checkpoint_root
 
 
 def append_journal(events: DataFrame, path: str) -> DataFrame:
-    """Append events to the journal table at ``path``, skipping any already there.
+    """Append events to the journal part at ``path``, skipping any already there.
 
-    Events are matched on ``(persistence_id, sequence_nr)``, so rerunning an
-    append, or appending an overlapping batch, never writes an event twice.
-    The rows to append are checkpointed before the write: they are compared
-    against the table they go into, and must not be recomputed afterwards.
-    Returns the rows appended.
+    A journal store is its base table plus parts appended by later runs.
+    Appended events continue each account's sequence numbers past the
+    recovered state, so they can only collide with earlier appends of the same
+    events: matching on ``(persistence_id, sequence_nr)`` against ``path``
+    makes a rerun append nothing, and the base table is never copied or read
+    here. The rows to append are checkpointed before the write, because they
+    are compared against the folder they go into. Returns the rows appended.
     """
     spark = events.sparkSession
     checkpoint_root(spark)
-    existing = spark.read.parquet(path).select("persistence_id", "sequence_nr")
-    fresh = (events.select(*STORED_JOURNAL_COLUMNS)
-             .join(existing, ["persistence_id", "sequence_nr"], "left_anti")
-             .checkpoint(eager=True))
+    rows = events.select(*STORED_JOURNAL_COLUMNS)
+    try:
+        existing = spark.read.parquet(path).select("persistence_id", "sequence_nr")
+        rows = rows.join(existing, ["persistence_id", "sequence_nr"], "left_anti")
+    except AnalysisException:
+        pass
+    fresh = rows.checkpoint(eager=True)
     fresh.write.mode("append").parquet(path)
     return fresh
