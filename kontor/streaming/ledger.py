@@ -92,10 +92,10 @@ def _ledger_state_fn(key_names: list[str], out_cols: list[str]):
                     last_off = off
             bals[i], seqs[i], jseqs[i] = bal, seq_no, jseq
         state.update((bal, seq_no, jseq, last_off))
-        out = {c: batch[c].to_numpy()[order] for c in out_cols
-               if c not in ("event", "balance", "seq_no", "journal_seq")}
-        out.update(event=events, balance=bals, seq_no=seqs, journal_seq=jseqs)
-        yield pd.DataFrame(out, columns=out_cols)
+        computed = {"event": np.array(events, dtype=object), "balance": np.array(bals, dtype=np.float64),
+                    "seq_no": np.array(seqs, dtype=np.int64), "journal_seq": np.array(jseqs, dtype=np.int64)}
+        yield pd.DataFrame({c: computed[c] if c in computed else batch[c].array.take(order)
+                            for c in out_cols}, copy=False)
 
     return fold
 
