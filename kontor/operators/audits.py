@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kontor.functions.keys import MICROS_PER_SECOND, routed_partition
-from kontor.operators.codec import decode_commands, with_decoded
+from kontor.operators.codec import with_decoded
 
 REC_KEY = ["topic", "partition", "offset"]
 NON_FINITE = "non_finite_amount"

@@ -21,10 +21,8 @@ from pyspark.sql import types as T
 from kontor.functions.rules import decide
 from kontor.operators.scan import batch_with, keyed_ordered_scan
 from kontor.schemas import (BALANCE, COMMAND_COLUMNS, CREDITED, DEBITED, DECLINED, DEPOSIT,
-                            GET_BALANCE, REJECTED, STALE, WITHDRAW)
+                            GET_BALANCE, REJECTED, STALE)
 
-_LEDGER_OUT = [("event", pa.string()), ("balance", pa.float64()),
-               ("seq_no", pa.int64()), ("journal_seq", pa.int64())]
 _OPEN_COLS = ["open_balance", "open_seq_no", "open_journal_seq", "open_last_offset"]
 
 
@@ -158,14 +156,17 @@ def deposit_ledger_replies(deposits: DataFrame) -> DataFrame:
 
 
 def account_state(journal: DataFrame) -> DataFrame:
-    """Each account's state after its last event: balance, counters, last offset, declines."""
-    last = F.max_by(F.struct("balance", "seq_no", "journal_seq", "offset", "partition"),
-                    F.col("journal_seq"))
-    return (journal.groupBy("account_no")
-            .agg(last.alias("s"), F.count_if(F.col("event") == DECLINED).alias("n_declined"))
-            .select("account_no", "s.balance", "s.seq_no", "s.journal_seq",
-                    F.col("s.offset").alias("last_offset"),
-                    F.col("s.partition").alias("last_partition"), "n_declined"))
+    """Each account's state after its last event: balance, counters, last offset, declines.
+
+    The last event is the one with the largest ``journal_seq``; one ``max_by``
+    per fixed-width column keeps the aggregation hash-based.
+    """
+    last = F.col("journal_seq")
+    return journal.groupBy("account_no").agg(
+        F.max_by("balance", last).alias("balance"), F.max_by("seq_no", last).alias("seq_no"),
+        F.max(last).alias("journal_seq"), F.max_by("offset", last).alias("last_offset"),
+        F.max_by("partition", last).alias("last_partition"),
+        F.count_if(F.col("event") == DECLINED).alias("n_declined"))
 
 
 def account_balance_summary(journal: DataFrame) -> DataFrame:

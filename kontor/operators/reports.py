@@ -47,9 +47,10 @@ def daily_account_turnover(journal: DataFrame) -> DataFrame:
 def balance_as_of(journal: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Each account's balance from its last event (account order) with ts before ``as_of``."""
     cut = F.lit(as_of).cast("timestamp")
-    last = F.max_by(F.struct("balance", "seq_no", "offset"), F.col("journal_seq"))
-    return (journal.where(F.col("ts") < cut).groupBy("account_no").agg(last.alias("s"))
-            .select("account_no", "s.balance", "s.seq_no", F.col("s.offset").alias("last_offset")))
+    last = F.col("journal_seq")
+    return journal.where(F.col("ts") < cut).groupBy("account_no").agg(
+        F.max_by("balance", last).alias("balance"), F.max_by("seq_no", last).alias("seq_no"),
+        F.max_by("offset", last).alias("last_offset"))
 
 
 def daily_closing_balances(journal: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import brute
-import pytest
 
 from kontor.operators.alerts import activation_windows, dedupe_alerts, fan_out_alerts
 from kontor.operators.validate import validate_commands

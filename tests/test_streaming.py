@@ -3,9 +3,7 @@
 import os
 import tempfile
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 
 from kontor.plans import alert_jobs, ledger_jobs
 from kontor.plans.stream_jobs import (run_publish_events, run_quarantine, run_stream_ledger,
