@@ -90,19 +90,23 @@ def declined_withdrawals_report(journal: DataFrame) -> DataFrame:
         (F.col("amount") - F.col("balance")).alias("shortfall"))
 
 
-def distinct_commands(commands: DataFrame) -> DataFrame:
+def distinct_commands(commands: DataFrame, *cols: str) -> DataFrame:
     """Commands with redelivered copies (same topic, partition, offset) counted once.
 
-    Copies are identical in every column, so a plain ``distinct`` removes them;
-    unlike a keyed dedupe it needs no string aggregation buffers and runs as a
-    hash aggregation.
+    Copies are identical in every column, so a plain ``distinct`` over the
+    record key and the columns a report needs removes them; unlike a keyed
+    dedupe it needs no string aggregation buffers and runs as a hash
+    aggregation, and only the needed columns are shuffled.
     """
+    if cols:
+        keep = ["topic", "partition", "offset"] + [c for c in cols if c not in ("topic", "partition", "offset")]
+        commands = commands.select(*keep)
     return commands.distinct()
 
 
 def hourly_command_volume(commands: DataFrame) -> DataFrame:
     """Per UTC hour of producer time and command: count and money asked for."""
-    return distinct_commands(commands).groupBy(
+    return distinct_commands(commands, "ts", "command", "amount").groupBy(
         utc_hour(F.col("ts")).alias("hour"), "command").agg(
         F.count("*").alias("n"),
         F.coalesce(F.sum(F.when(F.col("command") != GET_BALANCE, F.col("amount"))), F.lit(0.0)).alias("amount_sum"))
@@ -115,7 +119,7 @@ def hot_account_report(commands: DataFrame, min_share: float = 0.005) -> DataFra
     is a scalar subquery over the same per-account counts, whose exchanges the
     main query shares, so the log is decoded once.
     """
-    d = distinct_commands(commands)
+    d = distinct_commands(commands, "account_no")
     per = d.groupBy("account_no", "partition").agg(F.count("*").alias("n"))
     acc = per.groupBy("account_no").agg(F.sum("n").alias("n_commands"),
                                         F.count("*").alias("n_partitions"))
