@@ -41,13 +41,18 @@ def quarantine_bad_records(records: DataFrame) -> DataFrame:
     return bad.where(F.col("reason").isNotNull()).select(*REC_KEY, "timestamp", "value", "reason")
 
 
+def _loose(text: F.Column) -> F.Column:
+    """Text with surrounding white space removed and lower-cased."""
+    return F.lower(F.regexp_replace(text, r"^\s+|\s+$", ""))
+
+
 def key_mismatch_audit(records: DataFrame) -> DataFrame:
     """Decodable records whose key is missing or differs from the account inside the value."""
     distinct = records.select(*REC_KEY, "key", "value").distinct()
     dec = with_decoded(distinct).where(F.col("error").isNull())
     key, acc = F.col("key"), F.col("account_no")
     kind = (F.when(key.isNull(), F.lit("null_key"))
-            .when(F.lower(F.trim(key)) == F.lower(F.trim(acc)), F.lit("near"))
+            .when(_loose(key) == _loose(acc), F.lit("near"))
             .otherwise(F.lit("different")))
     return (dec.where(key.isNull() | (key != acc))
             .select(*REC_KEY, "key", "account_no", kind.alias("kind"),
