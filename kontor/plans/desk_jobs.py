@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.functions.keys import routed_partition, utc_day
-from kontor.operators.codec import encoded_value
-from kontor.operators.ids import with_position
+from kontor.functions.keys import utc_day
 from kontor.operators.validate import validate_commands as validate
 from kontor.plans.common import output_dir, table, write_table
-from kontor.schemas import TOPIC, TOPIC_PARTITIONS
+from kontor.sources.sinks import publish_commands
 from kontor.sources.tables import read_command_records
 
 
@@ -30,10 +28,9 @@ def console_entry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def produce_console_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accepted desk entries as wire records appended after the log's end, per partition.
 
-    Rejects are written with their reason; records are written partitioned by
-    partition; the returned receipts say where each entry landed. Offsets
-    continue each partition's largest offset in entry order, numbered with a
-    distributed positional index rather than a per-partition window.
+    Rejects are written with their reason; accepted entries are published
+    after the log's current end (see ``kontor.sources.sinks.publish_commands``)
+    and the returned receipts say where each entry landed.
     """
     entries = table(spark, data_dir, "console_entries")
     checked = validate(entries).join(entries.select("entry_id", "entered_at"), "entry_id")
@@ -41,15 +38,5 @@ def produce_console_commands(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(checked.where(F.col("reject_reason").isNotNull())
                 .select("entry_id", "account_no", "reject_reason"), f"{out}/rejects")
     ok = checked.where(F.col("reject_reason").isNull())
-    routed = (ok.select("entry_id", F.col("account_no").alias("key"), encoded_value().alias("value"),
-                        F.col("entered_at").alias("timestamp"))
-              .withColumn("partition", routed_partition(F.col("key"), TOPIC_PARTITIONS))
-              .withColumn("topic", F.lit(TOPIC)))
-    numbered = with_position(routed, ["entry_id"], ["topic", "partition"], "_k")
-    ends = read_command_records(spark, data_dir).groupBy("topic", "partition").agg(
-        F.max("offset").alias("_end"))
-    records = (numbered.join(ends, ["topic", "partition"], "left")
-               .select("entry_id", "key", "value", "topic", "partition",
-                       (F.coalesce(F.col("_end"), F.lit(-1)) + F.col("_k")).alias("offset"), "timestamp"))
-    return write_table(records, f"{out}/records", partition_by=["partition"]).select(
-        "entry_id", "key", "value", "topic", F.col("partition").cast("int"), "offset", "timestamp")
+    return publish_commands(ok, read_command_records(spark, data_dir), f"{out}/records",
+                            seq_col="entry_id", ts_col="entered_at")

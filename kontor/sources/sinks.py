@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from kontor.schemas import STORED_JOURNAL_COLUMNS
+from kontor.schemas import STORED_JOURNAL_COLUMNS, TOPIC, TOPIC_PARTITIONS
 from kontor.session import checkpoint_root
 
 
@@ -31,3 +32,34 @@ def append_journal(events: DataFrame, path: str) -> DataFrame:
     fresh = rows.checkpoint(eager=True)
     fresh.write.mode("append").parquet(path)
     return fresh
+
+
+def publish_commands(commands: DataFrame, log: DataFrame, path: str, seq_col: str = "seq",
+                     ts_col: str = "ts", topic: str = TOPIC, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Write typed commands as wire records after the end of ``log``; return the receipts.
+
+    Each command (``account_no, command, amount`` plus ``seq_col`` for its
+    order and ``ts_col`` for its time) is encoded, keyed by account and routed
+    to the partition a keyed producer picks. Within each partition, commands in
+    ``seq_col`` order take the offsets after the partition's largest offset in
+    ``log``; a distributed positional index numbers them, so a busy partition
+    is never numbered in one task. Records are written under ``path``
+    partitioned by ``partition``. Receipts: ``seq_col, key, value, topic,
+    partition, offset, timestamp``.
+    """
+    from kontor.functions.keys import routed_partition
+    from kontor.operators.codec import encoded_value
+    from kontor.operators.ids import with_position
+
+    routed = (commands.select(seq_col, F.col("account_no").alias("key"), encoded_value().alias("value"),
+                              F.col(ts_col).alias("timestamp"))
+              .withColumn("partition", routed_partition(F.col("key"), partitions))
+              .withColumn("topic", F.lit(topic)))
+    numbered = with_position(routed, [seq_col], ["topic", "partition"], "_k")
+    ends = log.groupBy("topic", "partition").agg(F.max("offset").alias("_end"))
+    records = (numbered.join(ends, ["topic", "partition"], "left")
+               .select(seq_col, "key", "value", "topic", "partition",
+                       (F.coalesce(F.col("_end"), F.lit(-1)) + F.col("_k")).alias("offset"), "timestamp"))
+    records.write.mode("errorifexists").partitionBy("partition").parquet(path)
+    written = commands.sparkSession.read.parquet(path)
+    return written.select(seq_col, "key", "value", "topic", F.col("partition").cast("int"), "offset", "timestamp")
