@@ -26,10 +26,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "kontor", extra: dict | None = None) -> SparkSession:
-    """A session with the settings the ledger jobs assume (UTC, AQE, RocksDB state)."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """A session with the settings the ledger jobs assume (UTC, AQE, RocksDB state).
+
+    With ``master`` None the master is left to ``spark-submit`` or the cluster.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
