@@ -1,4 +1,4 @@
-"""Slow, obvious reference implementations used to check the Spark jobs.
+"""Slow, obvious plain-Python versions of the jobs, used to check the Spark jobs.
 
 Everything here runs in plain Python on small tables read with pyarrow.
 The wire reader is written from the proto3 encoding rules, independently of
