@@ -191,12 +191,15 @@ def balance_statements(journal: DataFrame, last_n: int | None = None) -> DataFra
     numbers it needs (``seq_no`` down to 1, or the last ``last_n`` of them) and
     joined on ``(account_no, seq_no)``, which is unique per transaction. The
     work is exactly the output, and the join key spreads a long account
-    across tasks (AQE splits a hot key on the enquiry side).
+    across tasks (AQE splits a hot key on the enquiry side). Enquiries are
+    first spread on their own record key, so even a hot account's lines are
+    generated by all tasks rather than by the one holding the account.
     An enquiry before any transaction gives one row with null line columns.
     """
     enq = journal.where(F.col("event") == BALANCE).select(
         "account_no", F.col("partition").alias("enquiry_partition"),
         F.col("offset").alias("enquiry_offset"), "balance", F.col("seq_no").alias("enq_seq"))
+    enq = enq.repartition("enquiry_partition", "enquiry_offset")
     lo = F.lit(1) if last_n is None else F.greatest(F.lit(1), F.col("enq_seq") - F.lit(last_n - 1))
     lines = enq.withColumn(
         "txn_seq", F.explode_outer(F.when(F.col("enq_seq") > 0,
