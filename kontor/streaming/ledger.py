@@ -1,8 +1,8 @@
 """The ledger as a Structured Streaming job.
 
 Per-account state (balance, transaction count, journal position, last applied
-offset) lives in the state store (RocksDB), survives batches and restarts, and
-is never expired. Within a micro-batch an account's commands are sorted into
+offset) lives in the state store (RocksDB), grouped into a fixed number of
+account buckets; it survives batches and restarts, and is never expired. Within a micro-batch an account's commands are sorted into
 account order before the fold; the decision rule is the same ``decide`` the
 batch ledger uses, so a stream and a replay agree row for row.
 
@@ -27,12 +27,6 @@ from kontor.functions.rules import decide
 from kontor.operators.codec import is_applicable, with_decoded
 from kontor.schemas import COMMAND_COLUMNS, JOURNAL_SCHEMA, STALE
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("balance", T.DoubleType()),
-    T.StructField("seq_no", T.LongType()),
-    T.StructField("journal_seq", T.LongType()),
-    T.StructField("last_offset", T.LongType()),
-])
 REC_KEY = ["topic", "partition", "offset"]
 
 
@@ -53,45 +47,68 @@ def applicable_stream(records: DataFrame) -> DataFrame:
     return decoded_stream(distinct).where(is_applicable()).select(*COMMAND_COLUMNS)
 
 
-def _in_account_order(frames: Iterator[pd.DataFrame]) -> tuple[pd.DataFrame, np.ndarray]:
-    """A group's rows and the row order that sorts them into account order, copies skipped."""
-    frames = list(frames)
-    batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-    off = batch["offset"].to_numpy()
-    part = batch["partition"].to_numpy()
-    topic, _ = pd.factorize(batch["topic"], sort=True)
-    order = np.lexsort((topic, part, off))
-    off, part, topic = off[order], part[order], topic[order]
-    first = np.ones(len(order), dtype=bool)
-    first[1:] = (off[1:] != off[:-1]) | (part[1:] != part[:-1]) | (topic[1:] != topic[:-1])
-    return batch, order[first]
+BUCKET_STATE_SCHEMA = T.StructType([
+    T.StructField("ids", T.ArrayType(T.StringType())),
+    T.StructField("balance", T.ArrayType(T.DoubleType())),
+    T.StructField("seq_no", T.ArrayType(T.LongType())),
+    T.StructField("journal_seq", T.ArrayType(T.LongType())),
+    T.StructField("last_offset", T.ArrayType(T.LongType())),
+])
+_SEP = "\x1f"
+
 
+def _bucket_state_fn(keys: list[str], out_cols: list[str]):
+    """The ledger for all accounts of one state bucket in a micro-batch."""
 
-def _ledger_state_fn(key_names: list[str], out_cols: list[str]):
-    def fold(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        batch, order = _in_account_order(frames)
-        if state.exists:
-            bal, seq_no, jseq, last_off = state.get
+    def fold(bucket: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        frames = list(frames)
+        batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        if len(keys) == 1:
+            ids = batch[keys[0]].astype(object).to_numpy()
         else:
-            bal, seq_no, jseq, last_off = 0.0, 0, 0, None
-        seen_before = last_off
-        offsets = batch["offset"].to_numpy()[order].tolist()
+            ids = batch[keys].astype(str).agg(_SEP.join, axis=1).to_numpy()
+        id_codes, _ = pd.factorize(ids, sort=True)
+        topic_codes, _ = pd.factorize(batch["topic"], sort=True)
+        off = batch["offset"].to_numpy()
+        part = batch["partition"].to_numpy()
+        order = np.lexsort((topic_codes, part, off, id_codes))
+        first = np.ones(len(order), dtype=bool)
+        first[1:] = ((id_codes[order][1:] != id_codes[order][:-1]) | (off[order][1:] != off[order][:-1])
+                     | (part[order][1:] != part[order][:-1]) | (topic_codes[order][1:] != topic_codes[order][:-1]))
+        order = order[first]
+        table = {}
+        if state.exists:
+            s_ids, s_bal, s_seq, s_jseq, s_last = state.get
+            table = {i: [b, q, j, o] for i, b, q, j, o in zip(s_ids, s_bal, s_seq, s_jseq, s_last)}
+        row_ids = ids[order].tolist()
+        offsets = off[order].tolist()
         commands = batch["command"].to_numpy()[order].tolist()
         amounts = batch["amount"].to_numpy()[order].tolist()
         n = len(order)
         events, bals, seqs, jseqs = [None] * n, [0.0] * n, [0] * n, [0] * n
+        current = None
         for i in range(n):
-            off = offsets[i]
-            if seen_before is not None and off <= seen_before:
+            if row_ids[i] != current:
+                if current is not None:
+                    table[current] = [bal, seq_no, jseq, last_off]
+                current = row_ids[i]
+                bal, seq_no, jseq, last_off = table.get(current, (0.0, 0, 0, None))
+                seen_before = last_off
+            o = offsets[i]
+            if seen_before is not None and o <= seen_before:
                 events[i] = STALE
             else:
                 events[i], bal, inc = decide(bal, commands[i], amounts[i])
                 seq_no += inc
                 jseq += 1
-                if last_off is None or off > last_off:
-                    last_off = off
+                if last_off is None or o > last_off:
+                    last_off = o
             bals[i], seqs[i], jseqs[i] = bal, seq_no, jseq
-        state.update((bal, seq_no, jseq, last_off))
+        if current is not None:
+            table[current] = [bal, seq_no, jseq, last_off]
+        names = list(table)
+        state.update((names, [table[k][0] for k in names], [table[k][1] for k in names],
+                      [table[k][2] for k in names], [table[k][3] for k in names]))
         computed = {"event": np.array(events, dtype=object), "balance": np.array(bals, dtype=np.float64),
                     "seq_no": np.array(seqs, dtype=np.int64), "journal_seq": np.array(jseqs, dtype=np.int64)}
         yield pd.DataFrame({c: computed[c] if c in computed else batch[c].array.take(order)
@@ -100,12 +117,25 @@ def _ledger_state_fn(key_names: list[str], out_cols: list[str]):
     return fold
 
 
-def stream_ledger(commands: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Apply distinct applicable commands of a stream per account; append-mode journal stream."""
+def stream_ledger(commands: DataFrame, keys: list[str] | None = None,
+                  state_buckets: int | None = None) -> DataFrame:
+    """Apply distinct applicable commands of a stream per account; append-mode journal stream.
+
+    State is kept per bucket of accounts (a fixed hash of the account key),
+    each bucket holding its accounts' balances as parallel arrays. One Python
+    call then folds a whole bucket's share of a micro-batch, instead of one
+    call per account, which is what dominates a per-account state function.
+    ``state_buckets`` defaults to 16 per shuffle partition and, like the
+    shuffle partition count, must not change for an existing checkpoint.
+    """
     keys = keys or ["account_no"]
     extra = [k for k in keys if k != "account_no"]
+    if state_buckets is None:
+        state_buckets = 16 * int(commands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     out_schema = T.StructType([T.StructField(k, T.StringType()) for k in extra] + JOURNAL_SCHEMA.fields)
     out_cols = [f.name for f in out_schema.fields]
-    return commands.groupBy(*keys).applyInPandasWithState(
-        _ledger_state_fn(keys, out_cols), out_schema, STATE_SCHEMA, "append",
+    bucketed = commands.withColumn(
+        "_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(state_buckets)))
+    return bucketed.groupBy("_bucket").applyInPandasWithState(
+        _bucket_state_fn(keys, out_cols), out_schema, BUCKET_STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
