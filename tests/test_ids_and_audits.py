@@ -128,3 +128,10 @@ def test_routing_audit_counts(spark, small_dir):
     assert routed.where(F.col("key").isNull()).count() == 0
     assert sum(r.n_keyed + r.n_unkeyed for r in audit.values()) == \
         spark.read.parquet(f"{small_dir}/command_records.parquet").select("topic", "partition", "offset").distinct().count()
+
+
+def test_allocate_ids_with_own_generator(spark):
+    # made-up requests; the generator numbers IDs from the request and position
+    req = spark.createDataFrame([(1, "market", 3), (2, "selection", 9)], "request_id long, entity_type string, n int")
+    got = ids.allocate_ids(req, generator=lambda pdf: pdf["request_id"] * 100 + pdf["pos"]).collect()
+    assert sorted(r.entity_id for r in got) == [100, 101, 102] + [200 + p for p in range(9)]
