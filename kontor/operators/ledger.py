@@ -215,6 +215,85 @@ def balance_statements(journal: DataFrame, last_n: int | None = None) -> DataFra
         "txn_partition", "txn_offset", "txn_event", "txn_amount")
 
 
+STATEMENT_SCHEMA = T.StructType([
+    T.StructField("account_no", T.StringType()), T.StructField("enquiry_partition", T.IntegerType()),
+    T.StructField("enquiry_offset", T.LongType()), T.StructField("balance", T.DoubleType()),
+    T.StructField("line_no", T.LongType()), T.StructField("txn_partition", T.IntegerType()),
+    T.StructField("txn_offset", T.LongType()), T.StructField("txn_event", T.StringType()),
+    T.StructField("txn_amount", T.DoubleType()),
+])
+
+
+def _statement_fold(last_n: int):
+    """Ledger fold that emits each enquiry's ``last_n`` latest transactions from a ring buffer."""
+
+    arrow_types = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64()}
+
+    def flush(cols):
+        arrays = [pa.array(cols[f.name], type=arrow_types[f.dataType.simpleString()])
+                  for f in STATEMENT_SCHEMA.fields]
+        return pa.RecordBatch.from_arrays(arrays, names=[f.name for f in STATEMENT_SCHEMA.fields])
+
+    def run(batches):
+        from collections import deque
+
+        nothing = object()
+        current, bal, seq_no, last_rec, recent = nothing, 0.0, 0, None, deque(maxlen=last_n)
+        cols = {f.name: [] for f in STATEMENT_SCHEMA.fields}
+        for batch in batches:
+            accs = batch.column("account_no").to_pylist()
+            off = batch.column("offset").to_pylist()
+            part = batch.column("partition").to_pylist()
+            topic = batch.column("topic").to_pylist()
+            cmd = batch.column("command").to_pylist()
+            amt = batch.column("amount").to_pylist()
+            for i in range(batch.num_rows):
+                if accs[i] != current:
+                    current, bal, seq_no, last_rec = accs[i], 0.0, 0, None
+                    recent.clear()
+                rec = (off[i], part[i], topic[i])
+                if rec == last_rec:
+                    continue
+                last_rec = rec
+                event, bal, inc = decide(bal, cmd[i], amt[i])
+                if inc:
+                    seq_no += 1
+                    recent.appendleft((part[i], off[i], event, amt[i]))
+                    continue
+                lines = list(recent) or [(None, None, None, None)]
+                for line_no, (tp, to, te, ta) in enumerate(lines, 1):
+                    cols["account_no"].append(current)
+                    cols["enquiry_partition"].append(part[i])
+                    cols["enquiry_offset"].append(off[i])
+                    cols["balance"].append(bal)
+                    cols["line_no"].append(line_no if recent else None)
+                    cols["txn_partition"].append(tp)
+                    cols["txn_offset"].append(to)
+                    cols["txn_event"].append(te)
+                    cols["txn_amount"].append(ta)
+            if len(cols["account_no"]) >= 65536:
+                yield flush(cols)
+                cols = {f.name: [] for f in STATEMENT_SCHEMA.fields}
+        if cols["account_no"]:
+            yield flush(cols)
+
+    return run
+
+
+def bounded_statements(commands: DataFrame, last_n: int = 10,
+                       num_partitions: int | None = None) -> DataFrame:
+    """Each enquiry with its ``last_n`` latest earlier transactions, straight from the commands.
+
+    The same ordered fold as ``apply_commands`` keeps each account's last
+    ``last_n`` transactions in a ring buffer and writes an enquiry's lines as it
+    passes: one shuffle, no self-join, memory bounded by ``last_n`` however
+    long an account is. Equal to ``balance_statements(apply_commands(...), last_n)``.
+    """
+    df = commands.select(*COMMAND_COLUMNS)
+    return keyed_ordered_scan(df, ["account_no"], ["offset", "partition", "topic"],
+                              _statement_fold(last_n), STATEMENT_SCHEMA, num_partitions)
+
+
 def snapshot_accounts(journal: DataFrame, every: int = 10) -> DataFrame:
     """Account state after every event whose transaction count is a multiple of ``every``."""
     return (journal.where((F.col("event") != STALE) & (F.col("seq_no") % every == 0))

@@ -75,8 +75,8 @@ def balance_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def statements_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every enquiry with its ten latest earlier transactions."""
-    return ledger.balance_statements(materialized(journal(spark, data_dir)), last_n=10)
+    """Every enquiry with its ten latest earlier transactions, written by the ledger fold itself."""
+    return ledger.bounded_statements(commands(spark, data_dir), last_n=10)
 
 
 def snapshot_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -119,3 +119,10 @@ def test_non_negative_amounts_never_overdraw(spark, small_dir):
     bad_accounts = j.where(F.col("amount") < 0).select("account_no").distinct()
     neg = j.join(bad_accounts, "account_no", "left_anti").where(F.col("balance") < 0).count()
     assert neg == 0
+
+
+def test_bounded_statements_equal_join_form(spark, odd_dir):
+    cmds = valid_commands(spark.read.parquet(f"{odd_dir}/command_records.parquet"))
+    joined = L.balance_statements(L.apply_commands(cmds), last_n=3)
+    folded = L.bounded_statements(cmds, last_n=3)
+    assert sorted(map(tuple, folded.collect()), key=repr) == sorted(map(tuple, joined.collect()), key=repr)
