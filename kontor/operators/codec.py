@@ -1,7 +1,8 @@
 """Codec jobs: binary command records to typed commands and back.
 
 Decoding and encoding are per-record work, so they run map-side before any
-shuffle, as Arrow-batched UDFs; the other columns never leave the JVM.
+shuffle, one Arrow batch at a time: decoding as a ``mapInArrow`` step that
+appends the decoded columns, encoding as an ``arrow_udf`` column.
 """
 
 from __future__ import annotations

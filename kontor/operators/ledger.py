@@ -7,8 +7,9 @@ copies of a record (same topic, partition, offset) arrive next to each other
 after the sort and are dropped inside the fold, so no separate dedupe shuffle
 is needed.
 
-Everything else in this module is a plain DataFrame aggregation or join over
-the resulting journal.
+``bounded_statements`` runs the same fold and writes each enquiry's latest
+transactions from a ring buffer. Everything else in this module is a plain
+DataFrame window, aggregation or join over the resulting journal.
 """
 
 from __future__ import annotations
