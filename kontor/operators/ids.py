@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kontor.session import checkpoint_root
+
 MARKET, SELECTION = "market", "selection"
 # The entity list of the bulk assignment: markets first, then selections.
 TYPE_ORDER = {MARKET: 1, SELECTION: 2}
@@ -26,15 +28,19 @@ def with_position(df: DataFrame, order: list[str], groups: list[str] | None = No
     """Add the 1-based position of each row in ``order`` order, within ``groups``.
 
     ``order`` must be unique within a group so that positions are stable
-    across retries.
+    across retries. The tagged rows are checkpointed once: the counts and
+    the rows must come from the same range partitioning, and two separately
+    planned range exchanges would sample their bounds independently.
     """
     groups = groups or []
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = groups + order
+    checkpoint_root(spark)
     tagged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumn("_pid", F.spark_partition_id())
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_mid", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
     counts = tagged.groupBy(*groups, "_pid").agg(F.count("*").alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
