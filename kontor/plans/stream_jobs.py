@@ -20,7 +20,8 @@ from kontor.plans.common import output_dir, table
 from kontor.schemas import GET_BALANCE, JOURNAL_COLUMNS, JOURNAL_SCHEMA, STALE
 from kontor.sources.log import CommandSource, read_command_partitions, read_command_stream
 from kontor.streaming.ledger import applicable_stream, decoded_stream, stream_ledger
-from kontor.streaming.runner import batch_writer, latest_version, read_batches, run_available
+from kontor.streaming.runner import (await_all, batch_writer, latest_version, read_batches,
+                                     run_available, start_available)
 from kontor.streaming.windows import final_windows, stream_windows
 
 REC_KEY = ["topic", "partition", "offset"]
@@ -61,8 +62,8 @@ def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_publish_events(spark, log_source(data_dir), output_dir(spark, "publish_events"))
 
 
-def run_quarantine(spark: SparkSession, source: CommandSource, out: str) -> DataFrame:
-    """Split a record stream: bad records to ``out/quarantine``, good ones to ``out/accepted``."""
+def _quarantine_stream(spark: SparkSession, source: CommandSource, out: str):
+    """The quarantine split as (stream, foreachBatch function) for a record source."""
     decoded = decoded_stream(read_command_stream(spark, source).dropDuplicates(REC_KEY))
     marked = decoded.withColumn("reason", quarantine_reason())
 
@@ -76,20 +77,40 @@ def run_quarantine(spark: SparkSession, source: CommandSource, out: str) -> Data
          .write.mode("overwrite").parquet(f"{out}/accepted/batch_id={batch_id}"))
         df.unpersist()
 
-    run_available(marked, f"{out}/checkpoint", foreach_batch=write)
+    return marked, write
+
+
+def _quarantined(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/quarantine").select(*REC_KEY, "timestamp", "value", "reason")
 
 
+def run_quarantine(spark: SparkSession, source: CommandSource, out: str) -> DataFrame:
+    """Split a record stream: bad records to ``out/quarantine``, good ones to ``out/accepted``."""
+    marked, write = _quarantine_stream(spark, source, out)
+    run_available(marked, f"{out}/checkpoint", foreach_batch=write)
+    return _quarantined(spark, out)
+
+
 def streaming_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_quarantine(spark, log_source(data_dir), output_dir(spark, "streaming_quarantine"))
 
 
 def consume_command_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume every partition: quarantine bad records, decide the rest and publish each event."""
+    """Consume every partition: quarantine bad records, decide the rest and publish each event.
+
+    The quarantine and the ledger are two queries over the same log, started
+    together, each with its own checkpoint.
+    """
     out = output_dir(spark, "consume_command_log")
     source = log_source(data_dir)
-    run_quarantine(spark, source, f"{out}/quarantine_job")
-    return run_publish_events(spark, source, f"{out}/ledger_job")
+    marked, write = _quarantine_stream(spark, source, f"{out}/quarantine_job")
+    ledger = stream_ledger(applicable_stream(read_command_stream(spark, source)))
+    await_all([
+        start_available(marked, f"{out}/quarantine_job/checkpoint", foreach_batch=write),
+        start_available(ledger, f"{out}/ledger_job/checkpoint", foreach_batch=batch_writer(
+            f"{out}/ledger_job/events", lambda df: df.where(F.col("event") != STALE))),
+    ])
+    return read_batches(spark, f"{out}/ledger_job/events").select(*JOURNAL_COLUMNS)
 
 
 def streaming_dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,7 +206,8 @@ def consume_assigned_partitions(spark: SparkSession, data_dir: str) -> DataFrame
 
     The assignment table is configuration (a handful of rows), read on the
     driver as a Kafka ``assign`` option is; each node runs its own query and
-    checkpoint, so progress is kept per node and partition.
+    checkpoint, so progress is kept per node and partition. The node queries
+    run at the same time, as separate consumers would.
     """
     assignment = table(spark, data_dir, "node_partitions").select("node", "topic", "partition").distinct()
     out = output_dir(spark, "consume_assigned_partitions")
@@ -193,16 +215,19 @@ def consume_assigned_partitions(spark: SparkSession, data_dir: str) -> DataFrame
     by_node: dict[str, list[tuple[str, int]]] = {}
     for row in assignment.collect():
         by_node.setdefault(row["node"], []).append((row["topic"], row["partition"]))
+    started, sinks = [], []
     for i, (node, pairs) in enumerate(sorted(by_node.items())):
         node_dir = f"{out}/node_{i}"
         assigned = F.lit(False)
         for topic, part in pairs:
             assigned = assigned | ((F.col("topic") == topic) & (F.col("partition") == part))
         stream = read_command_partitions(spark, log_source(data_dir), [p for _, p in pairs]).where(assigned)
-        run_available(stream_ledger(applicable_stream(stream)), f"{node_dir}/checkpoint",
-                      sink=f"{node_dir}/events")
-        results.append(spark.read.parquet(f"{node_dir}/events")
-                       .select(F.lit(node).alias("node"), *JOURNAL_COLUMNS))
+        started.append(start_available(stream_ledger(applicable_stream(stream)), f"{node_dir}/checkpoint",
+                                       sink=f"{node_dir}/events"))
+        sinks.append((node, f"{node_dir}/events"))
+    await_all(started)
+    for node, sink in sinks:
+        results.append(spark.read.parquet(sink).select(F.lit(node).alias("node"), *JOURNAL_COLUMNS))
     if not results:
         schema = T.StructType([T.StructField("node", T.StringType())] + JOURNAL_SCHEMA.fields)
         return spark.createDataFrame([], schema)

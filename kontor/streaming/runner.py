@@ -12,13 +12,14 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
-def run_available(stream: DataFrame, checkpoint: str, sink: str | None = None,
-                  mode: str = "append", foreach_batch: Callable | None = None,
-                  fmt: str = "parquet", partition_by: list[str] | None = None,
-                  name: str | None = None) -> None:
-    """Run ``stream`` over all available input into a file sink or a batch function."""
+def start_available(stream: DataFrame, checkpoint: str, sink: str | None = None,
+                    mode: str = "append", foreach_batch: Callable | None = None,
+                    fmt: str = "parquet", partition_by: list[str] | None = None,
+                    name: str | None = None) -> StreamingQuery:
+    """Start ``stream`` over all available input into a file sink or a batch function."""
     writer = (stream.writeStream.option("checkpointLocation", checkpoint).outputMode(mode)
               .trigger(availableNow=True))
     if name:
@@ -29,10 +30,30 @@ def run_available(stream: DataFrame, checkpoint: str, sink: str | None = None,
         writer = writer.format(fmt).option("path", sink)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-    query = writer.start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
+    return writer.start()
+
+
+def await_all(queries: list[StreamingQuery]) -> None:
+    """Wait for queries started together; if one fails, stop the others and fail."""
+    try:
+        for query in queries:
+            query.awaitTermination()
+    except Exception:
+        for query in queries:
+            if query.isActive:
+                query.stop()
+        raise
+    for query in queries:
+        if query.exception() is not None:
+            raise RuntimeError(f"streaming query failed: {query.exception()}")
+
+
+def run_available(stream: DataFrame, checkpoint: str, sink: str | None = None,
+                  mode: str = "append", foreach_batch: Callable | None = None,
+                  fmt: str = "parquet", partition_by: list[str] | None = None,
+                  name: str | None = None) -> None:
+    """Run ``stream`` over all available input into a file sink or a batch function."""
+    await_all([start_available(stream, checkpoint, sink, mode, foreach_batch, fmt, partition_by, name)])
 
 
 def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
