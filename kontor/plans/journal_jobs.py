@@ -76,7 +76,7 @@ def resume_ledger_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps, journal = _store(spark, data_dir)
     opening = write_table(jr.opening_state(snaps, journal), f"{out}/opening")
     ledger = write_table(resumed_ledger(spark, data_dir, opening), f"{out}/ledger")
-    append_to_journal(jr.as_stored_journal(ledger), f"{out}/journal_appended")
+    append_to_journal(jr.as_stored_journal(ledger), f"{out}/journal_appended", materialize=False)
     write_table(_new_snapshots(ledger), f"{out}/snapshots")
     live = account_state(ledger.where(F.col("event") != STALE)).select(
         "account_no", "balance", "seq_no", "journal_seq", "last_offset")

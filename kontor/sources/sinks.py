@@ -10,7 +10,7 @@ from kontor.schemas import STORED_JOURNAL_COLUMNS, TOPIC, TOPIC_PARTITIONS
 from kontor.session import checkpoint_root
 
 
-def append_journal(events: DataFrame, path: str) -> DataFrame:
+def append_journal(events: DataFrame, path: str, materialize: bool = True) -> DataFrame | None:
     """Append events to the journal part at ``path``, skipping any already there.
 
     A journal store is its base table plus parts appended by later runs.
@@ -19,7 +19,10 @@ def append_journal(events: DataFrame, path: str) -> DataFrame:
     events: matching on ``(persistence_id, sequence_nr)`` against ``path``
     makes a rerun append nothing, and the base table is never copied or read
     here. The rows to append are checkpointed before the write, because they
-    are compared against the folder they go into. Returns the rows appended.
+    are compared against the folder they go into; ``materialize=False`` skips
+    that when ``events`` is already read from a written table. Returns the
+    rows appended, or None without ``materialize`` (the lazy rows would be
+    compared again with the folder after the write).
     """
     spark = events.sparkSession
     checkpoint_root(spark)
@@ -29,6 +32,9 @@ def append_journal(events: DataFrame, path: str) -> DataFrame:
         rows = rows.join(existing, ["persistence_id", "sequence_nr"], "left_anti")
     except AnalysisException:
         pass
+    if not materialize:
+        rows.write.mode("append").parquet(path)
+        return None
     fresh = rows.checkpoint(eager=True)
     fresh.write.mode("append").parquet(path)
     return fresh
