@@ -97,3 +97,23 @@ def test_declines(spark, odd_dir, events):
     assert set(rates) == set(per_hour)
     for h, (n, d) in per_hour.items():
         assert (rates[h].n_withdrawals, rates[h].n_declined) == (n, d) and close(rates[h].decline_rate, d / n)
+
+
+def test_reports_ignore_session_time_zone(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    def snapshot():
+        turnover = ledger_jobs.daily_account_turnover(spark, small_dir).select(
+            "account_no", F.unix_date("day").alias("d"), "n_events").collect()
+        hourly = ledger_jobs.hourly_command_volume(spark, small_dir).select(
+            F.unix_micros("hour").alias("h"), "command", "n").collect()
+        as_of = ledger_jobs.balance_as_of(spark, small_dir).select("account_no", "seq_no").collect()
+        return sorted(map(tuple, turnover)), sorted(map(tuple, hourly)), sorted(map(tuple, as_of))
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    utc = snapshot()
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        assert snapshot() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
