@@ -215,3 +215,32 @@ def merge_latest_snapshots(stored: DataFrame, new_snapshots: DataFrame) -> DataF
     both = stored.select(*cols).unionByName(new_snapshots.select(*cols))
     best = F.max_by(F.struct(*cols), F.col("sequence_nr"))
     return both.groupBy("account_no").agg(best.alias("s")).select(*[F.col(f"s.{c}").alias(c) for c in cols])
+
+
+def stored_statements(journal: DataFrame, last_n: int = 10) -> DataFrame:
+    """Statements answered from a stored journal: each enquiry with its latest earlier transactions.
+
+    ``journal`` may be the full journal, or a compacted journal together with
+    the archive of the transactions compaction removed (their union): both
+    give the same statements for the enquiries they hold. Transactions are
+    numbered per account by a running count in ``sequence_nr`` order; every
+    enquiry is expanded into the numbers of its ``last_n`` latest earlier
+    transactions and joined on ``(persistence_id, number)``. An enquiry with
+    no earlier transaction gives one row with null line columns.
+    """
+    j = distinct_journal(journal)
+    w = (Window.partitionBy("persistence_id").orderBy("sequence_nr")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    numbered = j.withColumn("_k", F.sum(_txn_inc()).over(w))
+    enq = (numbered.where(F.col("event") == BALANCE)
+           .select("persistence_id", "account_no", F.col("sequence_nr").alias("enquiry_seq"), "_k")
+           .repartition("persistence_id", "enquiry_seq"))
+    lo = F.greatest(F.lit(1), F.col("_k") - F.lit(last_n - 1))
+    lines = enq.withColumn("_txn_k", F.explode_outer(F.when(F.col("_k") > 0, F.sequence(F.col("_k"), lo))))
+    txns = numbered.where(F.col("event").isin(_TXN)).select(
+        "persistence_id", F.col("_k").alias("_txn_k"), F.col("sequence_nr").alias("txn_seq"),
+        F.col("event").alias("txn_event"), F.col("amount").alias("txn_amount"))
+    return (lines.join(txns, ["persistence_id", "_txn_k"], "left")
+            .select("persistence_id", "account_no", "enquiry_seq",
+                    (F.col("_k") - F.col("_txn_k") + 1).alias("line_no"),
+                    "txn_seq", "txn_event", "txn_amount"))

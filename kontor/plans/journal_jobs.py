@@ -107,3 +107,10 @@ def merge_latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = table(spark, data_dir, "account_snapshots")
     new = _new_snapshots(resumed_ledger(spark, data_dir).where(F.col("event") != STALE))
     return write_table(jr.merge_latest_snapshots(stored, new), f"{out}/snapshots")
+
+
+def stored_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statements of stored enquiries, answered after compaction from the compacted journal and archive."""
+    snaps, journal = _store(spark, data_dir)
+    compacted, _, archive = jr.compact_journal(snaps, journal)
+    return jr.stored_statements(compacted.unionByName(archive), last_n=10)

@@ -110,3 +110,33 @@ def test_snapshot_consistency(spark, small_dir):
     for r in out:
         assert r.consistent == ((r.n_transactions == r.seq_no)
                                 and abs(r.list_balance - r.balance) <= 1e-6 * max(1.0, abs(r.balance)))
+
+
+def test_stored_statements_survive_compaction(spark, odd_dir):
+    snaps = spark.read.parquet(f"{odd_dir}/account_snapshots.parquet")
+    journal = spark.read.parquet(f"{odd_dir}/journal_events.parquet")
+    compacted, _, archive = jr.compact_journal(snaps, journal)
+    full = jr.stored_statements(journal, last_n=4)
+    after = jr.stored_statements(compacted.unionByName(archive), last_n=4)
+    kept = compacted.select("persistence_id", F.col("sequence_nr").alias("enquiry_seq"))
+    cols = after.columns
+    a = sorted(map(tuple, full.join(kept, ["persistence_id", "enquiry_seq"]).select(*cols).collect()), key=repr)
+    b = sorted(map(tuple, after.select(*cols).collect()), key=repr)
+    assert a == b and len(b) > 0
+    j = brute.table(odd_dir, "journal_events")
+    rows = {(r["persistence_id"], r["sequence_nr"]): r for r in j}
+    expected = []
+    for pid in {p for p, _ in rows}:
+        mine = sorted((r for (p, _), r in rows.items() if p == pid), key=lambda r: r["sequence_nr"])
+        txns = []
+        for r in mine:
+            if r["event"] == "balance":
+                latest = list(reversed(txns))[:4]
+                if not latest:
+                    expected.append((pid, r["sequence_nr"], None, None))
+                for n, t in enumerate(latest, 1):
+                    expected.append((pid, r["sequence_nr"], n, t["sequence_nr"]))
+            elif r["event"] in ("credited", "debited", "declined"):
+                txns.append(r)
+    got = [(r.persistence_id, r.enquiry_seq, r.line_no, r.txn_seq) for r in full.collect()]
+    assert sorted(got, key=repr) == sorted(expected, key=repr)
