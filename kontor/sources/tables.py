@@ -36,9 +36,12 @@ def spread(df: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> Da
     """
     if df.isStreaming:
         return df
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        scanned = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    if scanned < cores:
         cols = [k for k in keys if k in df.columns]
         return df.repartition(cores, *cols) if cols else df.repartition(cores)
     return df
