@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kontor.operators.scan import ranged_running_count
 from kontor.schemas import (BALANCE, CREDITED, DEBITED, DECLINED, PERSISTENCE_PREFIX, STALE,
                             STORED_JOURNAL_COLUMNS)
 
@@ -223,15 +224,14 @@ def stored_statements(journal: DataFrame, last_n: int = 10) -> DataFrame:
     ``journal`` may be the full journal, or a compacted journal together with
     the archive of the transactions compaction removed (their union): both
     give the same statements for the enquiries they hold. Transactions are
-    numbered per account by a running count in ``sequence_nr`` order; every
+    numbered per account by a running count in ``sequence_nr`` order, counted
+    over ranges of sequence numbers so a long journal is split; every
     enquiry is expanded into the numbers of its ``last_n`` latest earlier
     transactions and joined on ``(persistence_id, number)``. An enquiry with
     no earlier transaction gives one row with null line columns.
     """
     j = distinct_journal(journal)
-    w = (Window.partitionBy("persistence_id").orderBy("sequence_nr")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    numbered = j.withColumn("_k", F.sum(_txn_inc()).over(w))
+    numbered = ranged_running_count(j, ["persistence_id"], "sequence_nr", F.col("event").isin(_TXN), "_k")
     enq = (numbered.where(F.col("event") == BALANCE)
            .select("persistence_id", "account_no", F.col("sequence_nr").alias("enquiry_seq"), "_k")
            .repartition("persistence_id", "enquiry_seq"))

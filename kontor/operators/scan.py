@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,3 +40,26 @@ def batch_with(batch: pa.RecordBatch, names: list[str], extra: dict[str, pa.Arra
     if keep is not None and not all(keep):
         out = out.filter(pa.array(keep, pa.bool_()))
     return out
+
+
+def ranged_running_count(df: DataFrame, keys: list[str], order: str, flag: F.Column, name: str,
+                         range_size: int = 1 << 16) -> DataFrame:
+    """Add ``name``: how many rows of the same ``keys`` up to this one (by ``order``) have ``flag``.
+
+    A count is associative, so it need not run over a whole key in one task:
+    rows are cut into ranges of ``range_size`` values of ``order``, counted
+    inside each range by a window over that range only, and seeded with the
+    total of all earlier ranges of the key (a window over one row per range).
+    ``order`` must be an integer column, unique within a key.
+    """
+    flagged = df.withColumn("_flag", flag.cast("long")).withColumn(
+        "_range", F.floor(F.col(order) / F.lit(range_size)))
+    per_range = flagged.groupBy(*keys, "_range").agg(F.sum("_flag").alias("_in_range"))
+    earlier = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_range.withColumn("_carry", F.coalesce(F.sum("_in_range").over(earlier), F.lit(0))).drop("_in_range")
+    inside = (Window.partitionBy(*keys, "_range").orderBy(order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = flagged.withColumn("_local", F.sum("_flag").over(inside))
+    return (local.join(carry, keys + ["_range"])
+            .withColumn(name, F.col("_carry") + F.col("_local"))
+            .drop("_flag", "_range", "_carry", "_local"))

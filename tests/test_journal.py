@@ -140,3 +140,14 @@ def test_stored_statements_survive_compaction(spark, odd_dir):
                 txns.append(r)
     got = [(r.persistence_id, r.enquiry_seq, r.line_no, r.txn_seq) for r in full.collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+
+
+def test_ranged_running_count_equals_plain_count(spark, odd_dir):
+    from kontor.operators.scan import ranged_running_count
+
+    j = jr.distinct_journal(spark.read.parquet(f"{odd_dir}/journal_events.parquet"))
+    flag = F.col("event").isin("credited", "debited", "declined")
+    tiny = ranged_running_count(j, ["persistence_id"], "sequence_nr", flag, "k", range_size=3)
+    whole = ranged_running_count(j, ["persistence_id"], "sequence_nr", flag, "k", range_size=1 << 40)
+    key = ["persistence_id", "sequence_nr", "k"]
+    assert sorted(map(tuple, tiny.select(key).collect())) == sorted(map(tuple, whole.select(key).collect()))
