@@ -12,6 +12,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+
 from kontor.plans import (alert_jobs, desk_jobs, id_jobs, journal_jobs, ledger_jobs, sketch_jobs,
                           stream_jobs)
 from kontor.session import build_session
@@ -20,11 +22,11 @@ MODULES = [ledger_jobs, journal_jobs, desk_jobs, alert_jobs, id_jobs, sketch_job
 
 
 def find_job(name: str):
-    """The job function called ``name`` (streaming jobs may carry a ``_job`` suffix)."""
-    for module in MODULES:
-        for candidate in (name, f"{name}_job"):
+    """The job function called ``name`` (some carry a ``_job`` suffix) defined in ``kontor.plans``."""
+    for candidate in (f"{name}_job", name):
+        for module in MODULES:
             fn = getattr(module, candidate, None)
-            if callable(fn) and not candidate.startswith("_"):
+            if callable(fn) and not candidate.startswith("_") and fn.__module__ == module.__name__:
                 return fn
     raise SystemExit(f"unknown job: {name}")
 
@@ -38,9 +40,11 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--partitions", type=int, default=200)
     args = parser.parse_args(argv)
     job = find_job(args.job)
+    owned = SparkSession.getActiveSession() is None
     spark = build_session(args.master, shuffle_partitions=args.partitions)
     job(spark, args.data_dir).write.mode("errorifexists").parquet(args.out)
-    spark.stop()
+    if owned:
+        spark.stop()
 
 
 if __name__ == "__main__":
