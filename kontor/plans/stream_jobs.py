@@ -145,12 +145,14 @@ def streaming_partition_progress(spark: SparkSession, data_dir: str) -> DataFram
     totals = records.groupBy("topic", "partition").agg(
         F.count("*").alias("n_records"), F.min("offset").alias("first_offset"),
         F.max("offset").alias("last_offset"), F.max("timestamp").alias("last_ts"))
-    run_available(totals, f"{out}/totals_checkpoint", mode="complete",
-                  foreach_batch=lambda df, i: df.write.mode("overwrite").parquet(f"{out}/totals/v={i}"))
     distinct = (_records(spark, data_dir).dropDuplicates(REC_KEY)
                 .groupBy("topic", "partition").agg(F.count("*").alias("n_distinct")))
-    run_available(distinct, f"{out}/distinct_checkpoint", mode="complete",
-                  foreach_batch=lambda df, i: df.write.mode("overwrite").parquet(f"{out}/distinct/v={i}"))
+    await_all([
+        start_available(totals, f"{out}/totals_checkpoint", mode="complete",
+                        foreach_batch=lambda df, i: df.write.mode("overwrite").parquet(f"{out}/totals/v={i}")),
+        start_available(distinct, f"{out}/distinct_checkpoint", mode="complete",
+                        foreach_batch=lambda df, i: df.write.mode("overwrite").parquet(f"{out}/distinct/v={i}")),
+    ])
     return (latest_version(spark, f"{out}/totals")
             .join(latest_version(spark, f"{out}/distinct"), ["topic", "partition"])
             .select("topic", "partition", "n_records", "n_distinct", "first_offset", "last_offset", "last_ts"))
