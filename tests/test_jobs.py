@@ -96,3 +96,24 @@ def test_deposit_ledger_restart_law(spark, small_dir):
     got = {r.account_no: r.total for r in replies.collect()}
     for r in replayed.collect():
         assert abs(got[r.account_no] - r.t) <= 1e-6 * max(1.0, abs(r.t))
+
+
+def test_publish_commands_continue_each_partition(spark):
+    import datetime as dt
+    import tempfile
+
+    from kontor.functions.wire import decode_one
+    from kontor.sources.sinks import publish_commands
+
+    t0 = dt.datetime(2026, 3, 2)
+    # made-up commands; acc-1 routes to partition 4 and acc-2 to partition 0
+    cmds = spark.createDataFrame(
+        [(1, "acc-1", "deposit", 10.0, t0), (2, "acc-2", "get_balance", None, t0), (3, "acc-1", "withdraw", 5.0, t0)],
+        "seq long, account_no string, command string, amount double, ts timestamp")
+    # a log that already holds partition 4 up to offset 41 and nothing in partition 0
+    log = spark.createDataFrame([("ledger.commands", 4, 41)], "topic string, partition int, offset long")
+    out = tempfile.mkdtemp(prefix="pub-", dir="/tmp") + "/records"
+    got = {r.seq: r for r in publish_commands(cmds, log, out).collect()}
+    assert (got[1].partition, got[1].offset) == (4, 42) and (got[3].partition, got[3].offset) == (4, 43)
+    assert (got[2].partition, got[2].offset) == (0, 0)
+    assert decode_one(bytes(got[3].value))[:3] == ("acc-1", "withdraw", 5.0)
