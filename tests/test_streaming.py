@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from kontor.plans import alert_jobs, ledger_jobs
@@ -121,3 +122,31 @@ def test_stream_fan_out_equals_batch(spark, small_dir):
     got = run_stream_fan_out(spark, alert_stream, commands, tempfile.mkdtemp(prefix="fan-", dir="/tmp"))
     cols = ["alert_id", "account_no", "window_start", "ts"]
     assert rows(got, cols) == rows(alert_jobs.deliveries(spark, small_dir), cols)
+
+
+def test_late_lower_offset_is_stale_and_copy_is_dropped(spark):
+    import datetime as dt
+
+    from kontor.functions.wire import encode_one
+
+    t0 = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
+    schema = pa.schema([("key", pa.string()), ("value", pa.binary()), ("topic", pa.string()),
+                        ("partition", pa.int32()), ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC"))])
+
+    def rec(off, cmd, amt):
+        return {"key": "a", "value": encode_one("a", cmd, amt), "topic": "t", "partition": 0, "offset": off,
+                "timestamp": t0 + dt.timedelta(seconds=off)}
+
+    # made-up log: the first batch applies offsets 10 and 20; the second brings a copy of 20
+    # (no row) and a different record at offset 15 (stale), then offset 30 (applied)
+    first = [rec(10, "deposit", 5.0), rec(20, "withdraw", 2.0)]
+    second = [rec(20, "withdraw", 2.0), rec(15, "deposit", 100.0), rec(30, "deposit", 1.0)]
+    folder = tempfile.mkdtemp(prefix="late-", dir="/tmp")
+    for i, rows in enumerate([first, second]):
+        path = f"{folder}/part-{i}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out = run_stream_ledger(spark, source(folder), tempfile.mkdtemp(prefix="late-out-", dir="/tmp"))
+    got = sorted((r.offset, r.event, r.balance, r.seq_no, r.journal_seq) for r in out.collect())
+    assert got == [(10, "credited", 5.0, 1, 1), (15, "stale", 3.0, 2, 2), (20, "debited", 3.0, 2, 2),
+                   (30, "credited", 4.0, 3, 3)]
