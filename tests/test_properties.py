@@ -43,3 +43,23 @@ def test_ledger_matches_sequential_replay(spark, rows, parts):
     assert got == expected
     if all(r[6] is None or r[6] >= 0 for r in seen.values()):
         assert all(v[1] >= 0 for v in got.values())
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.tuples(st.floats(allow_nan=False, allow_infinity=False, width=64),
+                          st.sampled_from(["", " ", "\t"]), st.sampled_from(["", "d", "F"]),
+                          st.sampled_from(["g", "x", ",", "_", "+-"])), min_size=1, max_size=30))
+def test_desk_amounts_parse_like_doubles(spark, cases):
+    from kontor.operators.validate import validate_commands
+
+    # made-up desk entries: each float written plainly (accepted) and with a stray mark (rejected)
+    rows = []
+    for i, (value, pad, suffix, junk) in enumerate(cases):
+        text = repr(value)
+        rows.append((2 * i, "acc", "1", f"{pad}{text}{suffix}{pad}"))
+        rows.append((2 * i + 1, "acc", "1", f"{text}{junk}"))
+    df = spark.createDataFrame(rows, "entry_id long, account_no string, option string, amount string")
+    got = {r.entry_id: r for r in validate_commands(df).collect()}
+    for i, (value, *_) in enumerate(cases):
+        assert got[2 * i].reject_reason is None and got[2 * i].amount == value
+        assert got[2 * i + 1].reject_reason == "bad_amount"
