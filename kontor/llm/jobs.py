@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.llm import languages, mixture, secrets, shards, tokens
+from kontor.llm import (compression, languages, mixture, near_copies, near_vectors, search, secrets, shards,
+                        tokens)
 from kontor.sources.tables import load_table
 
 SHARDS = 40
@@ -61,3 +62,26 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir, "text", "lang")
     model = languages.fit_languages(docs.where(~held_out))
     return languages.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits", "rejected")
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document its class of near copies and how many documents it is linked to."""
+    return near_copies.join_near_copies(documents(spark, data_dir, "text"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 best matches among all embeddings for every twentieth one."""
+    vectors = load_table(spark, data_dir, "embeddings")
+    return search.top_k(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def near_copy_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings of one label that nearly coincide: links, groups and the one to keep of each."""
+    return near_vectors.link_vectors(load_table(spark, data_dir, "embeddings"))
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable each document is to models learned from four fifths of them."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1
+    scored = compression.score_documents(documents(spark, data_dir, "text"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])
