@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.llm import (compression, languages, mixture, near_copies, near_vectors, search, secrets, shards,
+from kontor.llm import (compression, languages, mixture, near_copies, near_vectors, repeats, search, secrets, shards,
                         tokens)
 from kontor.sources.tables import load_table
 
@@ -85,3 +85,10 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 1
     scored = compression.score_documents(documents(spark, data_dir, "text"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), *[c for c in scored.columns if c != "doc_id"])
+
+
+def first_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document when passages of 100 bytes that occur earlier are removed."""
+    left = repeats.remove_repeats(documents(spark, data_dir, "text"))
+    return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -148,3 +148,22 @@ def taken_parts(documents: DataFrame, blocks: DataFrame, key: str = "doc_id",
     end = F.least((F.col("block") + 1) * block_words, last) - first
     return (spans.join(taken, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
             .select(key, "pass", start.alias("start"), end.alias("end")))
+
+
+def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), seed: int = 17, text: str = "text",
+                    key: str = "doc_id", source: str = "source", block_words: int = BLOCK_WORDS) -> DataFrame:
+    """The documents as the mix takes them, with all their columns: one row for each pass over a document.
+
+    A document that the mix takes three times over comes three times, one that it doesn't take is left out. Where only
+    some blocks of a document are taken, its text is cut to their words, white space between them included.
+    """
+    placed, blocks = mix_sources(docs, weights, seed, block_words, text=text, key=key, source=source)
+    taken = (taken_parts(placed, blocks, key, block_words).groupBy(F.col(key).alias("_key"), "pass").agg(
+        F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_parts"), F.sum(F.col("end") - F.col("start")).alias("_taken"))
+        .drop("pass").join(placed.select(F.col(key).alias("_key"), F.col("size").alias("_size")), "_key"))
+    words = F.regexp_extract_all(F.col(text), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    cut = F.array_join(F.flatten(F.transform("_parts", lambda p: F.slice(
+        words, (p["start"] + 1).cast("int"), (p["end"] - p["start"]).cast("int")))), "")
+    whole = F.when(F.col("_taken") == F.col("_size"), F.col(text)).otherwise(cut)
+    return (docs.join(taken, F.col(key) == F.col("_key"))
+            .select(*[whole.alias(c) if c == text else F.col(c) for c in docs.columns]))
