@@ -6,8 +6,9 @@ that agree there stand together by position, and each but the first has a smalle
 
 Ordering every suffix would move the corpus a hundred times over. So starts are first taken in stretches that share an
 anchor, the smallest hash of ``GRAM`` bytes within reach. Equal strings have equal anchors. A stretch that as
-a whole equals an earlier one is settled at once, one whose anchor occurs nowhere else too, and only the
-rest, around the ends of copied passages, is ordered suffix by suffix.
+a whole equals an earlier one is settled at once, one whose anchor occurs nowhere else too. The rest, around the ends
+of copied passages, is cut into pieces of ``PIECE`` starts that are judged in the same way by the bytes that all their
+strings share, and only what is then left is ordered suffix by suffix.
 """
 
 from __future__ import annotations
@@ -19,11 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kontor.llm.support import bytes_of, settled
+from kontor.llm.support import bytes_of, release_shuffles, settled
 from kontor.llm.words import mix, prefix_sums, span_hashes, text_bytes, text_slices
 
 LENGTH = 100
 GRAM = 24
+PIECE = 8
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -37,12 +39,12 @@ def window_minima(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def stretches(data: np.ndarray, at: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
-    """Runs of starts with a common anchor: (text, start, how many, anchor hash, hash of all their bytes).
+    """Runs of starts with a common anchor: (text, start, how many, bytes to the anchor, its hash, hash of all their bytes).
 
     ``at`` holds the bounds of the texts in ``data``; starts are counted in ``data``. No string leaves its text.
     """
     if len(data) < length:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
+        return tuple(np.zeros(0, np.int64) for _ in range(6))
     sums = prefix_sums(data)
     places = np.arange(len(data) - GRAM + 1)
     hashes = span_hashes(sums, places, places + GRAM)
@@ -55,12 +57,35 @@ def stretches(data: np.ndarray, at: np.ndarray, length: int = LENGTH) -> tuple[n
     ends = np.minimum(np.append(starts[1:], len(anchors)), at[text[starts] + 1] - length + 1)
     whole = ends > starts
     starts, ends = starts[whole], ends[whole]
-    return text[starts], starts, ends - starts, hashes[anchors[starts]], span_hashes(sums, starts, ends + length - 1)
+    return text[starts], starts, ends - starts, anchors[starts] - starts, hashes[anchors[starts]], span_hashes(sums, starts, ends + length - 1)
 
 
-def _spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """start, start + 1, .. for each start, as many as its count."""
-    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+def pack(starts: np.ndarray, counts: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """A run as one number: where it starts in its text, how many starts it has, how far its anchor is from the first."""
+    return starts << 16 | counts << 8 | reach
+
+
+def starts_of(runs: pa.ListArray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every start of packed runs, one list for each text: (text, start in all data, bytes to the anchor)."""
+    packed = runs.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+    counts = packed >> 8 & 255
+    step = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    text = np.repeat(np.repeat(np.arange(len(runs)), np.diff(runs.offsets.to_numpy())), counts)
+    return text, at[text] + np.repeat(packed >> 16, counts) + step, np.repeat(packed & 255, counts) - step
+
+
+def sorted_out(runs: DataFrame) -> DataFrame:
+    """Of the runs (anchor, same, doc, run), by doc: ``copied`` as a whole, or ``open`` as they agree in part.
+
+    Runs that a passage of a third of all texts has in common meet in one task, but are streamed and can spill.
+    """
+    alike = Window.partitionBy("anchor", "same").orderBy("doc", "run")
+    others = Window.partitionBy("anchor")
+    return (runs.withColumn("again", F.row_number().over(alike) > 1)
+            .withColumn("mixed", F.min("same").over(others) != F.max("same").over(others))
+            .where("again or mixed")
+            .groupBy("doc").agg(F.collect_list(F.when(F.col("again"), F.col("run"))).alias("copied"),
+                                F.collect_list(F.when(~F.col("again"), F.col("run"))).alias("open")))
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", length: int = LENGTH) -> DataFrame:
@@ -79,31 +104,39 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", len
         for batch in batches:
             for part in text_slices(batch, "text"):
                 data, at = text_bytes(part.column("text"))
-                text, starts, counts, anchor, same = stretches(data, at, length)
+                text, starts, counts, reach, anchor, same = stretches(data, at, length)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(anchor.view(np.int64)), pa.array(same.view(np.int64)), part.column("doc").take(pa.array(text)),
-                     pa.array((starts - at[text]) * 256 + counts)], names=["anchor", "same", "doc", "run"])
+                     pa.array(pack(starts - at[text], counts, reach))], names=["anchor", "same", "doc", "run"])
 
-    # Anchors that a passage of a third of all texts shares meet in one task, but are streamed and can spill.
-    runs = rows.where("doc is not null").mapInArrow(anchored, "anchor long, same long, doc long, run long")
-    alike = Window.partitionBy("anchor", "same").orderBy("doc", "run")
-    others = Window.partitionBy("anchor")
-    marks = settled(
-        runs.withColumn("again", F.row_number().over(alike) > 1)
-        .withColumn("mixed", F.min("same").over(others) != F.max("same").over(others))
-        .where("again or mixed")
-        .groupBy("doc").agg(F.collect_list(F.when(F.col("again"), F.col("run"))).alias("copied"),
-                            F.collect_list(F.when(~F.col("again"), F.col("run"))).alias("open")))
+    named = rows.where("doc is not null")
+    schema = "anchor long, same long, doc long, run long"
+    marks = settled(sorted_out(named.mapInArrow(anchored, schema)))
+    release_shuffles(docs.sparkSession)
+
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                data, at = text_bytes(part.column("text"))
+                text, starts, reach = starts_of(part.column("open"), at)
+                block = reach // PIECE
+                first = np.flatnonzero((np.diff(block, prepend=-1) != 0) | (np.diff(starts + reach, prepend=-1) != 0))
+                counts = np.diff(np.append(first, len(starts)))
+                text, starts, reach, block = (x[first] for x in (text, starts, reach, block))
+                sums, shared = prefix_sums(data), starts + reach - block * PIECE
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(span_hashes(sums, shared, shared + length - PIECE + 1).view(np.int64)),
+                     pa.array(span_hashes(sums, starts, starts + counts + length - 1).view(np.int64)),
+                     part.column("doc").take(pa.array(text)), pa.array(pack(starts - at[text], counts, reach))],
+                    names=["anchor", "same", "doc", "run"])
+
+    finer = sorted_out(named.join(marks.where(F.size("open") > 0).select("doc", "open"), "doc").mapInArrow(pieces, schema))
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 data, at = text_bytes(part.column("text"))
-                runs = part.column("open")
-                of = np.repeat(np.arange(len(part)), np.diff(runs.offsets.to_numpy()))
-                packed = runs.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-                starts = _spread(at[of] + packed // 256, packed % 256)
-                text = np.repeat(of, packed % 256)
+                text, starts, _ = starts_of(part.column("open"), at)
                 hashes = span_hashes(prefix_sums(data), starts, starts + length)
                 docs = part.column("doc").to_numpy()[text]
                 # Repeats within the slice are settled here, so a common string leaves each slice once.
@@ -115,11 +148,16 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", len
                     [pa.array(hashes.view(np.int64)), pa.array(docs), pa.array((starts - at[text]) * 2 + again)], names=["suffix", "doc", "place"])
 
     ordered = Window.partitionBy("suffix").orderBy("doc", "place")
-    found = (rows.join(marks.where(F.size("open") > 0).select("doc", "open"), "doc")
+    found = (named.join(finer.where(F.size("open") > 0).select("doc", "open"), "doc")
              .mapInArrow(suffixes, "suffix long, doc long, place long")
              .withColumn("again", (F.row_number().over(ordered) > 1) | (F.col("place") % 2 == 1)).where("again")
              .groupBy("doc").agg(F.collect_list(F.floor(F.col("place") / 2)).alias("starts")))
-    return _without(rows.join(marks.select("doc", "copied"), "doc", "left").join(found, "doc", "left"), key, length)
+    none = F.lit(None).cast("array<long>")
+    copied = F.concat(F.coalesce("copied", F.array().cast("array<long>")), F.coalesce("more", F.array().cast("array<long>")))
+    covered = (named.join(marks.select("doc", "copied"), "doc", "left").join(finer.select("doc", F.col("copied").alias("more")), "doc", "left")
+               .join(found, "doc", "left").select("doc", "text", copied.alias("copied"), "starts")
+               .unionByName(rows.where("doc is null").withColumns({"copied": none, "starts": none})))
+    return _without(covered, key, length)
 
 
 def _without(rows: DataFrame, key: str, length: int) -> DataFrame:
@@ -132,8 +170,8 @@ def _without(rows: DataFrame, key: str, length: int) -> DataFrame:
                     data = np.frombuffer(text.as_py(), np.uint8)
                     runs = np.asarray(runs.values if runs.is_valid else [], np.int64)
                     starts = np.asarray(starts.values if starts.is_valid else [], np.int64)
-                    edges = np.bincount(np.concatenate([runs // 256, starts]), minlength=len(data) + 1).astype(np.int64)
-                    edges -= np.bincount(np.concatenate([runs // 256 + runs % 256 - 1, starts]) + length, minlength=len(data) + 1)
+                    edges = np.bincount(np.concatenate([runs >> 16, starts]), minlength=len(data) + 1).astype(np.int64)
+                    edges -= np.bincount(np.concatenate([(runs >> 16) + (runs >> 8 & 255) - 1, starts]) + length, minlength=len(data) + 1)
                     covered = np.cumsum(edges) > 0
                     kept.append(data[~covered[:-1]].tobytes())
                     bounds = np.flatnonzero(np.diff(covered, prepend=False))

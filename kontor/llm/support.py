@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import gc
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kontor.session import checkpoint_root
@@ -19,6 +21,15 @@ def settled(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps that are settled.
+
+    It does so once the driver's garbage is collected, which may otherwise come long after the disks are full.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def running_sum(df: DataFrame, group: str, order: str, value: str, name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of the same ``group`` that come before.
 
