@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kontor.functions import wire
-from kontor.sources.tables import spread
 
 _DECODED = T.StructType([
     T.StructField("account_no", T.StringType()),
@@ -50,7 +49,7 @@ def with_decoded(records: DataFrame, value_col: str = "value", keep_value: bool
     """
     fields = [f for f in records.schema.fields if keep_value or f.name != value_col]
     out = T.StructType(fields + _DECODED.fields)
-    return spread(records).mapInArrow(_decode_partition(value_col, keep_value), out)
+    return records.mapInArrow(_decode_partition(value_col, keep_value), out)
 
 
 def decode_commands(records: DataFrame) -> DataFrame:

@@ -26,9 +26,9 @@ from kontor.schemas import DEPOSIT, GET_BALANCE, WITHDRAW
 
 NO_ACCOUNT, BAD_OPTION, BAD_AMOUNT = "no_account", "bad_option", "bad_amount"
 
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?$"
-_HEX = r"^[+-]?0[xX]([0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?$"
-_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?\z"
+_HEX = r"^[+-]?0[xX]([0-9a-fA-F]+\.?|[0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+[fFdD]?\z"
+_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 @functools.lru_cache(maxsize=1)
@@ -47,7 +47,7 @@ def option_command(option: F.Column) -> F.Column:
     """The command an option selects, or null when the option is not valid."""
     src, dst = decimal_digit_map()
     ascii_opt = F.translate(option, src, dst)
-    digit = F.regexp_extract(ascii_opt, r"^\+?0*([123])$", 1)
+    digit = F.regexp_extract(ascii_opt, r"^\+?0*([123])\z", 1)
     return (F.when(digit == "1", F.lit(DEPOSIT)).when(digit == "2", F.lit(WITHDRAW))
             .when(digit == "3", F.lit(GET_BALANCE)))
 

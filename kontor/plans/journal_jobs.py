@@ -87,18 +87,15 @@ def resume_ledger_from_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger
 
 
-def append_journal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New events appended to the journal store; a second run appends nothing.
+def append_journal(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """New events appended to the journal store; the rows that were appended.
 
-    The given journal is the store's base table; appended events go to a new
-    part in a fresh folder.
+    The given journal is the store's base table; appended events go to the part in ``store``, a fresh folder
+    by default. Another run with the same folder appends only what is not there yet.
     """
     out = output_dir(spark, "append_journal")
-    store = f"{out}/journal_appended"
     fresh = jr.as_stored_journal(write_table(resumed_ledger(spark, data_dir), f"{out}/ledger"))
-    appended = append_to_journal(fresh, store)
-    append_to_journal(fresh, store)
-    return appended
+    return append_to_journal(fresh, store or f"{out}/journal_appended")
 
 
 def merge_latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from kontor.functions.keys import utc_hour
 from kontor.operators.audits import quarantine_reason
@@ -19,6 +18,7 @@ from kontor.operators.ledger import account_state
 from kontor.plans.common import output_dir, table
 from kontor.schemas import GET_BALANCE, JOURNAL_COLUMNS, JOURNAL_SCHEMA, STALE
 from kontor.sources.log import CommandSource, read_command_partitions, read_command_stream
+from kontor.sources.tables import read_if_present
 from kontor.streaming.ledger import applicable_stream, decoded_stream, stream_ledger
 from kontor.streaming.runner import (await_all, batch_writer, latest_version, read_batches,
                                      run_available, start_available)
@@ -27,11 +27,14 @@ from kontor.streaming.windows import final_windows, stream_windows
 REC_KEY = ["topic", "partition", "offset"]
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path of a table for a file stream. The braces make it a pattern, which finds one file as well as a folder of files."""
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"
+
+
 def log_source(data_dir: str, name: str = "command_records", **options) -> CommandSource:
     """The landed command log table in ``data_dir`` as a stream source."""
-    opts = {"pathGlobFilter": f"{name}.parquet"}
-    opts.update({k: str(v) for k, v in options.items()})
-    return CommandSource(path=data_dir, options=opts)
+    return CommandSource(path=stream_path(data_dir, name), options={k: str(v) for k, v in options.items()})
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +48,9 @@ def run_stream_ledger(spark: SparkSession, source: CommandSource, out: str) -> D
     return spark.read.parquet(f"{out}/events").select(*JOURNAL_COLUMNS)
 
 
-def stream_ledger_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ledger_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The ledger run continuously over the log; state survives batches and restarts."""
-    return run_stream_ledger(spark, log_source(data_dir), output_dir(spark, "stream_ledger"))
+    return run_stream_ledger(spark, log_source(data_dir), out or output_dir(spark, "stream_ledger"))
 
 
 def run_publish_events(spark: SparkSession, source: CommandSource, out: str) -> DataFrame:
@@ -58,8 +61,8 @@ def run_publish_events(spark: SparkSession, source: CommandSource, out: str) ->
     return read_batches(spark, f"{out}/events").select(*JOURNAL_COLUMNS)
 
 
-def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_publish_events(spark, log_source(data_dir), output_dir(spark, "publish_events"))
+def publish_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return run_publish_events(spark, log_source(data_dir), out or output_dir(spark, "publish_events"))
 
 
 def _quarantine_stream(spark: SparkSession, source: CommandSource, out: str):
@@ -91,17 +94,17 @@ def run_quarantine(spark: SparkSession, source: CommandSource, out: str) -> Data
     return _quarantined(spark, out)
 
 
-def streaming_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_quarantine(spark, log_source(data_dir), output_dir(spark, "streaming_quarantine"))
+def streaming_quarantine(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    return run_quarantine(spark, log_source(data_dir), out or output_dir(spark, "streaming_quarantine"))
 
 
-def consume_command_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def consume_command_log(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Consume every partition: quarantine bad records, decide the rest and publish each event.
 
     The quarantine and the ledger are two queries over the same log, started
     together, each with its own checkpoint.
     """
-    out = output_dir(spark, "consume_command_log")
+    out = out or output_dir(spark, "consume_command_log")
     source = log_source(data_dir)
     marked, write = _quarantine_stream(spark, source, f"{out}/quarantine_job")
     ledger = stream_ledger(applicable_stream(read_command_stream(spark, source)))
@@ -113,18 +116,18 @@ def consume_command_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_batches(spark, f"{out}/ledger_job/events").select(*JOURNAL_COLUMNS)
 
 
-def streaming_dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_dedupe_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Each (topic, partition, offset) passes once, however late a copy arrives."""
-    out = output_dir(spark, "streaming_dedupe_records")
+    out = out or output_dir(spark, "streaming_dedupe_records")
     distinct = _records(spark, data_dir).dropDuplicates(REC_KEY).select(
         *REC_KEY, "key", "value", "timestamp")
     run_available(distinct, f"{out}/checkpoint", sink=f"{out}/records")
     return spark.read.parquet(f"{out}/records").select(*REC_KEY, "key", "value", "timestamp")
 
 
-def streaming_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_hourly_volume(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Commands per UTC hour and command, kept current in a table; late records still count."""
-    out = output_dir(spark, "streaming_hourly_volume")
+    out = out or output_dir(spark, "streaming_hourly_volume")
     counts = applicable_stream(_records(spark, data_dir)).groupBy(
         utc_hour(F.col("ts")).alias("hour"), "command").agg(
         F.count("*").alias("n"),
@@ -134,13 +137,13 @@ def streaming_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_version(spark, f"{out}/hourly")
 
 
-def streaming_partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_partition_progress(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Record counts and offset ranges per topic partition, kept current as the log streams in.
 
     All-record counts and distinct-offset counts are two small aggregations
     (the second behind a streaming dedupe), each kept in its own table.
     """
-    out = output_dir(spark, "streaming_partition_progress")
+    out = out or output_dir(spark, "streaming_partition_progress")
     records = _records(spark, data_dir)
     totals = records.groupBy("topic", "partition").agg(
         F.count("*").alias("n_records"), F.min("offset").alias("first_offset"),
@@ -158,14 +161,14 @@ def streaming_partition_progress(spark: SparkSession, data_dir: str) -> DataFram
             .select("topic", "partition", "n_records", "n_distinct", "first_offset", "last_offset", "last_ts"))
 
 
-def upsert_account_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_account_state(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """An account state table merged with each batch of ledger events, one row per account.
 
     Each batch writes a new version ``v=<batch id>`` from the previous version
     and the batch's events; a retried batch rewrites the same version from the
     same inputs, so reruns leave the same content.
     """
-    out = output_dir(spark, "upsert_account_state")
+    out = out or output_dir(spark, "upsert_account_state")
     target = f"{out}/state"
     ledger = stream_ledger(applicable_stream(_records(spark, data_dir)))
     cols = ["account_no", "balance", "seq_no", "journal_seq", "last_offset", "last_partition", "n_declined"]
@@ -173,12 +176,10 @@ def upsert_account_state(spark: SparkSession, data_dir: str) -> DataFrame:
     def merge(df: DataFrame, batch_id: int) -> None:
         sess = df.sparkSession
         batch_state = account_state(df.where(F.col("event") != STALE))
-        try:
-            prev = sess.read.parquet(target).where(F.col("v") < batch_id)
-            newest = prev.agg(F.max("v")).scalar()
-            prev = prev.where(F.col("v") == newest).drop("v")
-        except Exception:
-            prev = None
+        prev = read_if_present(sess, target)
+        if prev is not None:
+            prev = prev.where(F.col("v") < batch_id)
+            prev = prev.where(F.col("v") == prev.agg(F.max("v")).scalar()).drop("v")
         if prev is None or prev.isEmpty():
             merged = batch_state
         else:
@@ -194,16 +195,16 @@ def upsert_account_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_version(spark, target).select(*cols)
 
 
-def streaming_activation_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_activation_windows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fixed 60-second live windows per account, maintained from the command stream."""
-    out = output_dir(spark, "streaming_activation_windows")
+    out = out or output_dir(spark, "streaming_activation_windows")
     updates = stream_windows(applicable_stream(_records(spark, data_dir)))
     run_available(updates, f"{out}/checkpoint", sink=f"{out}/updates")
     return final_windows(spark.read.parquet(f"{out}/updates")).select(
         "account_no", "window_start", "window_end", "n_commands")
 
 
-def consume_assigned_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+def consume_assigned_partitions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """The ledger per consumer node over only the partitions assigned to it.
 
     The assignment table is configuration (a handful of rows), read on the
@@ -212,7 +213,7 @@ def consume_assigned_partitions(spark: SparkSession, data_dir: str) -> DataFrame
     run at the same time, as separate consumers would.
     """
     assignment = table(spark, data_dir, "node_partitions").select("node", "topic", "partition").distinct()
-    out = output_dir(spark, "consume_assigned_partitions")
+    out = out or output_dir(spark, "consume_assigned_partitions")
     results = []
     by_node: dict[str, list[tuple[str, int]]] = {}
     for row in assignment.collect():
@@ -245,9 +246,8 @@ ALERT_SCHEMA = T.StructType([T.StructField("alert_id", T.LongType()), T.StructFi
 
 def _before(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
     """Rows written by earlier batches under ``path/batch_id=<n>``."""
-    try:
-        written = spark.read.parquet(path)
-    except AnalysisException:
+    written = read_if_present(spark, path)
+    if written is None:
         return spark.createDataFrame([], schema)
     return written.where(F.col("batch_id") < batch_id).select(*schema.fieldNames())
 
@@ -302,9 +302,8 @@ def run_stream_fan_out(spark: SparkSession, alerts: DataFrame, commands: DataFra
     return read_batches(spark, f"{out}/deliveries", schema).select(*[f.name for f in schema.fields])
 
 
-def streaming_fan_out_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def streaming_fan_out_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Alert deliveries computed as the alert and command streams arrive."""
-    alerts = (spark.readStream.schema(ALERT_SCHEMA).option("pathGlobFilter", "alerts.parquet")
-              .parquet(data_dir))
+    alerts = spark.readStream.schema(ALERT_SCHEMA).parquet(stream_path(data_dir, "alerts"))
     commands = applicable_stream(_records(spark, data_dir))
-    return run_stream_fan_out(spark, alerts, commands, output_dir(spark, "streaming_fan_out_alerts"))
+    return run_stream_fan_out(spark, alerts, commands, out or output_dir(spark, "streaming_fan_out_alerts"))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kontor.schemas import STORED_JOURNAL_COLUMNS, TOPIC, TOPIC_PARTITIONS
 from kontor.session import checkpoint_root
+from kontor.sources.tables import read_if_present
 
 
 def append_journal(events: DataFrame, path: str, materialize: bool = True) -> DataFrame | None:
@@ -27,11 +27,9 @@ def append_journal(events: DataFrame, path: str, materialize: bool = True) -> Da
     spark = events.sparkSession
     checkpoint_root(spark)
     rows = events.select(*STORED_JOURNAL_COLUMNS)
-    try:
-        existing = spark.read.parquet(path).select("persistence_id", "sequence_nr")
-        rows = rows.join(existing, ["persistence_id", "sequence_nr"], "left_anti")
-    except AnalysisException:
-        pass
+    existing = read_if_present(spark, path)
+    if existing is not None:
+        rows = rows.join(existing.select("persistence_id", "sequence_nr"), ["persistence_id", "sequence_nr"], "left_anti")
     if not materialize:
         rows.write.mode("append").parquet(path)
         return None

@@ -6,7 +6,9 @@ Readers select columns early so that Catalyst prunes the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from kontor.schemas import RECORD_SCHEMA
 
@@ -26,22 +28,12 @@ def read_command_records(spark: SparkSession, data_dir: str) -> DataFrame:
         *[f.name for f in RECORD_SCHEMA.fields])
 
 
-def spread(df: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Spread a scan over all cores when it has fewer partitions than the cluster.
-
-    Large inputs already scan in many partitions and pass through unchanged;
-    a handful of big files would otherwise leave Python-side work (decoding)
-    on a few cores. Rows are hash-partitioned on the record key when the frame
-    has it: deterministic on retry without the sort a round-robin needs.
-    """
-    if df.isStreaming:
-        return df
+def read_if_present(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The parquet table at ``path``, or None when there is no such path. Any other error is raised."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        scanned = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    if scanned < cores:
-        cols = [k for k in keys if k in df.columns]
-        return df.repartition(cores, *cols) if cols else df.repartition(cores)
-    return df
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -12,8 +12,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from kontor.sources.tables import read_if_present
+
 
 def start_available(stream: DataFrame, checkpoint: str, sink: str | None = None,
                     mode: str = "append", foreach_batch: Callable | None = None,
@@ -71,15 +74,10 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """All batches written by ``batch_writer``, without the batch column."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    try:
-        return reader.parquet(path).drop("batch_id")
-    except Exception:
-        if schema is None:
-            raise
-        return spark.createDataFrame([], schema)
+    written = read_if_present(spark, path, schema)
+    if written is None:
+        return spark.createDataFrame([], schema or T.StructType())
+    return written.drop("batch_id")
 
 
 def latest_version(spark: SparkSession, path: str) -> DataFrame:
