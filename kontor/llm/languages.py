@@ -165,15 +165,16 @@ def fit_languages(docs: DataFrame, text: str = "text", lang: str = "lang", key:
     """
     sample = sample_by_language(docs, text, lang, key, sample_docs)
 
-    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            for value, own in f.groupby("lang"):
-                codes, at = letters(own["text"].tolist())
-                keys = np.delete(grams(codes, ORDER), at[:-1])
-                found, n = np.unique(keys, return_counts=True)
-                yield pd.DataFrame({"lang": value, "gram": found.view(np.int64), "n": n})
-
-    counts = (sample.where("part > 0").select("text", "lang").mapInPandas(count, "lang string, gram long, n long")
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                for value, own in part.to_pandas().groupby("lang"):
+                    codes, at = letters(own["text"].tolist())
+                    found, n = np.unique(np.delete(grams(codes, ORDER), at[:-1]), return_counts=True)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([value] * len(n), pa.string()), pa.array(found.view(np.int64)), pa.array(n)], names=["lang", "gram", "n"])
+
+    counts = (sample.where("part > 0").select("text", "lang").mapInArrow(count, "lang string, gram long, n long")
               .groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas())
     languages = sorted(counts["lang"].unique())
     if not languages:
@@ -200,7 +201,7 @@ def identify(docs: DataFrame, model: Model, text: str = "text", key: str = "doc_
         model = held.value
         names = np.array([*model.languages, UNKNOWN], object)
         for batch in batches:
-            for part in text_slices(batch, "_text", 1 << 20):
+            for part in text_slices(batch, "_text", 1 << 18):
                 texts = [t or "" for t in part.column("_text").to_pylist()]
                 if model.languages:
                     bits, _ = cross_entropies(model, texts)

@@ -183,13 +183,16 @@ def join_near_copies(docs: DataFrame, text: str = "text", key: str = "doc_id", s
     meetings = cells.groupBy("id").agg(F.collect_list("cell").alias("cells")).join(reps.select("id", "copies", "bands"), "id")
     wanted = texts.join(meetings, "id")
 
-    def grams(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            found = ngrams(words(pc.utf8_lower(pa.array(f["text"], pa.string()))))
-            f["grams"] = [np.unique(found.hashes[s: s + c]).tobytes() for s, c in zip(found.starts, found.counts)]
-            yield f[["id", "copies", "bands", "cells", "grams"]]
+    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["id", "copies", "bands", "cells"]
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                found = ngrams(words(pc.utf8_lower(part.column("text"))))
+                sets = [np.unique(found.hashes[s: s + c]).tobytes() for s, c in zip(found.starts, found.counts)]
+                yield pa.RecordBatch.from_arrays([*[part.column(n) for n in names], pa.array(sets, pa.binary())], names=[*names, "grams"])
 
-    sets = wanted.mapInPandas(grams, "id long, copies long, bands array<long>, cells array<struct<band:int,bucket:long,tile:int,tiles:int>>, grams binary")
+    sets = wanted.mapInArrow(grams, "id long, copies long, bands array<long>, "
+                             "cells array<struct<band:int,bucket:long,tile:int,tiles:int>>, grams binary")
     # Each tile of a bucket meets itself and every other tile once.
     placed = (sets.withColumn("cell", F.explode("cells")).drop("cells")
               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("cell.tiles") - 1)))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 SEPARATORS = b"\x20\x09\x0a\x0b\x0c\x0d"
 
 _IS_SPACE = np.zeros(256, bool)
