@@ -143,7 +143,8 @@ def taken_parts(documents: DataFrame, blocks: DataFrame, key: str = "doc_id",
     spans = (documents.where("size > 0").select(
         F.col(key), F.col("source"), "size", "first_word",
         F.explode(F.sequence(F.floor(first / block_words), F.floor((last - 1) / block_words))).alias("block")))
-    taken = blocks.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "pass")
+    # The plan takes the drawn blocks for few, as they unfold from short ranges, and would broadcast them all.
+    taken = blocks.select(F.col("source").alias("_source"), F.col("block").alias("_block"), "pass").hint("merge")
     start = F.greatest(F.col("block") * block_words, first) - first
     end = F.least((F.col("block") + 1) * block_words, last) - first
     return (spans.join(taken, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
