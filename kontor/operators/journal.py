@@ -218,20 +218,25 @@ def merge_latest_snapshots(stored: DataFrame, new_snapshots: DataFrame) -> DataF
     return both.groupBy("account_no").agg(best.alias("s")).select(*[F.col(f"s.{c}").alias(c) for c in cols])
 
 
-def stored_statements(journal: DataFrame, last_n: int = 10) -> DataFrame:
-    """Statements answered from a stored journal: each enquiry with its latest earlier transactions.
-
-    ``journal`` may be the full journal, or a compacted journal together with
-    the archive of the transactions compaction removed (their union): both
-    give the same statements for the enquiries they hold. Transactions are
-    numbered per account by a running count in ``sequence_nr`` order, counted
-    over ranges of sequence numbers so a long journal is split; every
-    enquiry is expanded into the numbers of its ``last_n`` latest earlier
-    transactions and joined on ``(persistence_id, number)``. An enquiry with
-    no earlier transaction gives one row with null line columns.
+def stored_statements(journal: DataFrame, snapshots: DataFrame, last_n: int = 10) -> DataFrame:
+    """Statements answered from the store: each enquiry with its ``last_n`` latest earlier transactions.
+
+    Transactions are numbered per account. The snapshot taken last before the journal's first event gives the
+    number to start from, and the transactions older than the journal; those have no ``txn_seq``. So
+    a compacted journal with its snapshots gives the same lines as the full one, for the enquiries it holds.
+    The journal is counted over ranges of sequence numbers, so a long one is split. Every
+    enquiry is expanded into the numbers of its lines and joined on ``(persistence_id, number)``. An
+    enquiry with no earlier transaction gives one row with null line columns.
     """
     j = distinct_journal(journal)
-    numbered = ranged_running_count(j, ["persistence_id"], "sequence_nr", F.col("event").isin(_TXN), "_k")
+    first = j.groupBy("persistence_id").agg(F.min("sequence_nr").alias("_first"))
+    state = F.struct("seq_no", F.slice("transactions", 1, last_n).alias("lines"))
+    opened = (snapshots.join(first, "persistence_id").where(F.col("sequence_nr") < F.col("_first"))
+              .groupBy("persistence_id").agg(F.max_by(state, F.col("sequence_nr")).alias("s"))
+              .select("persistence_id", F.col("s.seq_no").alias("_open"), F.col("s.lines").alias("_lines")))
+    numbered = (ranged_running_count(j, ["persistence_id"], "sequence_nr", F.col("event").isin(_TXN), "_k")
+                .join(opened.select("persistence_id", "_open"), "persistence_id", "left")
+                .withColumn("_k", F.col("_k") + F.coalesce("_open", F.lit(0))))
     enq = (numbered.where(F.col("event") == BALANCE)
            .select("persistence_id", "account_no", F.col("sequence_nr").alias("enquiry_seq"), "_k")
            .repartition("persistence_id", "enquiry_seq"))
@@ -240,7 +245,10 @@ def stored_statements(journal: DataFrame, last_n: int = 10) -> DataFrame:
     txns = numbered.where(F.col("event").isin(_TXN)).select(
         "persistence_id", F.col("_k").alias("_txn_k"), F.col("sequence_nr").alias("txn_seq"),
         F.col("event").alias("txn_event"), F.col("amount").alias("txn_amount"))
-    return (lines.join(txns, ["persistence_id", "_txn_k"], "left")
+    older = opened.select("persistence_id", "_open", F.posexplode("_lines").alias("_back", "_line")).select(
+        "persistence_id", (F.col("_open") - F.col("_back")).alias("_txn_k"), F.lit(None).cast("long").alias("txn_seq"),
+        F.col("_line.event").alias("txn_event"), F.col("_line.amount").alias("txn_amount"))
+    return (lines.join(txns.unionByName(older), ["persistence_id", "_txn_k"], "left")
             .select("persistence_id", "account_no", "enquiry_seq",
                     (F.col("_k") - F.col("_txn_k") + 1).alias("line_no"),
                     "txn_seq", "txn_event", "txn_amount"))

@@ -107,7 +107,6 @@ def merge_latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_statements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Statements of stored enquiries, answered after compaction from the compacted journal and archive."""
+    """Every stored enquiry with its ten latest earlier transactions, from the journal and the snapshots."""
     snaps, journal = _store(spark, data_dir)
-    compacted, _, archive = jr.compact_journal(snaps, journal)
-    return jr.stored_statements(compacted.unionByName(archive), last_n=10)
+    return jr.stored_statements(journal, snaps, last_n=10)

@@ -105,41 +105,57 @@ def test_integrity_check_counts(spark, odd_dir):
         assert r.n_undeleted == (sum(1 for q in distinct if q <= snap) if snap is not None else 0)
 
 
-def test_snapshot_consistency(spark, small_dir):
-    out = journal_jobs.snapshot_consistency_check(spark, small_dir).collect()
-    for r in out:
-        assert r.consistent == ((r.n_transactions == r.seq_no)
-                                and abs(r.list_balance - r.balance) <= 1e-6 * max(1.0, abs(r.balance)))
+def signed(event, amount):
+    return amount if event == "credited" else -amount if event == "debited" else 0.0
 
 
-def test_stored_statements_survive_compaction(spark, odd_dir):
-    snaps = spark.read.parquet(f"{odd_dir}/account_snapshots.parquet")
-    journal = spark.read.parquet(f"{odd_dir}/journal_events.parquet")
-    compacted, _, archive = jr.compact_journal(snaps, journal)
-    full = jr.stored_statements(journal, last_n=4)
-    after = jr.stored_statements(compacted.unionByName(archive), last_n=4)
-    kept = compacted.select("persistence_id", F.col("sequence_nr").alias("enquiry_seq"))
-    cols = after.columns
-    a = sorted(map(tuple, full.join(kept, ["persistence_id", "enquiry_seq"]).select(*cols).collect()), key=repr)
-    b = sorted(map(tuple, after.select(*cols).collect()), key=repr)
-    assert a == b and len(b) > 0
-    j = brute.table(odd_dir, "journal_events")
+def test_snapshot_consistency(spark, odd_dir):
+    _, snapshots = load(odd_dir)
+    expected = {}
+    for s in snapshots:
+        total = 0.0
+        for t in reversed(s["transactions"]):
+            total += signed(t["event"], t["amount"])
+        fits = len(s["transactions"]) == s["seq_no"] and abs(total - s["balance"]) <= 1e-6 * max(1.0, abs(s["balance"]))
+        expected[(s["persistence_id"], s["sequence_nr"])] = (len(s["transactions"]), total, fits)
+    got = {(r.persistence_id, r.sequence_nr): (r.n_transactions, r.list_balance, r.consistent)
+           for r in journal_jobs.snapshot_consistency_check(spark, odd_dir).collect()}
+    assert got == expected
+
+
+def test_stored_statements_hold_the_full_history(spark, odd_dir):
+    j, snapshots = load(odd_dir)
     rows = {(r["persistence_id"], r["sequence_nr"]): r for r in j}
     expected = []
     for pid in {p for p, _ in rows}:
         mine = sorted((r for (p, _), r in rows.items() if p == pid), key=lambda r: r["sequence_nr"])
-        txns = []
+        older = [s for s in snapshots if s["persistence_id"] == pid and s["sequence_nr"] < mine[0]["sequence_nr"]]
+        last = max(older, key=lambda s: s["sequence_nr"], default={"transactions": []})
+        txns = [(None, t["event"], t["amount"]) for t in reversed(last["transactions"])]
         for r in mine:
             if r["event"] == "balance":
-                latest = list(reversed(txns))[:4]
-                if not latest:
-                    expected.append((pid, r["sequence_nr"], None, None))
-                for n, t in enumerate(latest, 1):
-                    expected.append((pid, r["sequence_nr"], n, t["sequence_nr"]))
-            elif r["event"] in ("credited", "debited", "declined"):
-                txns.append(r)
-    got = [(r.persistence_id, r.enquiry_seq, r.line_no, r.txn_seq) for r in full.collect()]
+                lines = txns[:-11:-1]
+                expected += [(pid, r["sequence_nr"], n, *t) for n, t in enumerate(lines, 1)]
+                if not lines:
+                    expected.append((pid, r["sequence_nr"], None, None, None, None))
+            else:
+                txns.append((r["sequence_nr"], r["event"], r["amount"]))
+    got = [(r.persistence_id, r.enquiry_seq, r.line_no, r.txn_seq, r.txn_event, r.txn_amount)
+           for r in journal_jobs.stored_statements(spark, odd_dir).collect()]
     assert sorted(got, key=repr) == sorted(expected, key=repr)
+    assert any(g[2] and g[3] is None for g in got)
+
+
+def test_stored_statements_survive_compaction(spark, odd_dir):
+    snaps = spark.read.parquet(f"{odd_dir}/account_snapshots.parquet")
+    journal = spark.read.parquet(f"{odd_dir}/journal_events.parquet")
+    compacted, latest, _ = jr.compact_journal(snaps, journal)
+    kept = compacted.select("persistence_id", F.col("sequence_nr").alias("enquiry_seq"))
+    cols = ["persistence_id", "enquiry_seq", "line_no", "txn_event", "txn_amount"]
+    full = jr.stored_statements(journal, snaps, last_n=4).join(kept, ["persistence_id", "enquiry_seq"])
+    after = jr.stored_statements(compacted, latest, last_n=4)
+    a, b = (sorted(map(tuple, x.select(*cols).collect()), key=repr) for x in (full, after))
+    assert a == b and len(b) > 0
 
 
 def test_ranged_running_count_equals_plain_count(spark, odd_dir):
