@@ -252,3 +252,54 @@ def stored_statements(journal: DataFrame, snapshots: DataFrame, last_n: int = 10
             .select("persistence_id", "account_no", "enquiry_seq",
                     (F.col("_k") - F.col("_txn_k") + 1).alias("line_no"),
                     "txn_seq", "txn_event", "txn_amount"))
+
+
+def account_history(snapshots: DataFrame, journal: DataFrame, live: DataFrame) -> DataFrame:
+    """Every transaction of every account, numbered without gaps, from the three places that hold them.
+
+    The latest snapshot lists the oldest ones, the journal after it continues, and ``live``, the ledger rows
+    decided on top of both, ends the history. Enquiries and stale records are no transactions.
+    """
+    tail, latest, _ = compact_journal(snapshots, journal)
+    listed = latest.select("account_no", "seq_no", F.posexplode("transactions").alias("_back", "_t")).select(
+        "account_no", (F.col("seq_no") - F.col("_back")).alias("seq_no"), F.lit("snapshot").alias("source"),
+        "_t.event", "_t.amount", "_t.ts")
+    counted = ranged_running_count(tail, ["persistence_id"], "sequence_nr", F.col("event").isin(_TXN), "_k")
+    stored = (counted.where(F.col("event").isin(_TXN))
+              .join(latest.select("persistence_id", F.col("seq_no").alias("_open")), "persistence_id", "left")
+              .select("account_no", (F.col("_k") + F.coalesce("_open", F.lit(0))).alias("seq_no"),
+                      F.lit("journal").alias("source"), "event", "amount", F.col("written_at").alias("ts")))
+    decided = live.where(F.col("event").isin(_TXN)).select(
+        "account_no", "seq_no", F.lit("live").alias("source"), "event", "amount", "ts")
+    return listed.unionByName(stored).unionByName(decided)
+
+
+def funds_by_day(history: DataFrame) -> DataFrame:
+    """Customer money at the end of each UTC day over all accounts, from ``account_history`` rows.
+
+    Only days on which an account moves are computed for it: each gives the change from its balance before to
+    its balance after, in cents, so the changes of all accounts add up exactly (balances up to 1e28). A running sum over the
+    days, one row each, then gives every day's totals. Rows without a time count from the first day.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_micros("ts") / 86_400_000_000).cast("int"))
+    moves = history.select("account_no", day.alias("day"), F.coalesce(_delta(), F.lit(0.0)).alias("delta"))
+    span = history.agg(F.min(day).alias("first"), F.max(day).alias("last")).where("first is not null")
+    daily = (moves.groupBy("account_no", "day").agg(F.sum("delta").alias("delta"))
+             .join(F.broadcast(span.select("first")))
+             .groupBy("account_no", F.coalesce("day", "first").alias("day")).agg(F.sum("delta").alias("delta")))
+    run = Window.partitionBy("account_no").orderBy("day")
+    money = F.round(F.sum("delta").over(run.rowsBetween(Window.unboundedPreceding, 0)), 2).cast("decimal(30,2)")
+    after = daily.select("account_no", "day", money.alias("after"))
+    both = after.select("day", "after", F.coalesce(F.lag("after").over(run), F.lit(0).cast("decimal(30,2)")).alias("before"))
+
+    def change(of):
+        return F.sum(of(F.col("after")) - of(F.col("before")))
+
+    changes = both.groupBy("day").agg(
+        change(lambda b: F.greatest(b, F.lit(0))).alias("held"), change(lambda b: F.least(b, F.lit(0))).alias("overdrawn"),
+        change(lambda b: (b > 0).cast("long")).alias("n_in_credit"), change(lambda b: (b < 0).cast("long")).alias("n_overdrawn"))
+    days = span.select(F.explode(F.sequence("first", "last")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    kinds = {"held": "double", "overdrawn": "double", "n_in_credit": "long", "n_overdrawn": "long"}
+    return days.join(changes, "day", "left").select(
+        "day", *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).cast(kind).alias(c) for c, kind in kinds.items()])

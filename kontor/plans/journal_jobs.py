@@ -110,3 +110,15 @@ def stored_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored enquiry with its ten latest earlier transactions, from the journal and the snapshots."""
     snaps, journal = _store(spark, data_dir)
     return jr.stored_statements(journal, snaps, last_n=10)
+
+
+def restore_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every account's transactions across snapshot, journal and live log, from which enquiries are answered."""
+    snaps, journal = _store(spark, data_dir)
+    return jr.account_history(snaps, journal, resumed_ledger(spark, data_dir))
+
+
+def customer_funds_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer money held, and overdrawn, at the end of each day over all accounts."""
+    history = write_table(restore_account_history(spark, data_dir), f"{output_dir(spark, 'customer_funds_by_day')}/history")
+    return jr.funds_by_day(history)

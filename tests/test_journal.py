@@ -167,3 +167,26 @@ def test_ranged_running_count_equals_plain_count(spark, odd_dir):
     whole = ranged_running_count(j, ["persistence_id"], "sequence_nr", flag, "k", range_size=1 << 40)
     key = ["persistence_id", "sequence_nr", "k"]
     assert sorted(map(tuple, tiny.select(key).collect())) == sorted(map(tuple, whole.select(key).collect()))
+
+
+def test_account_history_has_no_gaps_and_gives_daily_funds(spark, odd_dir):
+    rows = journal_jobs.restore_account_history(spark, odd_dir).withColumn("us", F.unix_micros("ts")).collect()
+    own = {}
+    for r in rows:
+        own.setdefault(r.account_no, []).append(r)
+    for mine in own.values():
+        assert sorted(r.seq_no for r in mine) == list(range(1, len(mine) + 1))
+        assert [r.source for r in sorted(mine, key=lambda r: r.seq_no)] == sorted(
+            (r.source for r in mine), key=["snapshot", "journal", "live"].index)
+    assert {r.source for r in rows} == {"snapshot", "journal", "live"}
+
+    length = 86_400_000_000
+    days = [r.us // length for r in rows if r.us is not None]
+    got = {r.n: r for r in journal_jobs.customer_funds_by_day(spark, odd_dir).withColumn("n", F.unix_date("day")).collect()}
+    assert sorted(got) == list(range(min(days), max(days) + 1))
+    for day, r in got.items():
+        balances = [round(sum(signed(t.event, t.amount or 0.0) for t in mine if t.us is None or t.us // length <= day), 2)
+                    for mine in own.values()]
+        assert (r.n_in_credit, r.n_overdrawn) == (sum(b > 0 for b in balances), sum(b < 0 for b in balances))
+        assert abs(r.held - sum(b for b in balances if b > 0)) < 0.05
+        assert abs(r.overdrawn - sum(b for b in balances if b < 0)) < 0.05
