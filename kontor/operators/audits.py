@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from kontor.functions.keys import MICROS_PER_SECOND, routed_partition
 from kontor.operators.codec import with_decoded
+from kontor.schemas import BALANCE, CREDITED, DEBITED, DECLINED, DEPOSIT, GET_BALANCE, WITHDRAW
 
 REC_KEY = ["topic", "partition", "offset"]
 NON_FINITE = "non_finite_amount"
@@ -143,3 +144,30 @@ def partition_routing_audit(records: DataFrame, n: int = 5) -> DataFrame:
         F.count_if(keyed).alias("n_keyed"),
         F.count_if(~keyed).alias("n_unkeyed"),
         F.count_if(keyed & (F.col("_routed") != F.col("partition"))).alias("n_misplaced"))
+
+
+def reconcile_journal(commands: DataFrame, events: DataFrame) -> DataFrame:
+    """Log positions where valid commands and the events of a live run don't match one to one.
+
+    ``status`` is the first that applies: ``unexpected`` (no valid command), ``missing`` (no event), ``repeated``
+    (several events) or ``different`` (other account, amount or kind). ``booked`` is what the position's events
+    added to balances. Both sides shuffle once, on the position; only a position's own events are gathered.
+    """
+    ev, amount = F.col("event"), F.coalesce("amount", F.lit(0.0))
+    booked = F.when(ev == CREDITED, amount).when(ev == DEBITED, -amount).otherwise(F.lit(0.0))
+    source = [F.col(f"source_{c}").alias(c) for c in REC_KEY]
+    journaled = (events.select(*source, F.struct(
+        "event_no", booked.alias("booked"), F.col("account_no").alias("account"), "event", "amount").alias("e"))
+        .groupBy(*REC_KEY).agg(F.array_sort(F.collect_list("e")).alias("es")))
+    valid = commands.select(*REC_KEY, "account_no", "command", "amount").distinct().withColumn("_valid", F.lit(True))
+    first = F.col("es")[0]
+    fits = (((F.col("command") == DEPOSIT) & (first["event"] == CREDITED))
+            | ((F.col("command") == WITHDRAW) & first["event"].isin(DEBITED, DECLINED))
+            | ((F.col("command") == GET_BALANCE) & (first["event"] == BALANCE)))
+    same = fits & first["account"].eqNullSafe(F.col("account_no")) & first["amount"].eqNullSafe(F.col("amount"))
+    status = (F.when(F.col("_valid").isNull(), "unexpected").when(F.col("es").isNull(), "missing")
+              .when(F.size("es") > 1, "repeated").when(~same, "different"))
+    return (valid.join(journaled, REC_KEY, "full").withColumn("status", status).where("status is not null")
+            .select(*REC_KEY, "status", "account_no", "command", "amount",
+                    F.when(F.col("es").isNull(), 0).otherwise(F.size("es")).cast("long").alias("n_events"),
+                    F.aggregate(F.coalesce("es.booked", F.array().cast("array<double>")), F.lit(0.0), lambda a, x: a + x).alias("booked")))

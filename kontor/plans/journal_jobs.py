@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.operators import journal as jr
+from kontor.operators.audits import reconcile_journal
 from kontor.operators.ledger import account_state, apply_commands, snapshot_accounts
 from kontor.plans.common import commands, output_dir, table, write_table
 from kontor.schemas import JOURNAL_COLUMNS, PERSISTENCE_PREFIX, STALE
@@ -122,3 +123,8 @@ def customer_funds_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer money held, and overdrawn, at the end of each day over all accounts."""
     history = write_table(restore_account_history(spark, data_dir), f"{output_dir(spark, 'customer_funds_by_day')}/history")
     return jr.funds_by_day(history)
+
+
+def reconcile_run_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commands that the live run lost, applied twice or journaled wrongly, and its events without a command."""
+    return reconcile_journal(commands(spark, data_dir), table(spark, data_dir, "run_journal"))

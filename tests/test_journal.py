@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kontor.operators import journal as jr
 from kontor.plans import journal_jobs
+from kontor.plans.common import commands
 
 
 def load(data_dir):
@@ -190,3 +191,30 @@ def test_account_history_has_no_gaps_and_gives_daily_funds(spark, odd_dir):
         assert (r.n_in_credit, r.n_overdrawn) == (sum(b > 0 for b in balances), sum(b < 0 for b in balances))
         assert abs(r.held - sum(b for b in balances if b > 0)) < 0.05
         assert abs(r.overdrawn - sum(b for b in balances if b < 0)) < 0.05
+
+
+def test_reconciliation_equals_bruteforce(spark, odd_dir):
+    known = {(c.topic, c.partition, c.offset): c for c in commands(spark, odd_dir).collect()}
+    events = {}
+    for e in sorted(brute.table(odd_dir, "run_journal"), key=lambda e: e["event_no"]):
+        events.setdefault((e["source_topic"], e["source_partition"], e["source_offset"]), []).append(e)
+    kinds = {"deposit": ["credited"], "withdraw": ["debited", "declined"], "get_balance": ["balance"]}
+    expected = {}
+    for at in known.keys() | events.keys():
+        c, es = known.get(at), events.get(at, [])
+        if c is None:
+            status = "unexpected"
+        elif len(es) != 1:
+            status = "repeated" if es else "missing"
+        elif (es[0]["account_no"], es[0]["amount"]) != (c.account_no, c.amount) or es[0]["event"] not in kinds[c.command]:
+            status = "different"
+        else:
+            continue
+        booked = 0.0
+        for e in es:
+            booked += signed(e["event"], e["amount"] or 0.0)
+        expected[at] = (status, *((c.account_no, c.command, c.amount) if c else (None,) * 3), len(es), booked)
+    rows = journal_jobs.reconcile_run_journal(spark, odd_dir).collect()
+    assert len(rows) == len(expected)
+    assert {(r.topic, r.partition, r.offset): tuple(r)[3:] for r in rows} == expected
+    assert {e[0] for e in expected.values()} == {"unexpected", "missing", "repeated", "different"}
