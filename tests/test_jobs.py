@@ -1,5 +1,6 @@
 """End-to-end jobs: resuming from the store, per-node consumers, stores and streams vs batch."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import brute
@@ -37,6 +38,11 @@ def test_merge_keeps_latest_snapshot(spark, small_dir):
     older = (stored.join(merged.select("account_no", F.col("sequence_nr").alias("kept")), "account_no")
              .where(F.col("sequence_nr") > F.col("kept")))
     assert older.count() == 0
+    states = {(r.account_no, r.sequence_nr): (r.seq_no, r.balance) for r in stored.collect()}
+    states |= {(r.account_no, r.journal_seq): (r.seq_no, r.balance)
+               for r in journal_jobs.resumed_ledger(spark, small_dir).where("event != 'stale'").collect()}
+    for r in merged.collect():
+        assert (r.seq_no, r.balance) == states[(r.account_no, r.sequence_nr)]
 
 
 def test_assigned_partitions_equal_per_node_batch(spark, small_dir):
@@ -62,9 +68,10 @@ def test_upsert_state_equals_batch_state(spark, small_dir):
 
 
 def test_streaming_aggregates_equal_batch(spark, odd_dir):
-    hv = stream_jobs.streaming_hourly_volume(spark, odd_dir).select("hour", "command", "n").collect()
-    bv = ledger_jobs.hourly_command_volume(spark, odd_dir).select("hour", "command", "n").collect()
-    assert sorted(map(tuple, hv)) == sorted(map(tuple, bv))
+    hv, bv = ({(r.hour, r.command): (r.n, r.amount_sum or 0.0) for r in job(spark, odd_dir).collect()}
+              for job in (stream_jobs.streaming_hourly_volume, ledger_jobs.hourly_command_volume))
+    assert hv.keys() == bv.keys()
+    assert all(hv[k] == pytest.approx(bv[k], rel=1e-9) for k in bv)
     sp = stream_jobs.streaming_partition_progress(spark, odd_dir).collect()
     bp = ledger_jobs.partition_progress(spark, odd_dir).collect()
     assert sorted(map(tuple, sp)) == sorted(map(tuple, bp))
