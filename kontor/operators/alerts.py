@@ -29,7 +29,7 @@ WINDOW_SCHEMA = T.StructType([
 def _window_fold(lifetime_us: int):
     def run(batches):
         nothing = object()
-        account, start, n, last_rec = nothing, None, 0, None
+        account, start, n, floor, last_rec = nothing, None, 0, None, None
         out_acc, out_start, out_n = [], [], []
         for batch in batches:
             accs = batch.column("account_no").to_pylist()
@@ -37,23 +37,30 @@ def _window_fold(lifetime_us: int):
             offs = batch.column("offset").to_pylist()
             parts = batch.column("partition").to_pylist()
             topics = batch.column("topic").to_pylist()
+            opened = batch.column("_opened").to_pylist()
             for i in range(batch.num_rows):
                 if accs[i] != account:
-                    if account is not nothing:
+                    if start is not None:
                         out_acc.append(account), out_start.append(start), out_n.append(n)
-                    account, start, n, last_rec = accs[i], tss[i], 0, None
+                    account, start, n, floor, last_rec = accs[i], None, 0, None, None
+                if opened[i] < 0:
+                    start, n, floor = tss[i], -opened[i], tss[i]
+                    continue
                 rec = (offs[i], parts[i], topics[i])
                 if rec == last_rec:
                     continue
                 last_rec = rec
-                if tss[i] >= start + lifetime_us:
-                    out_acc.append(account), out_start.append(start), out_n.append(n)
+                if floor is not None and tss[i] < floor:
+                    continue
+                if start is None or tss[i] >= start + lifetime_us:
+                    if start is not None:
+                        out_acc.append(account), out_start.append(start), out_n.append(n)
                     start, n = tss[i], 0
                 n += 1
             if len(out_acc) >= 8192:
                 yield _windows_batch(out_acc, out_start, out_n, lifetime_us)
                 out_acc, out_start, out_n = [], [], []
-        if account is not nothing:
+        if start is not None:
             out_acc.append(account), out_start.append(start), out_n.append(n)
         if out_acc:
             yield _windows_batch(out_acc, out_start, out_n, lifetime_us)
@@ -70,15 +77,21 @@ def _windows_batch(accs, starts, ns, lifetime_us) -> pa.RecordBatch:
         names=[f.name for f in WINDOW_SCHEMA.fields])
 
 
-def activation_windows(commands: DataFrame, lifetime_seconds: int = 60) -> DataFrame:
+def activation_windows(commands: DataFrame, lifetime_seconds: int = 60,
+                       opening: DataFrame | None = None) -> DataFrame:
     """Fixed live windows per account: account_no, window_start, window_end, n_commands.
 
     Commands are taken per account in (ts, offset, partition) order; copies of a
-    record count once.
+    record count once. ``opening`` optionally gives accounts a latest window
+    (``account_no, window_start, n_commands``) to go on from; commands before
+    its start belong to no window.
     """
     df = commands.select("account_no", "topic", "partition", "offset",
-                         F.unix_micros("ts").alias("_us"))
-    return keyed_ordered_scan(df, ["account_no"], ["_us", "offset", "partition", "topic"],
+                         F.unix_micros("ts").alias("_us"), F.lit(0).cast("long").alias("_opened"))
+    if opening is not None:  # a count below 0 marks an opening row and sorts it first
+        df = df.unionByName(opening.select("account_no", F.unix_micros("window_start").alias("_us"),
+                                           (-F.col("n_commands")).alias("_opened")), allowMissingColumns=True)
+    return keyed_ordered_scan(df, ["account_no"], ["_opened", "_us", "offset", "partition", "topic"],
                               _window_fold(lifetime_seconds * MICROS_PER_SECOND), WINDOW_SCHEMA)
 
 

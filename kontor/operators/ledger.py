@@ -24,15 +24,16 @@ from kontor.operators.scan import batch_with, keyed_ordered_scan
 from kontor.schemas import (BALANCE, COMMAND_COLUMNS, CREDITED, DEBITED, DECLINED, DEPOSIT,
                             GET_BALANCE, REJECTED, STALE)
 
-_OPEN_COLS = ["open_balance", "open_seq_no", "open_journal_seq", "open_last_offset"]
+_OPEN_TYPES = {"open_balance": "double", "open_seq_no": "long", "open_journal_seq": "long",
+               "open_last_offset": "long", "open_last_partition": "int"}
 
 
-def _ledger_fold(keys: list[str], pass_cols: list[str], with_opening: bool, stale_rule: bool):
+def _ledger_fold(keys: list[str], pass_cols: list[str], with_opening: bool):
     """Fold over sorted command batches; see ``apply_commands``."""
 
     def run(batches):
         nothing = object()
-        current, bal, seq_no, jseq, last_off, last_rec = nothing, 0.0, 0, 0, None, None
+        current, bal, seq_no, jseq, applied, last_rec = nothing, 0.0, 0, 0, None, None
         for batch in batches:
             n = batch.num_rows
             if n == 0:
@@ -46,15 +47,17 @@ def _ledger_fold(keys: list[str], pass_cols: list[str], with_opening: bool, stal
             amt = batch.column("amount").to_pylist()
             if with_opening:
                 rank = batch.column("_rank").to_pylist()
-                o_bal, o_seq, o_jseq, o_last = (batch.column(c).to_pylist() for c in _OPEN_COLS)
+                o_bal, o_seq, o_jseq, o_off, o_part = (batch.column(c).to_pylist() for c in _OPEN_TYPES)
             events, bals, seqs, jseqs = [None] * n, [0.0] * n, [0] * n, [0] * n
             keep = [True] * n
             for i in range(n):
                 k = single[i] if single is not None else tuple(c[i] for c in key_vals)
                 if k != current:
-                    current, bal, seq_no, jseq, last_off, last_rec = k, 0.0, 0, 0, None, None
+                    current, bal, seq_no, jseq, applied, last_rec = k, 0.0, 0, 0, None, None
                 if with_opening and rank[i] == 0:
-                    bal, seq_no, jseq, last_off = o_bal[i], o_seq[i], o_jseq[i], o_last[i]
+                    bal, seq_no, jseq = o_bal[i], o_seq[i], o_jseq[i]
+                    if o_off[i] is not None:
+                        applied = (o_off[i], float("inf") if o_part[i] is None else o_part[i])
                     keep[i] = False
                     continue
                 rec = (off[i], part[i], topic[i])
@@ -62,14 +65,12 @@ def _ledger_fold(keys: list[str], pass_cols: list[str], with_opening: bool, stal
                     keep[i] = False
                     continue
                 last_rec = rec
-                if stale_rule and last_off is not None and off[i] <= last_off:
+                if applied is not None and rec[:2] < applied:
                     events[i] = STALE
                 else:
                     events[i], bal, inc = decide(bal, cmd[i], amt[i])
                     seq_no += inc
                     jseq += 1
-                    if stale_rule and (last_off is None or off[i] > last_off):
-                        last_off = off[i]
                 bals[i], seqs[i], jseqs[i] = bal, seq_no, jseq
             extra = {"event": pa.array(events, pa.string()), "balance": pa.array(bals, pa.float64()),
                      "seq_no": pa.array(seqs, pa.int64()), "journal_seq": pa.array(jseqs, pa.int64())}
@@ -79,8 +80,7 @@ def _ledger_fold(keys: list[str], pass_cols: list[str], with_opening: bool, stal
 
 
 def apply_commands(commands: DataFrame, keys: list[str] | None = None,
-                   opening: DataFrame | None = None, stale_rule: bool = False,
-                   num_partitions: int | None = None) -> DataFrame:
+                   opening: DataFrame | None = None, num_partitions: int | None = None) -> DataFrame:
     """Decide every command in account order and return one journal row per distinct record.
 
     ``commands`` holds applicable commands (``account_no, topic, partition,
@@ -88,8 +88,10 @@ def apply_commands(commands: DataFrame, keys: list[str] | None = None,
     keys, ``["account_no"]`` unless a caller runs separate ledgers side by
     side (for instance one per consumer node). ``opening`` optionally gives a
     starting state per key: ``open_balance, open_seq_no, open_journal_seq,
-    open_last_offset``. With ``stale_rule`` a record whose offset is at or
-    below the last applied offset yields ``stale`` and changes nothing.
+    open_last_offset, open_last_partition``. A record that an earlier run
+    passed already, being before that offset and partition in account order,
+    yields ``stale`` and changes nothing. Where the partition is null or left
+    out, records at the offset itself are stale too, whatever their partition.
 
     Output columns: the keys, ``topic, partition, offset, ts, command, amount,
     event, balance, seq_no, journal_seq``.
@@ -99,10 +101,10 @@ def apply_commands(commands: DataFrame, keys: list[str] | None = None,
     df = commands.select(*pass_cols)
     if opening is not None:
         df = df.withColumn("_rank", F.lit(1))
-        for c, t in zip(_OPEN_COLS, ["double", "long", "long", "long"]):
+        for c, t in _OPEN_TYPES.items():
             df = df.withColumn(c, F.lit(None).cast(t))
-        opened = opening.select(*keys, *[F.col(c).cast(t) for c, t in
-                                         zip(_OPEN_COLS, ["double", "long", "long", "long"])])
+        opened = opening.select(*keys, *[(F.col(c) if c in opening.columns else F.lit(None)).cast(t).alias(c)
+                                         for c, t in _OPEN_TYPES.items()])
         for c in pass_cols:
             if c not in keys:
                 opened = opened.withColumn(c, F.lit(None).cast(df.schema[c].dataType))
@@ -114,7 +116,7 @@ def apply_commands(commands: DataFrame, keys: list[str] | None = None,
     out_schema = T.StructType([df.schema[c] for c in pass_cols] + [
         T.StructField("event", T.StringType()), T.StructField("balance", T.DoubleType()),
         T.StructField("seq_no", T.LongType()), T.StructField("journal_seq", T.LongType())])
-    fold = _ledger_fold(keys, pass_cols, opening is not None, stale_rule)
+    fold = _ledger_fold(keys, pass_cols, opening is not None)
     return keyed_ordered_scan(df, keys, order, fold, out_schema, num_partitions)
 
 

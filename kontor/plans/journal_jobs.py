@@ -55,8 +55,7 @@ def resumed_ledger(spark: SparkSession, data_dir: str, opening: DataFrame | None
     if opening is None:
         snaps, journal = _store(spark, data_dir)
         opening = jr.opening_state(snaps, journal)
-    return apply_commands(commands(spark, data_dir), opening=opening,
-                          stale_rule=True).select(*JOURNAL_COLUMNS)
+    return apply_commands(commands(spark, data_dir), opening=opening).select(*JOURNAL_COLUMNS)
 
 
 def _new_snapshots(ledger: DataFrame) -> DataFrame:

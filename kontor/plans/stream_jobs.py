@@ -11,18 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from kontor.functions.keys import utc_hour
 from kontor.operators.audits import quarantine_reason
-from kontor.operators.ledger import account_state
 from kontor.plans.common import output_dir, table
-from kontor.schemas import GET_BALANCE, JOURNAL_COLUMNS, JOURNAL_SCHEMA, STALE
+from kontor.operators.alerts import WINDOW_SCHEMA, fan_out_alerts
+from kontor.schemas import GET_BALANCE, JOURNAL_COLUMNS, JOURNAL_SCHEMA
 from kontor.sources.log import CommandSource, read_command_partitions, read_command_stream
 from kontor.sources.tables import read_if_present
-from kontor.streaming.ledger import applicable_stream, decoded_stream, stream_ledger
-from kontor.streaming.runner import (await_all, batch_writer, latest_version, read_batches,
-                                     run_available, start_available)
-from kontor.streaming.windows import final_windows, stream_windows
+from kontor.streaming.ledger import account_table, applicable_stream, decoded_stream, ledger_writer
+from kontor.streaming.runner import (await_all, latest_version, read_batches, run_available, start_available)
+from kontor.streaming.windows import final_windows, write_windows
 
 REC_KEY = ["topic", "partition", "offset"]
 
@@ -41,11 +41,20 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_command_stream(spark, log_source(data_dir))
 
 
+def _start_ledger(records: DataFrame, out: str, with_stale: bool = True) -> StreamingQuery:
+    """Start the streaming ledger over a record stream (checkpoint in ``out/checkpoint``)."""
+    return start_available(applicable_stream(records), f"{out}/checkpoint",
+                           foreach_batch=ledger_writer(out, with_stale))
+
+
+def _events(spark: SparkSession, out: str) -> DataFrame:
+    return read_batches(spark, f"{out}/events", JOURNAL_SCHEMA).select(*JOURNAL_COLUMNS)
+
+
 def run_stream_ledger(spark: SparkSession, source: CommandSource, out: str) -> DataFrame:
-    """The streaming ledger from ``source`` into ``out/events`` (checkpoint in ``out/checkpoint``)."""
-    ledger = stream_ledger(applicable_stream(read_command_stream(spark, source)))
-    run_available(ledger, f"{out}/checkpoint", sink=f"{out}/events")
-    return spark.read.parquet(f"{out}/events").select(*JOURNAL_COLUMNS)
+    """The streaming ledger from ``source`` into ``out/events``."""
+    await_all([_start_ledger(read_command_stream(spark, source), out)])
+    return _events(spark, out)
 
 
 def stream_ledger_job(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -55,10 +64,8 @@ def stream_ledger_job(spark: SparkSession, data_dir: str, out: str | None = None
 
 def run_publish_events(spark: SparkSession, source: CommandSource, out: str) -> DataFrame:
     """Publish every decided event (not stale ones) to ``out/events``, idempotently per batch."""
-    ledger = stream_ledger(applicable_stream(read_command_stream(spark, source)))
-    run_available(ledger, f"{out}/checkpoint", foreach_batch=batch_writer(
-        f"{out}/events", lambda df: df.where(F.col("event") != STALE)))
-    return read_batches(spark, f"{out}/events").select(*JOURNAL_COLUMNS)
+    await_all([_start_ledger(read_command_stream(spark, source), out, with_stale=False)])
+    return _events(spark, out)
 
 
 def publish_events(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -107,13 +114,11 @@ def consume_command_log(spark: SparkSession, data_dir: str, out: str | None = No
     out = out or output_dir(spark, "consume_command_log")
     source = log_source(data_dir)
     marked, write = _quarantine_stream(spark, source, f"{out}/quarantine_job")
-    ledger = stream_ledger(applicable_stream(read_command_stream(spark, source)))
     await_all([
         start_available(marked, f"{out}/quarantine_job/checkpoint", foreach_batch=write),
-        start_available(ledger, f"{out}/ledger_job/checkpoint", foreach_batch=batch_writer(
-            f"{out}/ledger_job/events", lambda df: df.where(F.col("event") != STALE))),
+        _start_ledger(read_command_stream(spark, source), f"{out}/ledger_job", with_stale=False),
     ])
-    return read_batches(spark, f"{out}/ledger_job/events").select(*JOURNAL_COLUMNS)
+    return _events(spark, f"{out}/ledger_job")
 
 
 def streaming_dedupe_records(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -162,45 +167,32 @@ def streaming_partition_progress(spark: SparkSession, data_dir: str, out: str |
 
 
 def upsert_account_state(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """An account state table merged with each batch of ledger events, one row per account.
+    """The account state table that the streaming ledger merges each batch into, one row per account.
 
-    Each batch writes a new version ``v=<batch id>`` from the previous version
-    and the batch's events; a retried batch rewrites the same version from the
-    same inputs, so reruns leave the same content.
+    A batch stores the new states of the accounts that it touched; a retried
+    batch replaces its own rows, so reruns leave the same content.
     """
     out = out or output_dir(spark, "upsert_account_state")
-    target = f"{out}/state"
-    ledger = stream_ledger(applicable_stream(_records(spark, data_dir)))
-    cols = ["account_no", "balance", "seq_no", "journal_seq", "last_offset", "last_partition", "n_declined"]
-
-    def merge(df: DataFrame, batch_id: int) -> None:
-        sess = df.sparkSession
-        batch_state = account_state(df.where(F.col("event") != STALE))
-        prev = read_if_present(sess, target)
-        if prev is not None:
-            prev = prev.where(F.col("v") < batch_id)
-            prev = prev.where(F.col("v") == prev.agg(F.max("v")).scalar()).drop("v")
-        if prev is None or prev.isEmpty():
-            merged = batch_state
-        else:
-            carried = prev.select("account_no", F.col("n_declined").alias("_old_declined"))
-            updated = (batch_state.join(carried, "account_no", "left")
-                       .withColumn("n_declined", F.col("n_declined") + F.coalesce("_old_declined", F.lit(0)))
-                       .drop("_old_declined"))
-            merged = updated.select(*cols).unionByName(
-                prev.join(batch_state.select("account_no"), "account_no", "left_anti").select(*cols))
-        merged.select(*cols).write.mode("overwrite").parquet(f"{target}/v={batch_id}")
-
-    run_available(ledger, f"{out}/checkpoint", foreach_batch=merge)
-    return latest_version(spark, target).select(*cols)
+    await_all([_start_ledger(_records(spark, data_dir), out)])
+    return account_table(out).latest(spark).select(
+        "account_no", "balance", "seq_no", "journal_seq", "last_offset", "last_partition", "n_declined")
+
+
+def run_stream_windows(spark: SparkSession, source: CommandSource, out: str) -> DataFrame:
+    """Live windows of the commands from ``source``, kept current in ``out``."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        commands = batch.persist()
+        write_windows(commands, batch_id, out)
+        commands.unpersist()
+
+    run_available(applicable_stream(read_command_stream(spark, source)), f"{out}/checkpoint", foreach_batch=step)
+    return final_windows(read_batches(spark, f"{out}/updates", WINDOW_SCHEMA))
 
 
 def streaming_activation_windows(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Fixed 60-second live windows per account, maintained from the command stream."""
     out = out or output_dir(spark, "streaming_activation_windows")
-    updates = stream_windows(applicable_stream(_records(spark, data_dir)))
-    run_available(updates, f"{out}/checkpoint", sink=f"{out}/updates")
-    return final_windows(spark.read.parquet(f"{out}/updates")).select(
+    return run_stream_windows(spark, log_source(data_dir), out).select(
         "account_no", "window_start", "window_end", "n_commands")
 
 
@@ -225,12 +217,11 @@ def consume_assigned_partitions(spark: SparkSession, data_dir: str, out: str | N
         for topic, part in pairs:
             assigned = assigned | ((F.col("topic") == topic) & (F.col("partition") == part))
         stream = read_command_partitions(spark, log_source(data_dir), [p for _, p in pairs]).where(assigned)
-        started.append(start_available(stream_ledger(applicable_stream(stream)), f"{node_dir}/checkpoint",
-                                       sink=f"{node_dir}/events"))
-        sinks.append((node, f"{node_dir}/events"))
+        started.append(_start_ledger(stream, node_dir))
+        sinks.append((node, node_dir))
     await_all(started)
-    for node, sink in sinks:
-        results.append(spark.read.parquet(sink).select(F.lit(node).alias("node"), *JOURNAL_COLUMNS))
+    for node, node_dir in sinks:
+        results.append(_events(spark, node_dir).select(F.lit(node).alias("node"), *JOURNAL_COLUMNS))
     if not results:
         schema = T.StructType([T.StructField("node", T.StringType())] + JOURNAL_SCHEMA.fields)
         return spark.createDataFrame([], schema)
@@ -256,46 +247,35 @@ def run_stream_fan_out(spark: SparkSession, alerts: DataFrame, commands: DataFra
                        lifetime_seconds: int = 60) -> DataFrame:
     """Deliver alerts to live accounts as alerts and commands stream in, in any relative order.
 
-    Window updates (from the stateful window operator) and alerts share one
-    query. Each micro-batch delivers its new alerts to every window known so
+    Commands and alerts share one query. Each micro-batch delivers its new alerts to every window known so
     far and its new windows to every earlier alert, so each (alert, window)
     pair is delivered once, in the batch where the later of the two arrives.
     Alerts and windows are kept per batch id, and a retried batch rewrites
     only its own folders.
     """
-    from kontor.operators.alerts import fan_out_alerts as deliver
-
-    win_cols = ["account_no", "window_start", "window_end"]
-    windows = stream_windows(commands, lifetime_seconds).select(
-        F.lit("window").alias("kind"), *win_cols,
-        *[F.lit(None).cast(f.dataType).alias(f.name) for f in ALERT_SCHEMA.fields])
-    alert_rows = alerts.select(
-        F.lit("alert").alias("kind"), F.lit(None).cast("string").alias("account_no"),
-        F.lit(None).cast("timestamp").alias("window_start"), F.lit(None).cast("timestamp").alias("window_end"),
-        *[F.col(f.name) for f in ALERT_SCHEMA.fields])
-    win_schema = T.StructType([T.StructField("account_no", T.StringType()),
-                               T.StructField("window_start", T.TimestampType()),
-                               T.StructField("window_end", T.TimestampType())])
+    win_schema = T.StructType([f for f in WINDOW_SCHEMA.fields if f.name != "n_commands"])
+    alert_cols = ALERT_SCHEMA.fieldNames()
+    arrivals = commands.unionByName(alerts.select(*alert_cols), allowMissingColumns=True)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         sess = batch.sparkSession
         batch = batch.persist()
         seen = _before(sess, f"{out}/windows", batch_id, win_schema)
-        new_windows = (batch.where(F.col("kind") == "window").select(*win_cols).distinct()
-                       .join(seen.select("account_no", "window_start"), ["account_no", "window_start"],
-                             "left_anti"))
-        new_alerts = batch.where(F.col("kind") == "alert").select(*[f.name for f in ALERT_SCHEMA.fields])
+        touched, known = write_windows(batch.where(F.col("alert_id").isNull()), batch_id, out, lifetime_seconds)
+        new_windows = (touched.join(known, ["account_no", "window_start"], "left_anti")
+                       .select(*win_schema.fieldNames()))
+        new_alerts = batch.where(F.col("alert_id").isNotNull()).select(*alert_cols)
         new_windows.write.mode("overwrite").parquet(f"{out}/windows/batch_id={batch_id}")
         new_alerts.write.mode("overwrite").parquet(f"{out}/alerts/batch_id={batch_id}")
         this_windows = sess.read.parquet(f"{out}/windows/batch_id={batch_id}")
         this_alerts = sess.read.parquet(f"{out}/alerts/batch_id={batch_id}")
         earlier_alerts = _before(sess, f"{out}/alerts", batch_id, ALERT_SCHEMA)
-        found = (deliver(this_alerts, seen.unionByName(this_windows), lifetime_seconds)
-                 .unionByName(deliver(earlier_alerts, this_windows, lifetime_seconds)))
+        found = (fan_out_alerts(this_alerts, seen.unionByName(this_windows), lifetime_seconds)
+                 .unionByName(fan_out_alerts(earlier_alerts, this_windows, lifetime_seconds)))
         found.write.mode("overwrite").parquet(f"{out}/deliveries/batch_id={batch_id}")
         batch.unpersist()
 
-    run_available(windows.unionByName(alert_rows), f"{out}/checkpoint", foreach_batch=step)
+    run_available(arrivals, f"{out}/checkpoint", foreach_batch=step)
     schema = T.StructType([T.StructField("alert_id", T.LongType()), T.StructField("account_no", T.StringType()),
                            T.StructField("window_start", T.TimestampType()), T.StructField("ts", T.TimestampType()),
                            T.StructField("msg", T.StringType())])

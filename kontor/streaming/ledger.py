@@ -1,33 +1,36 @@
 """The ledger as a Structured Streaming job.
 
-Per-account state (balance, transaction count, journal position, last applied
-offset) lives in the state store (RocksDB), grouped into a fixed number of
-account buckets; it survives batches and restarts, and is never expired. Within a micro-batch an account's commands are sorted into
-account order before the fold; the decision rule is the same ``decide`` the
-batch ledger uses, so a stream and a replay agree row for row.
+Each micro-batch runs the batch ledger, ``apply_commands``, on its own
+commands, opened with the state that earlier batches left for their accounts.
+A stream and a replay therefore decide alike, and no task holds more than one
+Arrow batch of an account at a time, however large the micro-batch is.
 
 Redelivered copies are removed before the ledger by a streaming dedupe on
 (topic, partition, offset), which remembers every record it has passed. A
-different record reaching a later batch at or below the account's last
-applied offset is journaled as ``stale`` and changes nothing.
+different record that reaches a later batch although it precedes the account's
+last applied one in account order is journaled as ``stale`` and changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from kontor.functions.rules import decide
 from kontor.operators.codec import is_applicable, with_decoded
-from kontor.schemas import COMMAND_COLUMNS, JOURNAL_SCHEMA, STALE
+from kontor.operators.ledger import account_state, apply_commands
+from kontor.schemas import COMMAND_COLUMNS, JOURNAL_COLUMNS, STALE
+from kontor.streaming.state import StateTable
 
 REC_KEY = ["topic", "partition", "offset"]
+ACCOUNT_STATE_SCHEMA = T.StructType([
+    T.StructField("account_no", T.StringType()), T.StructField("balance", T.DoubleType()),
+    T.StructField("seq_no", T.LongType()), T.StructField("journal_seq", T.LongType()),
+    T.StructField("last_offset", T.LongType()), T.StructField("last_partition", T.IntegerType()),
+    T.StructField("n_declined", T.LongType()),
+])
 
 
 def decoded_stream(records: DataFrame) -> DataFrame:
@@ -47,95 +50,38 @@ def applicable_stream(records: DataFrame) -> DataFrame:
     return decoded_stream(distinct).where(is_applicable()).select(*COMMAND_COLUMNS)
 
 
-BUCKET_STATE_SCHEMA = T.StructType([
-    T.StructField("ids", T.ArrayType(T.StringType())),
-    T.StructField("balance", T.ArrayType(T.DoubleType())),
-    T.StructField("seq_no", T.ArrayType(T.LongType())),
-    T.StructField("journal_seq", T.ArrayType(T.LongType())),
-    T.StructField("last_offset", T.ArrayType(T.LongType())),
-])
-_SEP = "\x1f"
-
-
-def _bucket_state_fn(keys: list[str], out_cols: list[str]):
-    """The ledger for all accounts of one state bucket in a micro-batch."""
-
-    def fold(bucket: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = list(frames)
-        batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        if len(keys) == 1:
-            ids = batch[keys[0]].astype(object).to_numpy()
-        else:
-            ids = batch[keys].astype(str).agg(_SEP.join, axis=1).to_numpy()
-        id_codes, _ = pd.factorize(ids, sort=True)
-        topic_codes, _ = pd.factorize(batch["topic"], sort=True)
-        off = batch["offset"].to_numpy()
-        part = batch["partition"].to_numpy()
-        order = np.lexsort((topic_codes, part, off, id_codes))
-        first = np.ones(len(order), dtype=bool)
-        first[1:] = ((id_codes[order][1:] != id_codes[order][:-1]) | (off[order][1:] != off[order][:-1])
-                     | (part[order][1:] != part[order][:-1]) | (topic_codes[order][1:] != topic_codes[order][:-1]))
-        order = order[first]
-        table = {}
-        if state.exists:
-            s_ids, s_bal, s_seq, s_jseq, s_last = state.get
-            table = {i: [b, q, j, o] for i, b, q, j, o in zip(s_ids, s_bal, s_seq, s_jseq, s_last)}
-        row_ids = ids[order].tolist()
-        offsets = off[order].tolist()
-        commands = batch["command"].to_numpy()[order].tolist()
-        amounts = batch["amount"].to_numpy()[order].tolist()
-        n = len(order)
-        events, bals, seqs, jseqs = [None] * n, [0.0] * n, [0] * n, [0] * n
-        current = None
-        for i in range(n):
-            if row_ids[i] != current:
-                if current is not None:
-                    table[current] = [bal, seq_no, jseq, last_off]
-                current = row_ids[i]
-                bal, seq_no, jseq, last_off = table.get(current, (0.0, 0, 0, None))
-                seen_before = last_off
-            o = offsets[i]
-            if seen_before is not None and o <= seen_before:
-                events[i] = STALE
-            else:
-                events[i], bal, inc = decide(bal, commands[i], amounts[i])
-                seq_no += inc
-                jseq += 1
-                if last_off is None or o > last_off:
-                    last_off = o
-            bals[i], seqs[i], jseqs[i] = bal, seq_no, jseq
-        if current is not None:
-            table[current] = [bal, seq_no, jseq, last_off]
-        names = list(table)
-        state.update((names, [table[k][0] for k in names], [table[k][1] for k in names],
-                      [table[k][2] for k in names], [table[k][3] for k in names]))
-        computed = {"event": np.array(events, dtype=object), "balance": np.array(bals, dtype=np.float64),
-                    "seq_no": np.array(seqs, dtype=np.int64), "journal_seq": np.array(jseqs, dtype=np.int64)}
-        yield pd.DataFrame({c: computed[c] if c in computed else batch[c].array.take(order)
-                            for c in out_cols}, copy=False)
-
-    return fold
-
-
-def stream_ledger(commands: DataFrame, keys: list[str] | None = None,
-                  state_buckets: int | None = None) -> DataFrame:
-    """Apply distinct applicable commands of a stream per account; append-mode journal stream.
-
-    State is kept per bucket of accounts (a fixed hash of the account key),
-    each bucket holding its accounts' balances as parallel arrays. One Python
-    call then folds a whole bucket's share of a micro-batch, instead of one
-    call per account, which is what dominates a per-account state function.
-    ``state_buckets`` defaults to 16 per shuffle partition and, like the
-    shuffle partition count, must not change for an existing checkpoint.
+def account_table(out: str) -> StateTable:
+    """The account states that a streaming ledger with output folder ``out`` keeps."""
+    return StateTable(f"{out}/accounts", ACCOUNT_STATE_SCHEMA)
+
+
+def _after(known: DataFrame, events: DataFrame) -> DataFrame:
+    """Account states once ``events`` are added to the ``known`` ones."""
+    last = F.col("journal_seq")
+    return known.unionByName(account_state(events)).groupBy("account_no").agg(
+        *[F.max_by(c, last).alias(c) for c in ("balance", "seq_no", "last_offset", "last_partition")],
+        F.max(last).alias("journal_seq"), F.sum("n_declined").alias("n_declined"))
+
+
+def ledger_writer(out: str, with_stale: bool = True) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that decides a batch of distinct applicable commands.
+
+    Journal rows go to ``out/events/batch_id=<id>``, account states to
+    ``account_table(out)``. A retried batch starts from the same states and
+    replaces what it wrote before, so each command has one row in the end.
     """
-    keys = keys or ["account_no"]
-    extra = [k for k in keys if k != "account_no"]
-    if state_buckets is None:
-        state_buckets = 16 * int(commands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out_schema = T.StructType([T.StructField(k, T.StringType()) for k in extra] + JOURNAL_SCHEMA.fields)
-    out_cols = [f.name for f in out_schema.fields]
-    bucketed = commands.withColumn(
-        "_bucket", F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(state_buckets)))
-    return bucketed.groupBy("_bucket").applyInPandasWithState(
-        _bucket_state_fn(keys, out_cols), out_schema, BUCKET_STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
+    accounts = account_table(out)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        commands = batch.persist()
+        known = accounts.before(commands, batch_id)
+        opening = known.select("account_no", *[F.col(c).alias(f"open_{c}") for c in (
+            "balance", "seq_no", "journal_seq", "last_offset", "last_partition")])
+        events = apply_commands(commands, opening=opening).select(*JOURNAL_COLUMNS)
+        path = f"{out}/events/batch_id={batch_id}"
+        (events if with_stale else events.where(F.col("event") != STALE)).write.mode("overwrite").parquet(path)
+        decided = batch.sparkSession.read.parquet(path).where(F.col("event") != STALE)
+        accounts.write(_after(known, decided), batch_id)
+        commands.unpersist()
+
+    return step

@@ -59,21 +59,8 @@ def run_available(stream: DataFrame, checkpoint: str, sink: str | None = None,
     await_all([start_available(stream, checkpoint, sink, mode, foreach_batch, fmt, partition_by, name)])
 
 
-def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None = None):
-    """A ``foreachBatch`` function that writes each micro-batch to ``path/batch_id=<id>``.
-
-    A retried batch overwrites its own folder, so the sink holds every batch
-    exactly once however often batches are replayed after a failure.
-    """
-    def write(df: DataFrame, batch_id: int) -> None:
-        out = transform(df) if transform else df
-        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-
-    return write
-
-
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """All batches written by ``batch_writer``, without the batch column."""
+    """All batches written to ``path/batch_id=<id>`` folders, without the batch column."""
     written = read_if_present(spark, path, schema)
     if written is None:
         return spark.createDataFrame([], schema or T.StructType())

@@ -1,112 +1,46 @@
 """Account live windows maintained from a command stream.
 
-Each account's state is its current window start and command count, kept in
-a fixed number of account buckets so that one Python call serves a bucket. Within a
-micro-batch commands are taken in (ts, offset, partition) order; a command at
-or after the window's end opens a new window at its own ts. A command older
-than the latest window start already seen in an earlier batch belongs to no
-window. Every window touched in a batch is emitted with its count so far, so
-the latest count per (account, window_start) is the window's result.
+Each micro-batch finds the windows of its own commands, opened with the latest
+window that earlier batches left for their accounts. A command older than that
+window's start belongs to no window. Every window that a batch touches is
+written with its count so far, so the largest count per (account,
+window_start) is the window's result.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from kontor.functions.keys import MICROS_PER_SECOND
+from kontor.operators.alerts import activation_windows
+from kontor.streaming.state import StateTable
 
-WINDOW_STATE = T.StructType([T.StructField("ids", T.ArrayType(T.StringType())),
-                             T.StructField("start_us", T.ArrayType(T.LongType())),
-                             T.StructField("n", T.ArrayType(T.LongType()))])
-WINDOW_UPDATES = T.StructType([
-    T.StructField("account_no", T.StringType()),
-    T.StructField("window_start", T.TimestampType()),
-    T.StructField("window_end", T.TimestampType()),
+LIVE_SCHEMA = T.StructType([
+    T.StructField("account_no", T.StringType()), T.StructField("window_start", T.TimestampType()),
     T.StructField("n_commands", T.LongType()),
 ])
 
 
-def _window_state_fn(lifetime_us: int):
-    """Windows of all accounts of one state bucket in a micro-batch."""
-
-    def fold(bucket: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = list(frames)
-        batch = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        ids = batch["account_no"].astype(object).to_numpy()
-        id_codes, _ = pd.factorize(ids, sort=True)
-        topic_codes, _ = pd.factorize(batch["topic"], sort=True)
-        us, off, part = batch["_us"].to_numpy(), batch["offset"].to_numpy(), batch["partition"].to_numpy()
-        order = np.lexsort((topic_codes, part, off, us, id_codes))
-        table = {}
-        if state.exists:
-            s_ids, s_start, s_n = state.get
-            table = {i: [st, c] for i, st, c in zip(s_ids, s_start, s_n)}
-        out_acc, out_start, out_n = [], [], []
-
-        def emit(account, touched):
-            out_acc.extend([account] * len(touched))
-            out_start.extend(touched)
-            out_n.extend(touched.values())
-
-        current, last_rec = None, None
-        for acc, t, o, p, tp in zip(ids[order].tolist(), us[order].tolist(), off[order].tolist(),
-                                    part[order].tolist(), topic_codes[order].tolist()):
-            if acc != current:
-                if current is not None:
-                    table[current] = [start, n]
-                    emit(current, touched)
-                current, last_rec = acc, None
-                start, n = table.get(acc, (None, 0))
-                floor_us, touched = start, {}
-            if (o, p, tp) == last_rec:
-                continue
-            last_rec = (o, p, tp)
-            if floor_us is not None and t < floor_us:
-                continue
-            if start is None or t >= start + lifetime_us:
-                start, n = t, 0
-            n += 1
-            touched[start] = n
-        if current is not None:
-            table[current] = [start, n]
-            emit(current, touched)
-        names = [k for k in table if table[k][0] is not None]
-        state.update((names, [table[k][0] for k in names], [table[k][1] for k in names]))
-        if out_acc:
-            yield pd.DataFrame({
-                "account_no": out_acc,
-                "window_start": pd.to_datetime(out_start, unit="us", utc=True),
-                "window_end": pd.to_datetime([x + lifetime_us for x in out_start], unit="us", utc=True),
-                "n_commands": out_n,
-            })
-
-    return fold
-
-
-def stream_windows(commands: DataFrame, lifetime_seconds: int = 60, state_buckets: int | None = None) -> DataFrame:
-    """Window updates (account_no, window_start, window_end, n_commands) of a command stream.
+def write_windows(commands: DataFrame, batch_id: int, out: str,
+                  lifetime_seconds: int = 60) -> tuple[DataFrame, DataFrame]:
+    """Write the windows that a batch of distinct commands touches; return them and those open before it.
 
-    State is kept per fixed bucket of accounts, as in the streaming ledger;
-    ``state_buckets`` defaults to 16 per shuffle partition and must not change
-    for an existing checkpoint.
+    Windows go to ``out/updates/batch_id=<id>``, each account's latest one to
+    the state table ``out/live``. ``commands`` is read several times.
     """
-    if state_buckets is None:
-        state_buckets = 16 * int(commands.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    df = commands.select("account_no", "topic", "partition", "offset", F.unix_micros("ts").alias("_us"),
-                         F.pmod(F.xxhash64("account_no"), F.lit(state_buckets)).alias("_bucket"))
-    return df.groupBy("_bucket").applyInPandasWithState(
-        _window_state_fn(lifetime_seconds * MICROS_PER_SECOND), WINDOW_UPDATES, WINDOW_STATE,
-        "append", GroupStateTimeout.NoTimeout)
+    live = StateTable(f"{out}/live", LIVE_SCHEMA)
+    known = live.before(commands, batch_id)
+    path = f"{out}/updates/batch_id={batch_id}"
+    activation_windows(commands, lifetime_seconds, known).write.mode("overwrite").parquet(path)
+    touched = commands.sparkSession.read.parquet(path)
+    live.write(touched.groupBy("account_no").agg(
+        F.max("window_start").alias("window_start"),
+        F.max_by("n_commands", "window_start").alias("n_commands")), batch_id)
+    return touched, known
 
 
 def final_windows(updates: DataFrame) -> DataFrame:
-    """The windows themselves: the largest count emitted for each (account, window_start)."""
+    """The windows themselves: the largest count written for each (account, window_start)."""
     return updates.groupBy("account_no", "window_start").agg(
         F.max("window_end").alias("window_end"), F.max("n_commands").alias("n_commands"))

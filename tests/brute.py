@@ -158,8 +158,6 @@ def ledger(commands: list[dict], opening: dict | None = None, stale_rule: bool =
                 seq_no, jseq = seq_no + 1, jseq + 1
             else:
                 ev, jseq = "balance", jseq + 1
-            if ev != "stale" and stale_rule:
-                last = c["offset"] if last is None else max(last, c["offset"])
             out.append(dict(c, event=ev, balance=bal, seq_no=seq_no, journal_seq=jseq))
     return out
 

@@ -7,13 +7,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from kontor.plans import alert_jobs, ledger_jobs
-from kontor.plans.stream_jobs import (run_publish_events, run_quarantine, run_stream_ledger,
-                                      streaming_dedupe_records)
+from kontor.plans.stream_jobs import (run_publish_events, run_quarantine, run_stream_ledger, run_stream_windows,
+                                      stream_ledger_job, streaming_dedupe_records)
 from kontor.sources.log import CommandSource
-from kontor.streaming.runner import run_available
 from kontor.streaming.ledger import applicable_stream
-from kontor.streaming.windows import final_windows, stream_windows
 from kontor.sources.log import read_command_stream
+from kontor.streaming.state import StateTable
+from kontor.streaming.windows import LIVE_SCHEMA
 
 KEY = ["partition", "offset"]
 
@@ -89,11 +89,8 @@ def test_stream_quarantine_equals_batch(spark, odd_dir):
 
 
 def test_stream_windows_equal_batch(spark, small_dir):
-    log = split_log(small_dir, 1)
-    work = tempfile.mkdtemp(prefix="win-", dir="/tmp")
-    updates = stream_windows(applicable_stream(read_command_stream(spark, source(log))))
-    run_available(updates, f"{work}/cp", sink=f"{work}/updates")
-    streamed = final_windows(spark.read.parquet(f"{work}/updates"))
+    log = split_log(small_dir, 3, by="timestamp")
+    streamed = run_stream_windows(spark, source(log), tempfile.mkdtemp(prefix="win-", dir="/tmp"))
     batch = alert_jobs.activation_windows(spark, small_dir)
     cols = ["account_no", "window_start", "window_end", "n_commands"]
     assert rows(streamed, cols) == rows(batch, cols)
@@ -133,20 +130,59 @@ def test_late_lower_offset_is_stale_and_copy_is_dropped(spark):
     schema = pa.schema([("key", pa.string()), ("value", pa.binary()), ("topic", pa.string()),
                         ("partition", pa.int32()), ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC"))])
 
-    def rec(off, cmd, amt):
-        return {"key": "a", "value": encode_one("a", cmd, amt), "topic": "t", "partition": 0, "offset": off,
+    def rec(off, cmd, amt, part=0):
+        return {"key": "a", "value": encode_one("a", cmd, amt), "topic": "t", "partition": part, "offset": off,
                 "timestamp": t0 + dt.timedelta(seconds=off)}
 
     # made-up log: the first batch applies offsets 10 and 20; the second brings a copy of 20
-    # (no row) and a different record at offset 15 (stale), then offset 30 (applied)
+    # (no row), a different record at offset 15 (stale), one at offset 20 of the next partition
+    # (later in account order, so applied) and offset 30 (applied)
     first = [rec(10, "deposit", 5.0), rec(20, "withdraw", 2.0)]
-    second = [rec(20, "withdraw", 2.0), rec(15, "deposit", 100.0), rec(30, "deposit", 1.0)]
+    second = [rec(20, "withdraw", 2.0), rec(15, "deposit", 100.0), rec(20, "deposit", 2.0, 1), rec(30, "deposit", 1.0)]
     folder = tempfile.mkdtemp(prefix="late-", dir="/tmp")
     for i, rows in enumerate([first, second]):
         path = f"{folder}/part-{i}.parquet"
         pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     out = run_stream_ledger(spark, source(folder), tempfile.mkdtemp(prefix="late-out-", dir="/tmp"))
-    got = sorted((r.offset, r.event, r.balance, r.seq_no, r.journal_seq) for r in out.collect())
-    assert got == [(10, "credited", 5.0, 1, 1), (15, "stale", 3.0, 2, 2), (20, "debited", 3.0, 2, 2),
-                   (30, "credited", 4.0, 3, 3)]
+    got = sorted((r.offset, r.partition, r.event, r.balance, r.seq_no, r.journal_seq) for r in out.collect())
+    assert got == [(10, 0, "credited", 5.0, 1, 1), (15, 0, "stale", 3.0, 2, 2), (20, 0, "debited", 3.0, 2, 2),
+                   (20, 1, "credited", 5.0, 3, 3), (30, 0, "credited", 6.0, 4, 4)]
+
+
+def test_stream_keeps_times_in_a_zone_with_daylight_saving(spark, tmp_path):
+    import datetime as dt
+
+    from kontor.functions.wire import encode_one
+
+    # made-up records in the hour that New York's clocks show twice
+    times = [dt.datetime(2026, 11, 1, h, 30, 0, 123, tzinfo=dt.timezone.utc) for h in (4, 5, 6, 7)]
+    pq.write_table(pa.Table.from_pylist([
+        {"key": "a", "value": encode_one("a", "deposit", 1.0), "topic": "t", "partition": 0, "offset": i, "timestamp": t}
+        for i, t in enumerate(times)]).cast(pa.schema([
+            ("key", pa.string()), ("value", pa.binary()), ("topic", pa.string()), ("partition", pa.int32()),
+            ("offset", pa.int64()), ("timestamp", pa.timestamp("us", tz="UTC"))])), tmp_path / "command_records.parquet")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        micros = [(r.offset, r.us) for df in (stream_ledger_job(spark, str(tmp_path)),
+                                              ledger_jobs.apply_commands(spark, str(tmp_path)))
+                  for r in df.selectExpr("offset", "unix_micros(ts) us").orderBy("offset").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert micros == 2 * [(i, round(t.timestamp() * 1_000_000)) for i, t in enumerate(times)]
+
+
+def test_state_table_keeps_the_newest_row_of_each_account(spark, tmp_path):
+    state = StateTable(str(tmp_path / "state"), LIVE_SCHEMA, buckets=2, merge_every=2)
+    assert state.latest(spark).count() == 0
+    expected = {}
+    for batch, accounts in enumerate(["ab", "b", "", "c", "a", "d"]):
+        touched = {a: batch + 1 for a in accounts}
+        rows = spark.createDataFrame([(a, None, n) for a, n in touched.items()], LIVE_SCHEMA)
+        before = {r.account_no: r.n_commands for r in state.before(rows, batch).collect()}
+        assert before == {a: n for a, n in expected.items() if a in touched}
+        state.write(rows, batch)
+        state.write(rows, batch)  # a retried batch
+        expected |= touched
+        assert {r.account_no: r.n_commands for r in state.latest(spark).collect()} == expected
