@@ -49,16 +49,11 @@ def with_position(df: DataFrame, order: list[str], groups: list[str] | None = No
             .drop("_pid", "_mid", "_before", "_first"))
 
 
-def allocate_ids(requests: DataFrame, seed: int = 42, batch_size: int = 8, low: int = 1,
-                 high: int = 30000, generator: Callable | None = None) -> DataFrame:
-    """Expand ``(request_id, entity_type, n)`` requests into IDs in batches of ``batch_size``.
+def requested_slots(requests: DataFrame, batch_size: int = 8) -> DataFrame:
+    """One row per ID asked for: request_id, entity_type, pos, batch_no, slot.
 
-    Requests with ``n <= 0`` give nothing. Batches are exploded first and
-    spread over the cluster, then their slots, so a huge request never sits in
-    one task. The default generator draws each ID from a hash of the seed,
-    request and position, so reruns and task retries give the same IDs; a
-    ``generator`` (a function of a pandas frame with ``request_id, entity_type,
-    pos`` returning the ``entity_id`` series) can replace it.
+    Batches are exploded first and spread over the cluster, then their slots,
+    so a huge request never sits in one task.
     """
     req = requests.where(F.col("n") > 0).select("request_id", "entity_type", F.col("n").cast("long").alias("n"))
     batches = req.withColumn("batch_no", F.explode(F.sequence(
@@ -66,9 +61,20 @@ def allocate_ids(requests: DataFrame, seed: int = 42, batch_size: int = 8, low:
     batches = batches.repartition("request_id", "batch_no")
     slots = batches.withColumn("slot", F.explode(F.sequence(
         F.lit(0), (F.least(F.lit(batch_size), F.col("n") - F.col("batch_no") * batch_size) - 1).cast("int"))))
-    ids = slots.select("request_id", "entity_type",
-                       (F.col("batch_no") * batch_size + F.col("slot")).alias("pos"),
-                       "batch_no", "slot")
+    return slots.select("request_id", "entity_type",
+                        (F.col("batch_no") * batch_size + F.col("slot")).alias("pos"), "batch_no", "slot")
+
+
+def allocate_ids(requests: DataFrame, seed: int = 42, batch_size: int = 8, low: int = 1,
+                 high: int = 30000, generator: Callable | None = None) -> DataFrame:
+    """Expand ``(request_id, entity_type, n)`` requests into IDs in batches of ``batch_size``.
+
+    Requests with ``n <= 0`` give nothing. The default generator draws each ID from a hash of the seed,
+    request and position, so reruns and task retries give the same IDs; a
+    ``generator`` (a function of a pandas frame with ``request_id, entity_type,
+    pos`` returning the ``entity_id`` series) can replace it.
+    """
+    ids = requested_slots(requests, batch_size)
     if generator is None:
         span = high - low + 1
         return ids.withColumn("entity_id", (F.lit(low) + F.pmod(
@@ -84,6 +90,50 @@ def allocate_ids(requests: DataFrame, seed: int = 42, batch_size: int = 8, low:
     return ids.mapInPandas(draw, out_schema)
 
 
+def free_ids(wanted: DataFrame, used: DataFrame) -> DataFrame:
+    """``n`` unused 32-bit IDs per type of ``wanted`` (entity_type, n), numbered ``_k`` from 1.
+
+    ``used`` holds the distinct (entity_type, entity_id) taken already. Among
+    the first ``n + taken`` integers from 1 on, past the largest one going on
+    with the negative ones, at least ``n`` are free.
+    """
+    block = 1 << 16
+    taken = used.groupBy("entity_type").agg(F.count("*").alias("_taken"))
+    span = wanted.join(taken, "entity_type", "left").withColumn("_span", F.col("n") + F.coalesce("_taken", F.lit(0)))
+    blocks = span.select("entity_type", "_span", F.explode(F.sequence(
+        F.lit(0).cast("long"), F.floor((F.col("_span") - 1) / block).cast("long"))).alias("_block"))
+    numbers = blocks.repartition("entity_type", "_block").select("entity_type", F.explode(F.sequence(
+        F.col("_block") * block, F.least((F.col("_block") + 1) * block, F.col("_span")) - 1)).alias("_i"))
+    ids = numbers.select("entity_type", "_i", (
+        F.pmod(F.col("_i") + 1 + (1 << 31), F.lit(1 << 32)) - (1 << 31)).cast("int").alias("entity_id"))
+    free = ids.join(used, ["entity_type", "entity_id"], "left_anti")
+    return with_position(free, ["_i"], ["entity_type"], "_k").select("entity_type", "_k", "entity_id")
+
+
+def repair_issued_ids(requests: DataFrame, issued: DataFrame, batch_size: int = 8) -> DataFrame:
+    """Every ID asked for, with the issued one where it is good and a new one where it is missing or a duplicate.
+
+    The first holder of an ID within a type (by request, then position) keeps
+    it. New IDs were never issued for the type, so none occurs twice in it.
+    """
+    slot = ["request_id", "batch_no", "slot", "entity_type"]
+    answers = issued.groupBy(*slot).agg(F.min("entity_id").alias("issued_id"))
+    asked = requested_slots(requests, batch_size).join(answers, slot, "left")
+    held = ["entity_type", "issued_id"]
+    row = F.struct("request_id", "pos")
+    first = asked.where(F.col("issued_id").isNotNull()).groupBy(*held).agg(F.min(row).alias("_first"))
+    status = (F.when(F.col("issued_id").isNull(), "missing")
+              .when(F.col("_first") != row, "duplicate").otherwise("kept"))
+    checkpoint_root(requests.sparkSession)
+    checked = asked.join(first, held, "left").withColumn("status", status).drop("_first").checkpoint(eager=True)
+    repaired = with_position(checked.where(F.col("status") != "kept"), ["request_id", "pos"], ["entity_type"], "_k")
+    wanted = checked.where(F.col("status") != "kept").groupBy("entity_type").agg(F.count("*").alias("n"))
+    new = free_ids(wanted, issued.select("entity_type", "entity_id").distinct())
+    kept = checked.where(F.col("status") == "kept").withColumn("entity_id", F.col("issued_id"))
+    return kept.unionByName(repaired.join(new, ["entity_type", "_k"]).drop("_k")).select(
+        "request_id", "entity_type", "pos", "batch_no", "slot", "issued_id", "status", "entity_id")
+
+
 def _keep_last_position(pairs: DataFrame, extra: list[str]) -> DataFrame:
     """One row per distinct entity (type, id, name): the pairing of its last position."""
     best = F.max_by(F.struct("list_pos", "entity_id", *extra), F.col("list_pos"))

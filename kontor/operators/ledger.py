@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from kontor.functions.rules import decide
 from kontor.operators.scan import batch_with, keyed_ordered_scan
 from kontor.schemas import (BALANCE, COMMAND_COLUMNS, CREDITED, DEBITED, DECLINED, DEPOSIT,
-                            GET_BALANCE, REJECTED, STALE)
+                            GET_BALANCE, REJECTED, STALE, WITHDRAW)
 
 _OPEN_TYPES = {"open_balance": "double", "open_seq_no": "long", "open_journal_seq": "long",
                "open_last_offset": "long", "open_last_partition": "int"}
@@ -80,7 +80,8 @@ def _ledger_fold(keys: list[str], pass_cols: list[str], with_opening: bool):
 
 
 def apply_commands(commands: DataFrame, keys: list[str] | None = None,
-                   opening: DataFrame | None = None, num_partitions: int | None = None) -> DataFrame:
+                   opening: DataFrame | None = None, num_partitions: int | None = None,
+                   order: tuple[str, ...] = ("offset", "partition", "topic")) -> DataFrame:
     """Decide every command in account order and return one journal row per distinct record.
 
     ``commands`` holds applicable commands (``account_no, topic, partition,
@@ -93,6 +94,9 @@ def apply_commands(commands: DataFrame, keys: list[str] | None = None,
     yields ``stale`` and changes nothing. Where the partition is null or left
     out, records at the offset itself are stale too, whatever their partition.
 
+    ``order`` is account order unless a caller asks what another order would
+    have decided; it must end in a record's offset, partition and topic.
+
     Output columns: the keys, ``topic, partition, offset, ts, command, amount,
     event, balance, seq_no, journal_seq``.
     """
@@ -110,14 +114,27 @@ def apply_commands(commands: DataFrame, keys: list[str] | None = None,
                 opened = opened.withColumn(c, F.lit(None).cast(df.schema[c].dataType))
         opened = opened.withColumn("_rank", F.lit(0))
         df = df.unionByName(opened)
-        order = ["_rank", "offset", "partition", "topic"]
-    else:
-        order = ["offset", "partition", "topic"]
+        order = ("_rank", *order)
     out_schema = T.StructType([df.schema[c] for c in pass_cols] + [
         T.StructField("event", T.StringType()), T.StructField("balance", T.DoubleType()),
         T.StructField("seq_no", T.LongType()), T.StructField("journal_seq", T.LongType())])
     fold = _ledger_fold(keys, pass_cols, opening is not None)
-    return keyed_ordered_scan(df, keys, order, fold, out_schema, num_partitions)
+    return keyed_ordered_scan(df, keys, list(order), fold, out_schema, num_partitions)
+
+
+def decisions_by_send_time(commands: DataFrame) -> DataFrame:
+    """Withdrawals that would have been decided otherwise had commands arrived in the order they were sent.
+
+    The ledger runs twice over the same shuffled commands, in account order and
+    by timestamp; only withdrawals meet in the join, on their record key.
+    """
+    rec = ["topic", "partition", "offset"]
+    actual = apply_commands(commands).where(F.col("command") == WITHDRAW)
+    by_time = apply_commands(commands, order=("ts", "offset", "partition", "topic")).where(
+        F.col("command") == WITHDRAW).select(*rec, F.col("event").alias("event_by_time"),
+                                             F.col("balance").alias("balance_by_time"))
+    return actual.join(by_time, rec).where(F.col("event") != F.col("event_by_time")).select(
+        "account_no", *rec, "ts", "amount", "event", "balance", "event_by_time", "balance_by_time")
 
 
 def account_order(keys: list[str] | None = None) -> Window:

@@ -48,3 +48,8 @@ def id_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def id_shortfall_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.id_shortfall_report(table(spark, data_dir, "id_requests"), table(spark, data_dir, "issued_ids"))
+
+
+def repair_issued_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All ID requests completed after failed batches and collisions, good IDs kept."""
+    return ids.repair_issued_ids(table(spark, data_dir, "id_requests"), table(spark, data_dir, "issued_ids"))

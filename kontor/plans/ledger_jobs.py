@@ -16,6 +16,7 @@ from kontor.operators import audits, ledger, reports
 from kontor.operators.codec import decode_commands, encode_commands
 from kontor.plans.common import commands, journal, materialized, output_dir, write_table
 from kontor.schemas import JOURNAL_COLUMNS
+from kontor.sources.sinks import repartitioned_log
 from kontor.sources.tables import read_command_records
 
 AS_OF = dt.datetime(2026, 3, 5, 12, 0, 0, tzinfo=dt.timezone.utc)
@@ -93,6 +94,18 @@ def daily_account_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_account_turnover(journal(spark, data_dir))
 
 
+def decisions_by_send_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Disputed withdrawals: those decided otherwise if commands had arrived in the order they were sent."""
+    return ledger.decisions_by_send_time(commands(spark, data_dir))
+
+
+def repartition_command_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The command log moved to 30 partitions, each account in one of them, written by partition."""
+    moved = repartitioned_log(read_command_records(spark, data_dir), 30)
+    return write_table(moved, f"{output_dir(spark, 'repartition_command_log')}/records", ["new_partition"]).select(
+        *moved.columns)
+
+
 def balance_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.balance_as_of(journal(spark, data_dir), AS_OF)
 

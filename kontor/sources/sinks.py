@@ -38,6 +38,31 @@ def append_journal(events: DataFrame, path: str, materialize: bool = True) -> Da
     return fresh
 
 
+def repartitioned_log(records: DataFrame, partitions: int) -> DataFrame:
+    """Each distinct record with its ``new_partition`` and ``new_offset`` in a log of ``partitions`` partitions.
+
+    Records are keyed by the account inside them, so all commands of an account
+    share a partition and keep their account order. Undecodable records keep
+    their key; those without any are dealt by their old partition. New offsets
+    count from 0 without gaps, numbered by ranges of records, never a whole
+    partition in one task.
+    """
+    from kontor.functions.keys import routed_partition
+    from kontor.operators.audits import REC_KEY, dedupe_command_records
+    from kontor.operators.codec import with_decoded
+    from kontor.operators.ids import with_position
+
+    distinct = dedupe_command_records(records).drop("n_copies")
+    key = F.when(F.col("error").isNull(), F.col("account_no")).otherwise(F.col("key"))
+    keyed = with_decoded(distinct).withColumn("key", key)
+    routed = keyed.withColumn("new_partition", F.when(F.col("key").isNull(), F.col("partition") % partitions)
+                              .otherwise(routed_partition(F.col("key"), partitions)).cast("int"))
+    moved = with_position(routed.select(*REC_KEY, "key", "value", "timestamp", "new_partition"),
+                          ["offset", "partition", "topic"], ["new_partition"], "_k")
+    return moved.select(*REC_KEY, "key", "value", "timestamp", "new_partition",
+                        (F.col("_k") - 1).alias("new_offset"))
+
+
 def publish_commands(commands: DataFrame, log: DataFrame, path: str, seq_col: str = "seq",
                      ts_col: str = "ts", topic: str = TOPIC, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """Write typed commands as wire records after the end of ``log``; return the receipts.
