@@ -126,10 +126,10 @@ def _compare(tile: pd.DataFrame, similarity: float) -> pd.DataFrame:
     side = tile["side"].to_numpy()
     band = int(tile["band"].iloc[0])
     parts = [tile[side == s] for s in (0, 1)]
-    alone = not len(parts[1])
+    alone = tile["x"].iloc[0] == tile["y"].iloc[0]
     if alone:
         parts[1] = parts[0]
-    if not len(parts[0]):
+    if not len(parts[0]) or not len(parts[1]):  # a bucket of few long texts can have empty tiles
         return pd.DataFrame({"id": [], "links": [], "other": []})
     sets = [[np.frombuffer(x, np.int64) for x in p["grams"]] for p in parts]
     sizes = [np.array([len(s) for s in x], np.float64) for x in sets]
