@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.llm import (compression, languages, mixture, near_copies, near_vectors, repeats, search, secrets, shards,
-                        tokens)
+from kontor.llm import (chats, compression, filter_audit, languages, mixture, near_copies, near_vectors, phrases,
+                        repeats, search, secrets, shards, tokens)
+from kontor.llm.support import settled
 from kontor.sources.tables import load_table
 
 SHARDS = 40
@@ -92,3 +93,44 @@ def first_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     left = repeats.remove_repeats(documents(spark, data_dir, "text"))
     return left.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
                        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most, of those that occur 30 times or more."""
+    docs = load_table(spark, data_dir, "documents").select("text", "lang")
+    return phrases.collocations(phrases.frequent_phrases(docs)).withColumn("rank", F.col("rank").cast("long"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each source in every order, and what good or toxic documents that costs."""
+    docs = settled(filter_audit.measured(documents(spark, data_dir, "text", "source")))
+    labels = load_table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    filters = {
+        "A": F.col("n_words") < 200,
+        "B": F.col("n_distinct") * 100 < F.col("n_words") * 50,
+        "C": F.col("n_capitals") * 100 > F.col("n_points") * 2,
+        "D": F.col("has_marks"),
+        "E": F.col("repeats"),
+    }
+    return filter_audit.audit_orders(filter_audit.repeats_earlier(docs).join(labels, "doc_id", "left"), filters,
+                                     good=F.col("good"), toxic=F.col("toxic"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """What formatted conversations hold when read back: turns, learned text and length, as counts and digests.
+
+    A digest needs a conversation in one piece, so this gathers each in one row.
+    """
+    windows = chats.chat_windows(conversations, together=True)
+    turns = chats.read_turns(F.col("text"), F.col("repeated"))
+    read = windows.select(
+        "conv_id", F.length("text").cast("long").alias("length"), F.struct("stretch", "window", F.size(turns).alias("n"), F.array_join(
+            F.transform(turns, lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n"))), "").alias("turns"),
+            chats.learned_text(F.col("text"), F.col("loss")).alias("learned")).alias("part"))
+    whole = read.groupBy("conv_id").agg(F.array_sort(F.collect_list("part")).alias("parts"), F.sum("length").alias("formatted_chars"))
+    learned = F.array_join("parts.learned", "")
+    return whole.select(
+        "conv_id", F.aggregate("parts.n", F.lit(0).cast("long"), lambda n, x: n + x).alias("n_turns"),
+        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"), F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"), "formatted_chars")
