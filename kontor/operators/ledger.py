@@ -14,66 +14,102 @@ DataFrame window, aggregation or join over the resulting journal.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kontor.functions.rules import decide
-from kontor.operators.scan import batch_with, keyed_ordered_scan
+from kontor.functions.rules import decide, decide_run
+from kontor.operators.scan import batch_with, changes, keyed_ordered_scan, row_values
 from kontor.schemas import (BALANCE, COMMAND_COLUMNS, CREDITED, DEBITED, DECLINED, DEPOSIT,
                             GET_BALANCE, REJECTED, STALE, WITHDRAW)
 
-_OPEN_TYPES = {"open_balance": "double", "open_seq_no": "long", "open_journal_seq": "long",
+OPEN_TYPES = {"open_balance": "double", "open_seq_no": "long", "open_journal_seq": "long",
                "open_last_offset": "long", "open_last_partition": "int"}
+JOURNAL_FIELDS = [T.StructField("event", T.StringType()), T.StructField("balance", T.DoubleType()),
+                  T.StructField("seq_no", T.LongType()), T.StructField("journal_seq", T.LongType())]
+
+
+class AccountState(NamedTuple):
+    """What the ledger knows of an account: its balance, its counters, and where an earlier run stopped."""
+
+    balance: float = 0.0
+    seq_no: int = 0
+    journal_seq: int = 0
+    last_offset: int | None = None
+    last_partition: int | None = None
+
+
+RECORD = ["offset", "partition", "topic"]
+_EVENTS = pa.array([BALANCE, CREDITED, DEBITED, DECLINED, STALE])
 
 
-def _ledger_fold(keys: list[str], pass_cols: list[str], with_opening: bool):
-    """Fold over sorted command batches; see ``apply_commands``."""
+def signed(batch: pa.RecordBatch) -> np.ndarray:
+    """1 for each deposit of a batch, -1 for each withdrawal, 0 for each enquiry."""
+    command = batch.column("command")
+    return (pc.equal(command, DEPOSIT).cast("int8").fill_null(0).to_numpy()
+            - pc.equal(command, WITHDRAW).cast("int8").fill_null(0).to_numpy())
+
+
+def stale_rows(batch: pa.RecordBatch, at: slice, state: AccountState) -> np.ndarray:
+    """Which rows an earlier run has passed: those before its last offset and partition."""
+    offset = batch.column("offset").fill_null(0).to_numpy()[at]
+    if state.last_offset is None:
+        return np.zeros(len(offset), bool)
+    if state.last_partition is None:
+        return offset <= state.last_offset
+    partition = batch.column("partition").fill_null(0).to_numpy()[at]
+    return (offset < state.last_offset) | ((offset == state.last_offset) & (partition < state.last_partition))
+
+
+def ledger_fold(keys: list[str], pass_cols: list[str], with_opening: bool = False,
+                 states: dict[tuple, AccountState] | None = None):
+    """Fold over sorted command batches; see ``apply_commands``.
+
+    Keys open with their entry in ``states``, or with their opening row where there is one.
+    """
 
     def run(batches):
-        nothing = object()
-        current, bal, seq_no, jseq, applied, last_rec = nothing, 0.0, 0, 0, None, None
+        key, record, state = None, None, AccountState()
         for batch in batches:
             n = batch.num_rows
             if n == 0:
                 continue
-            key_vals = [batch.column(k).to_pylist() for k in keys]
-            single = key_vals[0] if len(keys) == 1 else None
-            off = batch.column("offset").to_pylist()
-            part = batch.column("partition").to_pylist()
-            topic = batch.column("topic").to_pylist()
-            cmd = batch.column("command").to_pylist()
-            amt = batch.column("amount").to_pylist()
-            if with_opening:
-                rank = batch.column("_rank").to_pylist()
-                o_bal, o_seq, o_jseq, o_off, o_part = (batch.column(c).to_pylist() for c in _OPEN_TYPES)
-            events, bals, seqs, jseqs = [None] * n, [0.0] * n, [0] * n, [0] * n
-            keep = [True] * n
-            for i in range(n):
-                k = single[i] if single is not None else tuple(c[i] for c in key_vals)
-                if k != current:
-                    current, bal, seq_no, jseq, applied, last_rec = k, 0.0, 0, 0, None, None
-                if with_opening and rank[i] == 0:
-                    bal, seq_no, jseq = o_bal[i], o_seq[i], o_jseq[i]
-                    if o_off[i] is not None:
-                        applied = (o_off[i], float("inf") if o_part[i] is None else o_part[i])
-                    keep[i] = False
-                    continue
-                rec = (off[i], part[i], topic[i])
-                if rec == last_rec:
-                    keep[i] = False
-                    continue
-                last_rec = rec
-                if applied is not None and rec[:2] < applied:
-                    events[i] = STALE
-                else:
-                    events[i], bal, inc = decide(bal, cmd[i], amt[i])
-                    seq_no += inc
-                    jseq += 1
-                bals[i], seqs[i], jseqs[i] = bal, seq_no, jseq
-            extra = {"event": pa.array(events, pa.string()), "balance": pa.array(bals, pa.float64()),
-                     "seq_no": pa.array(seqs, pa.int64()), "journal_seq": pa.array(jseqs, pa.int64())}
+            fresh = changes(batch, keys, key)
+            keep = fresh | changes(batch, RECORD, record)
+            signs = signed(batch)
+            amounts = batch.column("amount").to_numpy(zero_copy_only=False)
+            opens = (batch.column("_rank").to_numpy() == 0) if with_opening else np.zeros(n, bool)
+            keep[1:] |= opens[:-1]
+            keep[opens] = False
+            balances, events = np.empty(n), np.zeros(n, np.int8)
+            seq_nos, journal_seqs = np.empty(n, np.int64), np.empty(n, np.int64)
+            starts = np.flatnonzero(fresh | opens)
+            bounds = [*([0] if not len(starts) or starts[0] else []), *starts.tolist(), n]
+            for at, to in zip(bounds, bounds[1:]):
+                if opens[at]:
+                    state = AccountState(*row_values(batch, list(OPEN_TYPES), at))
+                elif fresh[at]:
+                    state = AccountState() if states is None else states.get(row_values(batch, keys, at), AccountState())
+                here = slice(at, to)
+                stale = stale_rows(batch, here, state)
+                applied = keep[here] & ~stale
+                moves = signs[here] * applied
+                balances[here], declined = decide_run(state.balance, moves, amounts[here])
+                events[here] = np.where(moves > 0, 1, np.where(moves < 0, 2 + declined, 0))
+                events[here][stale] = 4
+                seq_nos[here] = state.seq_no + np.cumsum(moves != 0)
+                journal_seqs[here] = state.journal_seq + np.cumsum(applied)
+                state = state._replace(balance=float(balances[to - 1]), seq_no=int(seq_nos[to - 1]),
+                                       journal_seq=int(journal_seqs[to - 1]))
+            key = row_values(batch, keys, n - 1)
+            record = None if opens[-1] else row_values(batch, RECORD, n - 1)
+            extra = {"event": _EVENTS.take(pa.array(events)), "balance": pa.array(balances),
+                     "seq_no": pa.array(seq_nos), "journal_seq": pa.array(journal_seqs)}
             yield batch_with(batch, pass_cols, extra, keep)
 
     return run
@@ -105,20 +141,18 @@ def apply_commands(commands: DataFrame, keys: list[str] | None = None,
     df = commands.select(*pass_cols)
     if opening is not None:
         df = df.withColumn("_rank", F.lit(1))
-        for c, t in _OPEN_TYPES.items():
+        for c, t in OPEN_TYPES.items():
             df = df.withColumn(c, F.lit(None).cast(t))
         opened = opening.select(*keys, *[(F.col(c) if c in opening.columns else F.lit(None)).cast(t).alias(c)
-                                         for c, t in _OPEN_TYPES.items()])
+                                         for c, t in OPEN_TYPES.items()])
         for c in pass_cols:
             if c not in keys:
                 opened = opened.withColumn(c, F.lit(None).cast(df.schema[c].dataType))
         opened = opened.withColumn("_rank", F.lit(0))
         df = df.unionByName(opened)
         order = ("_rank", *order)
-    out_schema = T.StructType([df.schema[c] for c in pass_cols] + [
-        T.StructField("event", T.StringType()), T.StructField("balance", T.DoubleType()),
-        T.StructField("seq_no", T.LongType()), T.StructField("journal_seq", T.LongType())])
-    fold = _ledger_fold(keys, pass_cols, opening is not None)
+    out_schema = T.StructType([df.schema[c] for c in pass_cols] + JOURNAL_FIELDS)
+    fold = ledger_fold(keys, pass_cols, opening is not None)
     return keyed_ordered_scan(df, keys, list(order), fold, out_schema, num_partitions)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,13 +33,28 @@ def keyed_ordered_scan(df: DataFrame, keys: list[str], order: list[str], fold: F
     return parts.sortWithinPartitions(*keys, *order).mapInArrow(fold, schema)
 
 
+def row_values(batch: pa.RecordBatch, columns: list[str], row: int) -> tuple:
+    """The values of ``columns`` in one row."""
+    return tuple(batch.column(c)[row].as_py() for c in columns)
+
+
+def changes(batch: pa.RecordBatch, columns: list[str], last: tuple | None) -> np.ndarray:
+    """For each row, whether ``columns`` differ from the row before; ``last`` is the row before the batch."""
+    fresh = np.zeros(batch.num_rows, bool)
+    for name in columns:
+        codes = batch.column(name).dictionary_encode().indices.fill_null(-1).to_numpy()
+        fresh[1:] |= codes[1:] != codes[:-1]
+    fresh[0] = last is None or row_values(batch, columns, 0) != last
+    return fresh
+
+
 def batch_with(batch: pa.RecordBatch, names: list[str], extra: dict[str, pa.Array],
-               keep: list[bool] | None) -> pa.RecordBatch:
+               keep: np.ndarray | None) -> pa.RecordBatch:
     """Pass-through columns of ``batch`` plus computed ones, optionally filtered."""
     arrays = [batch.column(n) for n in names] + list(extra.values())
     out = pa.RecordBatch.from_arrays(arrays, names=names + list(extra.keys()))
-    if keep is not None and not all(keep):
-        out = out.filter(pa.array(keep, pa.bool_()))
+    if keep is not None and not keep.all():
+        out = out.filter(pa.array(keep))
     return out
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kontor.operators.codec import valid_commands
-from kontor.operators.ledger import apply_commands
+from kontor.operators.hot_accounts import apply_commands_split, hot_accounts
 from kontor.session import checkpoint_root, fresh_dir
 from kontor.sources.tables import load_table, read_command_records
 
@@ -17,7 +17,7 @@ def commands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger over the whole command log: one event per distinct applicable record."""
-    return apply_commands(commands(spark, data_dir))
+    return apply_commands_split(commands(spark, data_dir), hot_accounts(read_command_records(spark, data_dir)))
 
 
 def materialized(df: DataFrame) -> DataFrame:

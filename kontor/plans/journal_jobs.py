@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from kontor.operators import journal as jr
 from kontor.operators.audits import reconcile_journal
-from kontor.operators.ledger import account_state, apply_commands, snapshot_accounts
+from kontor.operators.hot_accounts import apply_commands_split, hot_accounts
+from kontor.operators.ledger import account_state, snapshot_accounts
 from kontor.plans.common import commands, output_dir, table, write_table
 from kontor.schemas import JOURNAL_COLUMNS, PERSISTENCE_PREFIX, STALE
 from kontor.sources.sinks import append_journal as append_to_journal
+from kontor.sources.tables import read_command_records
 
 
 def _store(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -55,7 +57,8 @@ def resumed_ledger(spark: SparkSession, data_dir: str, opening: DataFrame | None
     if opening is None:
         snaps, journal = _store(spark, data_dir)
         opening = jr.opening_state(snaps, journal)
-    return apply_commands(commands(spark, data_dir), opening=opening).select(*JOURNAL_COLUMNS)
+    hot = hot_accounts(read_command_records(spark, data_dir))
+    return apply_commands_split(commands(spark, data_dir), hot, opening).select(*JOURNAL_COLUMNS)
 
 
 def _new_snapshots(ledger: DataFrame) -> DataFrame:
