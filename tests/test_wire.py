@@ -1,7 +1,9 @@
 """Wire format, decoding and key routing against fixed byte strings and JVM hashes."""
 
 import math
+import random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,6 +53,32 @@ def test_unknown_field_is_ignored():
     assert wire.decode_one(value) == ("acc-1", "deposit", 10.0, None)
 
 
+def one_by_one(values):
+    return [dict(zip(("account_no", "command", "amount", "error"), wire.decode_one(v))) for v in values]
+
+
+def test_whole_arrays_equal_single_values():
+    # made-up messages, half of them cut, joined or with a changed byte
+    rng = random.Random(7)
+    names = ["acc-1", "x", "é😀", "n" * 127, "n" * 128, "", " ", "\x00", "7" * 300, None]
+    rows = [(rng.choice(names), rng.choice(["deposit", "withdraw", "get_balance"]),
+             rng.choice([None, 0.0, -0.0, 1.5, -7.25, 1e300, float("inf"), float("nan")])) for _ in range(4000)]
+    single = [wire.encode_one(*row) for row in rows]
+    columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.string(), pa.float64()))]
+    assert wire.encode_arrays(*columns).to_pylist() == single
+    assert wire.encode_arrays(*[c.slice(5, 90) for c in columns]).to_pylist() == single[5:95]
+    assert wire.encode_arrays(*[c.slice(0, 0) for c in columns]).to_pylist() == []
+
+    values = [None]
+    for value in single:
+        at = rng.randrange(len(value))
+        values.append(rng.choice([value, value, value[:at], value + rng.choice(single), rng.randbytes(at),
+                                  value[:at] + rng.randbytes(1) + value[at + 1:], value + bytes.fromhex("1801"), None, b""]))
+    whole = pa.array(values, pa.binary())
+    for part in (whole, whole.slice(3, 500), whole.cast(pa.large_binary()), whole.slice(1, 0)):
+        assert repr(wire.decode_array(part).to_pylist()) == repr(one_by_one(part.to_pylist()))
+
+
 def test_decode_job_matches_independent_reader(spark, odd_dir):
     rows = decode_commands(spark.read.parquet(f"{odd_dir}/command_records.parquet")).collect()
     expected = {}
