@@ -3,8 +3,8 @@
 A command to a dormant account makes it live for a fixed lifetime (60 s);
 later commands inside that window do not extend it, and the first command at
 or after its end opens the next one. Alerts go to every account live at the
-alert's time. Windows are a keyed ordered scan per account (the chaining is
-sequential by nature); delivery is an interval join made equi-joinable by
+alert's time. Windows are a keyed ordered scan per account, or per stretch
+between silences for accounts that hold much of the log; delivery is an interval join made equi-joinable by
 lifetime-wide time buckets.
 """
 
@@ -77,22 +77,44 @@ def _windows_batch(accs, starts, ns, lifetime_us) -> pa.RecordBatch:
         names=[f.name for f in WINDOW_SCHEMA.fields])
 
 
+def _by_stretch(commands: DataFrame, lifetime_us: int) -> DataFrame:
+    """Commands with ``_stretch``: equal only for commands of an account without a silence between them.
+
+    Time is cut into spells of one lifetime. After a spell without commands an account is dormant whatever
+    came before, so each run of busy spells can be handled by another task. Runs are found among
+    the busy spells alone, one row each.
+    """
+    spell = commands.withColumn("_spell", F.floor(F.col("_us") / lifetime_us))
+    busy = spell.select("account_no", "_spell").distinct()
+    nth = F.row_number().over(Window.partitionBy("account_no").orderBy("_spell"))
+    return spell.join(busy.withColumn("_stretch", F.col("_spell") - nth), ["account_no", "_spell"]).drop("_spell")
+
+
 def activation_windows(commands: DataFrame, lifetime_seconds: int = 60,
-                       opening: DataFrame | None = None) -> DataFrame:
+                       opening: DataFrame | None = None, hot: list[str] | None = None) -> DataFrame:
     """Fixed live windows per account: account_no, window_start, window_end, n_commands.
 
     Commands are taken per account in (ts, offset, partition) order; copies of a
     record count once. ``opening`` optionally gives accounts a latest window
     (``account_no, window_start, n_commands``) to go on from; commands before
     its start belong to no window.
+
+    Accounts in ``hot`` are split at their silences, so that several tasks share them. Their
+    windows are the same.
     """
+    lifetime = lifetime_seconds * MICROS_PER_SECOND
+    order = ["_opened", "_us", "offset", "partition", "topic"]
     df = commands.select("account_no", "topic", "partition", "offset",
                          F.unix_micros("ts").alias("_us"), F.lit(0).cast("long").alias("_opened"))
     if opening is not None:  # a count below 0 marks an opening row and sorts it first
         df = df.unionByName(opening.select("account_no", F.unix_micros("window_start").alias("_us"),
                                            (-F.col("n_commands")).alias("_opened")), allowMissingColumns=True)
-    return keyed_ordered_scan(df, ["account_no"], ["_opened", "_us", "offset", "partition", "topic"],
-                              _window_fold(lifetime_seconds * MICROS_PER_SECOND), WINDOW_SCHEMA)
+    elif hot:
+        chosen = F.coalesce(F.col("account_no").isin(hot), F.lit(False))
+        split = keyed_ordered_scan(_by_stretch(df.where(chosen), lifetime), ["account_no", "_stretch"], order,
+                                   _window_fold(lifetime), WINDOW_SCHEMA)
+        return split.unionAll(keyed_ordered_scan(df.where(~chosen), ["account_no"], order, _window_fold(lifetime), WINDOW_SCHEMA))
+    return keyed_ordered_scan(df, ["account_no"], order, _window_fold(lifetime), WINDOW_SCHEMA)
 
 
 def fan_out_alerts(alerts: DataFrame, windows: DataFrame, lifetime_seconds: int = 60) -> DataFrame:

@@ -128,3 +128,20 @@ def hot_account_report(commands: DataFrame, min_share: float = 0.005) -> DataFra
             .where(F.col("share") >= min_share)
             .select("account_no", F.col("n_commands").cast("long"), "share",
                     F.col("n_partitions").cast("long")))
+
+
+def split_accounts(journal: DataFrame) -> DataFrame:
+    """Accounts of a customer beside the main one, with the balance to move to it.
+
+    Accounts are one customer's if they differ only in outer spaces and the case of A to Z. The main account
+    has the most events; of equal ones it is the smallest. Accounts of spaces only belong to nobody.
+    """
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    accounts = journal.groupBy("account_no").agg(
+        F.max_by("balance", "journal_seq").alias("balance"), F.count("*").alias("n_events"),
+        F.count_if(F.col("event") == DECLINED).alias("n_declined")).withColumn(
+        "_customer", F.translate(F.trim("account_no"), upper, lower)).where("_customer != ''")
+    main = accounts.groupBy("_customer").agg(F.min(F.struct(-F.col("n_events"), "account_no")).alias("_main"), F.count("*").alias("_n"))
+    return (accounts.join(main.where("_n > 1").select("_customer", F.col("_main.account_no").alias("main_account_no")), "_customer")
+            .where("account_no != main_account_no")
+            .select("account_no", "main_account_no", "balance", "n_events", "n_declined"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.operators import journal as jr
+from kontor.operators import run_audit
 from kontor.operators.audits import reconcile_journal
 from kontor.operators.hot_accounts import apply_commands_split, hot_accounts
 from kontor.operators.ledger import account_state, snapshot_accounts
@@ -130,3 +131,20 @@ def customer_funds_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_run_journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commands that the live run lost, applied twice or journaled wrongly, and its events without a command."""
     return reconcile_journal(commands(spark, data_dir), table(spark, data_dir, "run_journal"))
+
+
+def find_restart_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where a crashed consumer must read each partition again, written as its new progress."""
+    found = run_audit.restart_offsets(read_command_records(spark, data_dir), commands(spark, data_dir), table(spark, data_dir, "run_journal"))
+    return write_table(found, f"{output_dir(spark, 'find_restart_offsets')}/progress")
+
+
+def correct_run_journal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections of the live run's balances, written as a table beside its events."""
+    found = run_audit.run_corrections(commands(spark, data_dir), table(spark, data_dir, "run_journal"))
+    return write_table(found, f"{output_dir(spark, 'correct_run_journal')}/corrections")
+
+
+def audit_run_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The opening balances that explain each account's withdrawals in the live run, and where none does."""
+    return run_audit.unexplained_decisions(table(spark, data_dir, "run_journal"))

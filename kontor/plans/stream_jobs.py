@@ -20,6 +20,8 @@ from kontor.operators.alerts import WINDOW_SCHEMA, fan_out_alerts
 from kontor.schemas import GET_BALANCE, JOURNAL_COLUMNS, JOURNAL_SCHEMA
 from kontor.sources.log import CommandSource, read_command_partitions, read_command_stream
 from kontor.sources.tables import read_if_present
+from kontor.streaming import registry
+from kontor.streaming.bounded_alerts import deliver_bounded
 from kontor.streaming.ledger import account_table, applicable_stream, decoded_stream, ledger_writer
 from kontor.streaming.runner import (await_all, latest_version, read_batches, run_available, start_available)
 from kontor.streaming.windows import final_windows, write_windows
@@ -287,3 +289,30 @@ def streaming_fan_out_alerts(spark: SparkSession, data_dir: str, out: str | None
     alerts = spark.readStream.schema(ALERT_SCHEMA).parquet(stream_path(data_dir, "alerts"))
     commands = applicable_stream(_records(spark, data_dir))
     return run_stream_fan_out(spark, alerts, commands, out or output_dir(spark, "streaming_fan_out_alerts"))
+
+
+def run_deliver_bounded(spark: SparkSession, alerts: DataFrame, source: CommandSource, out: str, delay: str = "6 hours") -> DataFrame:
+    """Live windows of the commands from ``source``, then alerts delivered to them with bounded state."""
+    def step(batch: DataFrame, batch_id: int) -> None:
+        commands = batch.persist()
+        touched, known = write_windows(commands, batch_id, f"{out}/live")
+        opened = touched.join(known, ["account_no", "window_start"], "left_anti").select("account_no", "window_start")
+        opened.write.mode("overwrite").parquet(f"{out}/opened/batch_id={batch_id}")
+        commands.unpersist()
+
+    run_available(applicable_stream(read_command_stream(spark, source)), f"{out}/live/checkpoint", foreach_batch=step)
+    windows = spark.readStream.schema("account_no string, window_start timestamp").parquet(f"{out}/opened/batch_id=*")
+    return deliver_bounded(spark, alerts, windows, out, delay)
+
+
+def deliver_alerts_bounded(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Alert deliveries that keep only windows and alerts which can still match; late ones are counted in ``progress``."""
+    alerts = spark.readStream.schema(ALERT_SCHEMA).parquet(stream_path(data_dir, "alerts"))
+    return run_deliver_bounded(spark, alerts, log_source(data_dir), out or output_dir(spark, "deliver_alerts_bounded"))
+
+
+def register_entities(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every listed market and selection with an ID of its own, which it keeps however many are listed later."""
+    entities = (spark.readStream.schema("list_pos long, entity_type string, id int, name string")
+                .parquet(stream_path(data_dir, "entities")))
+    return registry.register_entities(spark, entities, table(spark, data_dir, "issued_ids"), out or output_dir(spark, "register_entities"))
