@@ -35,9 +35,9 @@ def mix_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
-def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets found in each document: counts and places."""
-    found, _ = secrets.scan_versions(documents(spark, data_dir, "text"))
+def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Secrets found in each document: counts and places. Runs that share a ``ledger`` folder scan only what is new."""
+    found = secrets.with_findings(documents(spark, data_dir, "text"), ledger=ledger)
 
     def of(*kinds: str):
         return F.filter("findings", lambda x: x["kind"].isin(*kinds))

@@ -12,7 +12,7 @@ from kontor.llm.support import running_sum, settled
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 256
-SHARD_BLOCKS = 1 << 20
+OUTPUT_SHARDS = 256
 MOST_PASSES = 3
 ROUNDS = 4
 
@@ -76,14 +76,14 @@ def permuted(index: np.ndarray, n: np.ndarray, key: np.ndarray) -> np.ndarray:
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), seed: int = 17,
-                block_words: int = BLOCK_WORDS, shard_blocks: int = SHARD_BLOCKS,
+                block_words: int = BLOCK_WORDS, shard_blocks: int | None = None,
                 text: str = "text", key: str = "doc_id", source: str = "source") -> tuple[DataFrame, DataFrame]:
     """Draw blocks of words from every source so that the mix meets its target weights.
 
     The words of a source stand in a row and are cut into blocks of ``block_words``. Sources by
     code point, null last, weigh ``weights`` in turn and share the words of the whole corpus;
     none is taken more than ``MOST_PASSES`` times over. Output shards draw how many blocks they take
-    of each source; slot by slot, these go through the source's own permutation of its blocks, a
+    of each source (``shard_blocks`` each, by default so many that there are about 256 shards); slot by slot, these go through the source's own permutation of its blocks, a
     new one for each pass.
 
     Returns two tables. documents: (key, source, size, first_word, source_size, target), where
@@ -108,6 +108,7 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), seed: int
               .join(F.broadcast(by_source), F.col("source").eqNullSafe(F.col("_of"))).drop("_of")
               .withColumnRenamed("doc_id", key))
 
+    shard_blocks = shard_blocks or max(1, -(-int(quotas.sum()) // OUTPUT_SHARDS))
     drawn, taken = [], np.zeros(len(held), np.int64)
     for shard, counts in enumerate(shard_counts(quotas, shard_blocks, seed)):
         at = 0
@@ -162,9 +163,10 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), seed:
     taken = (taken_parts(placed, blocks, key, block_words).groupBy(F.col(key).alias("_key"), "pass").agg(
         F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_parts"), F.sum(F.col("end") - F.col("start")).alias("_taken"))
         .drop("pass").join(placed.select(F.col(key).alias("_key"), F.col("size").alias("_size")), "_key"))
-    words = F.regexp_extract_all(F.col(text), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
+    content = F.col("_row")[text]
+    words = F.regexp_extract_all(content, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0))
     cut = F.array_join(F.flatten(F.transform("_parts", lambda p: F.slice(
         words, (p["start"] + 1).cast("int"), (p["end"] - p["start"]).cast("int")))), "")
-    whole = F.when(F.col("_taken") == F.col("_size"), F.col(text)).otherwise(cut)
-    return (docs.join(taken, F.col(key) == F.col("_key"))
-            .select(*[whole.alias(c) if c == text else F.col(c) for c in docs.columns]))
+    whole = F.when(F.col("_taken") == F.col("_size"), content).otherwise(cut)
+    rows = docs.select(F.col(key).alias("_key"), F.struct(*docs.columns).alias("_row"))  # callers may use any column name
+    return rows.join(taken, "_key").select(F.col("_row").withField(text, whole).alias("_row")).select("_row.*")

@@ -1,5 +1,8 @@
 """Find secrets in every version of every document, scanning each distinct text once per rule version.
 
+A ledger folder keeps what every rule version found in every text. Later runs scan only texts that are new,
+or known ones by new rule versions.
+
 All steps are DataFrame functions; nothing runs in Python on the executors.
 """
 
@@ -7,10 +10,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kontor.llm.support import settled
+from kontor.session import fresh_dir
+from kontor.sources.tables import read_if_present
 
 
 class Rule(NamedTuple):
@@ -32,72 +36,81 @@ RULES = (
 )
 
 FINDINGS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+LEDGER = "blob string, rules array<string>, findings array<struct<start:int,end:int,rule:string>>"
+
+
+def named(rule: Rule) -> str:
+    """The version of a rule as the ledger knows it."""
+    return f"{rule.kind}:{rule.version}"
 
 
-def spans_of(text: Column, rule: Rule, rank: int) -> Column:
-    """All leftmost, non-overlapping matches of a rule as (start, rank, end, kind), in code points.
+def matches_of(text: Column, rule: Rule) -> Column:
+    """All leftmost, non-overlapping matches of a rule, in order: the gap before each, its length, and whether it is long enough.
 
-    Splitting at the matches gives the lengths of the stretches between them; together with the
-    lengths of the matches they add up to every position.
+    Splitting at the matches gives the lengths of the stretches between them. All lengths are in code points.
     """
     pattern = F.lit(rule.pattern)
-    gaps = F.transform(F.split(text, rule.pattern, -1), F.length)
-    found = F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length)
-    parts = F.regexp_extract_all(text, pattern, F.lit(rule.group))
-    steps = F.arrays_zip(gaps.alias("gap"), found.alias("length"), F.transform(parts, F.length).alias("part"))
-    empty = F.array().cast(FINDINGS)
-    walked = F.aggregate(
-        steps, F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-        lambda held, x: F.struct(
-            (held["at"] + x["gap"] + F.coalesce(x["length"], F.lit(0))).alias("at"),
-            F.when(x["length"].isNull() | (x["part"] < rule.least), held["spans"]).otherwise(
-                F.concat(held["spans"], F.array(F.struct(
-                    (held["at"] + x["gap"]).alias("start"), F.lit(rank).alias("rank"),
-                    (held["at"] + x["gap"] + x["length"]).alias("end"), F.lit(rule.kind).alias("kind"))))).alias("spans")),
-        lambda held: held["spans"])
-    return F.when(F.regexp_like(text, pattern), walked).otherwise(empty)
+    found = F.regexp_extract_all(text, pattern, F.lit(0))
+    parts = found if rule.group == 0 else F.regexp_extract_all(text, pattern, F.lit(rule.group))
+    steps = F.arrays_zip(F.transform(F.split(text, rule.pattern, -1), F.length).alias("gap"), F.transform(found, F.length).alias("length"),
+                         F.transform(parts, F.length).alias("part"))
+    matches = F.transform(F.filter(steps, lambda x: x["length"].isNotNull()), lambda x, i: F.struct(
+        F.lit(named(rule)).alias("rule"), i.alias("i"), x["gap"].alias("gap"), x["length"].alias("length"), (x["part"] >= rule.least).alias("fits")))
+    return F.when(F.regexp_like(text, pattern), matches).otherwise(F.array().cast(
+        "array<struct<rule:string,i:int,gap:int,length:int,fits:boolean>>"))
 
 
 def scan_blobs(blobs: DataFrame, ledger: DataFrame | None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Scan the blobs (blob, text) with each rule version that the ledger doesn't hold for them yet.
 
-    Returns new ledger rows (blob, rules, findings): the rule versions applied, as kind:version, and
-    what they found.
+    Returns new ledger rows (``LEDGER``): the rule versions applied and what each found. The place of a match is the sum
+    of all gaps and matches before it, a running sum over the matches of a text, so the time grows
+    with their number only.
     """
-    names = [f"{r.kind}:{r.version}" for r in rules]
+    none = F.array().cast("array<string>")
     if ledger is None:
-        todo = blobs.withColumn("_done", F.array().cast("array<string>"))
+        todo = blobs.withColumn("_done", none)
     else:
         done = ledger.groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("_done"))
-        todo = blobs.join(done, "blob", "left").withColumn("_done", F.coalesce("_done", F.array().cast("array<string>")))
-    fresh = F.array_except(F.array(*[F.lit(n) for n in names]), F.col("_done"))
-    found = [F.when(F.array_contains("_done", n), F.array().cast(FINDINGS)).otherwise(spans_of(F.col("text"), r, i))
-             for i, (r, n) in enumerate(zip(rules, names))]
-    return (todo.where(F.size(fresh) > 0)
-            .select("blob", fresh.alias("rules"), F.array_sort(F.concat(*found)).alias("findings")))
-
-
-def scan_versions(versions: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rule, ...] = RULES,
-                  text: str = "text", path: str = "doc_id") -> tuple[DataFrame, DataFrame]:
-    """Scan every version of every path; returns (findings by path, new ledger rows).
-
-    A version is named by the SHA-256 of its text (its blob), so copies are scanned once, and not at
-    all when the ledger of an earlier run has them with the same rule versions. Findings of old
-    and new ledger rows are joined back to every path: (path, findings), spans by start, then in
-    the order of the rules. A null text counts as empty. Append the new rows to the ledger to keep them.
+        todo = blobs.join(done, "blob", "left").withColumn("_done", F.coalesce("_done", none))
+    fresh = F.array_except(F.array(*[F.lit(named(r)) for r in rules]), F.col("_done"))
+    nothing = F.array().cast("array<struct<rule:string,i:int,gap:int,length:int,fits:boolean>>")
+    matches = F.concat(*[F.when(F.array_contains("_done", named(r)), nothing).otherwise(matches_of(F.col("text"), r)) for r in rules])
+    single = (todo.where(F.size(fresh) > 0).select("blob", fresh.alias("rules"), F.explode_outer(matches).alias("m"))
+              .select("blob", "rules", "m.*"))
+    before = Window.partitionBy("blob", "rule").orderBy("i").rowsBetween(Window.unboundedPreceding, -1)
+    start = (F.col("gap") + F.coalesce(F.sum(F.col("gap") + F.col("length")).over(before), F.lit(0))).cast("int")
+    placed = single.select("blob", "rules", "rule", "length", "fits", start.alias("start"))
+    span = F.struct("start", (F.col("start") + F.col("length")).alias("end"), "rule")
+    return placed.groupBy("blob").agg(F.first("rules").alias("rules"), F.array_sort(F.collect_list(F.when(F.col("fits"), span))).alias("findings"))
+
+
+def with_findings(rows: DataFrame, text: str = "text", ledger: str | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Add ``findings``: the secrets in each row's text, as spans by start, then in the order of the rules.
+
+    Equal texts are one blob, named by its SHA-256, and scanned once. Blobs that the folder ``ledger`` holds already are
+    scanned only by rule versions that are new to them, and what is found is appended to it; by default a new folder is
+    used. Findings of replaced rule versions stay in the ledger but no longer count. A null text counts as empty.
     """
+    spark, folder = rows.sparkSession, ledger or fresh_dir(rows.sparkSession, "secret_ledger")
     content = F.coalesce(F.col(text), F.lit(""))
-    named = versions.select(F.col(path).alias("_path"), F.sha2(content, 256).alias("blob"), content.alias("text"))
-    fresh = settled(scan_blobs(named.groupBy("blob").agg(F.first("text").alias("text")), ledger, rules))
-    known = fresh if ledger is None else fresh.unionByName(ledger.select("blob", "rules", "findings"))
-    current = F.array(*[F.lit(f"{r.kind}:{r.version}") for r in rules])
-    hits = known.where(F.size("findings") > 0).where(F.arrays_overlap("rules", current))
-    if ledger is not None:
-        hits = hits.groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list("findings"))).alias("findings"))
-    paths = named.select("_path", "blob")
-    found = (paths.join(hits.select("blob", "findings"), "blob", "left")
-             .select(F.col("_path").alias(path), F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings")))
-    return found, fresh
+    digest = F.sha2(content, 256)
+    blobs = rows.select(digest.alias("blob"), content.alias("text")).groupBy("blob").agg(F.first("text").alias("text"))
+    scan_blobs(blobs, read_if_present(spark, folder, LEDGER) if ledger else None, rules).write.mode("append").parquet(folder)
+    ranks = F.array(*[F.lit(named(r)) for r in rules])
+    kinds = F.array(*[F.lit(r.kind) for r in rules])
+    current = F.filter("findings", lambda x: F.array_contains(ranks, x["rule"]))
+    hits = (spark.read.schema(LEDGER).parquet(folder).withColumn("findings", current).where(F.size("findings") > 0)
+            .groupBy("blob").agg(F.flatten(F.collect_list("findings")).alias("found")))
+
+    def span(x: Column) -> Column:
+        rank = F.array_position(ranks, x["rule"]).cast("int")
+        return F.struct(x["start"].alias("start"), rank.alias("rank"), x["end"].alias("end"), F.element_at(kinds, rank).alias("kind"))
+
+    spans = F.array_sort(F.transform("found", span))
+    packed = rows.select(F.struct(*rows.columns).alias("_row"), digest.alias("_blob"))
+    return (packed.join(hits.select(F.col("blob").alias("_blob"), spans.alias("findings")), "_blob", "left")
+            .select("_row.*", F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings")))
 
 
 def listed(findings: Column) -> Column:
