@@ -29,12 +29,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts by a mark."""
-    found, _ = secrets.scan_versions(docs)
-    hits = found.where(F.size("findings") > 0).select(F.col("doc_id").alias("_hit"), "findings")
-    clean = F.when(F.col("_hit").isNull(), F.col("text")).otherwise(secrets.redacted(F.col("text"), F.col("findings")))
-    new = {"text": clean, "n_chars": F.length(clean).cast(docs.schema["n_chars"].dataType)}
-    return docs.join(hits, F.col("doc_id") == F.col("_hit"), "left").select(
-        *[F.when(F.col("_hit").isNull(), F.col(c)).otherwise(new[c]).alias(c) if c in new else F.col(c) for c in docs.columns])
+    rows = docs.select(F.struct(*docs.columns).alias("row"), "text")  # callers may use any column name
+    clean = secrets.redacted(F.col("text"), F.col("findings"))
+    length = F.length(clean).cast(docs.schema["n_chars"].dataType)
+    changed = F.col("row").withField("text", clean).withField("n_chars", length)
+    return secrets.with_findings(rows).select(
+        F.when(F.size("findings") > 0, changed).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
