@@ -24,6 +24,7 @@ from kontor.streaming import registry
 from kontor.streaming.bounded_alerts import deliver_bounded
 from kontor.streaming.ledger import account_table, applicable_stream, decoded_stream, ledger_writer
 from kontor.streaming.runner import (await_all, latest_version, read_batches, run_available, start_available)
+from kontor.streaming.store import LedgerStore, store_writer
 from kontor.streaming.windows import final_windows, write_windows
 
 REC_KEY = ["topic", "partition", "offset"]
@@ -316,3 +317,16 @@ def register_entities(spark: SparkSession, data_dir: str, out: str | None = None
     entities = (spark.readStream.schema("list_pos long, entity_type string, id int, name string")
                 .parquet(stream_path(data_dir, "entities")))
     return registry.register_entities(spark, entities, table(spark, data_dir, "issued_ids"), out or output_dir(spark, "register_entities"))
+
+
+def run_ledger_store(spark: SparkSession, source: CommandSource, snapshots: DataFrame, journal: DataFrame, out: str) -> DataFrame:
+    """Run the ledger over ``source`` on top of a stored journal; returns the journal that remains."""
+    store = LedgerStore(out, snapshots, journal)
+    run_available(applicable_stream(read_command_stream(spark, source)), f"{out}/checkpoint", foreach_batch=store_writer(store))
+    return store.journal_before(store.accounts.batches(spark))
+
+
+def maintain_ledger_store(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """The stored ledger continued as a stream and pruned after every new snapshot; returns the remaining journal."""
+    return run_ledger_store(spark, log_source(data_dir), table(spark, data_dir, "account_snapshots"),
+                            table(spark, data_dir, "journal_events"), out or output_dir(spark, "maintain_ledger_store"))

@@ -50,6 +50,16 @@ class StateTable:
         return rows.groupBy("account_no").agg(
             *[F.max_by(c, "batch").alias(c) for c in self.schema.fieldNames() if c != "account_no"])
 
+    def rows_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The state of all accounts as the batches before ``batch_id`` left it."""
+        return self._rows(spark, batch_id)
+
+    def batches(self, spark: SparkSession) -> int:
+        """How many batches have written to the table."""
+        written = read_if_present(spark, self.path, self._stored())
+        newest = None if written is None else written.agg(F.max("batch")).first()[0]
+        return 0 if newest is None else newest + 1
+
     def before(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The state, as earlier batches left it, of the accounts that occur in ``batch``."""
         touched = [row[0] for row in batch.select(self._bucket()).distinct().collect()]
@@ -67,6 +77,4 @@ class StateTable:
 
     def latest(self, spark: SparkSession) -> DataFrame:
         """One row per account after the last batch; no rows before the first."""
-        written = read_if_present(spark, self.path, self._stored())
-        newest = None if written is None else written.agg(F.max("batch")).first()[0]
-        return self._rows(spark, 0 if newest is None else newest + 1)
+        return self._rows(spark, self.batches(spark))
