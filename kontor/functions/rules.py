@@ -66,3 +66,31 @@ def decide_run(balance: float, signs: np.ndarray, amounts: np.ndarray) -> tuple[
             balances[i] = balance
         at, width = to, 4 * SHORT_RUN
     return balances, declined
+
+
+def decide_runs(bounds: np.ndarray, openings: np.ndarray, signs: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``decide_run`` for many accounts: account i holds the commands from ``bounds[i]`` to ``bounds[i + 1]``.
+
+    Most accounts have a few commands only, for which a plain loop is quicker than array functions.
+    """
+    declined, long = np.zeros(len(signs), bool), np.flatnonzero(np.diff(bounds) > SHORT_RUN).tolist()
+    ends, opened = bounds.tolist(), openings.tolist()
+    sign, amount, out = signs.tolist(), amounts.tolist(), [0.0] * len(signs)
+    skipped = set(long)
+    for account, balance in enumerate(opened):
+        if account in skipped:
+            continue
+        for i in range(ends[account], ends[account + 1]):
+            if sign[i] > 0:
+                balance += amount[i]
+            elif sign[i] < 0:
+                if amount[i] <= balance:
+                    balance -= amount[i]
+                else:
+                    declined[i] = True
+            out[i] = balance
+    balances = np.array(out, float)
+    for account in long:
+        here = slice(ends[account], ends[account + 1])
+        balances[here], declined[here] = decide_run(opened[account], signs[here], amounts[here])
+    return balances, declined

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kontor.functions.rules import decide_run
-from kontor.operators.ledger import (JOURNAL_FIELDS, OPEN_TYPES, RECORD, AccountState, apply_commands, ledger_fold,
-                                     signed, stale_rows)
+from kontor.operators.ledger import (JOURNAL_FIELDS, OPEN_TYPES, RECORD, AccountState, apply_commands, encoded,
+                                     ledger_fold, passed_rows, signed)
 from kontor.operators.scan import changes, row_values
 from kontor.schemas import COMMAND_COLUMNS
 from kontor.session import checkpoint_root
@@ -58,7 +58,7 @@ def _blocks(opened: dict[str, AccountState]):
             rows = []
             for at, to in zip(bounds, bounds[1:]):
                 name = batch.column("account_no")[at].as_py()
-                applied = keep[at:to] & ~stale_rows(batch, slice(at, to), opened.get(name, AccountState()))
+                applied = keep[at:to] & ~passed_rows(batch.slice(at, to - at), encoded(opened.get(name, AccountState())))
                 mine = np.flatnonzero(applied) + at
                 for i in range(0, max(1, len(mine)), BLOCK):  # a range without any still needs its state
                     chosen = mine[i:i + BLOCK]

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kontor.functions.rules import decide, decide_run
+from kontor.functions.rules import decide, decide_runs
 from kontor.operators.scan import batch_with, changes, keyed_ordered_scan, row_values
 from kontor.schemas import (BALANCE, COMMAND_COLUMNS, CREDITED, DEBITED, DECLINED, DEPOSIT,
                             GET_BALANCE, REJECTED, STALE, WITHDRAW)
@@ -55,26 +55,45 @@ def signed(batch: pa.RecordBatch) -> np.ndarray:
             - pc.equal(command, WITHDRAW).cast("int8").fill_null(0).to_numpy())
 
 
-def stale_rows(batch: pa.RecordBatch, at: slice, state: AccountState) -> np.ndarray:
-    """Which rows an earlier run has passed: those before its last offset and partition."""
-    offset = batch.column("offset").fill_null(0).to_numpy()[at]
-    if state.last_offset is None:
-        return np.zeros(len(offset), bool)
-    if state.last_partition is None:
-        return offset <= state.last_offset
-    partition = batch.column("partition").fill_null(0).to_numpy()[at]
-    return (offset < state.last_offset) | ((offset == state.last_offset) & (partition < state.last_partition))
+_STATE = np.dtype([("balance", "f8"), ("seq_no", "i8"), ("journal_seq", "i8"), ("offset", "i8"), ("partition", "i8")])
+_BEFORE_ALL, _AFTER_ALL = -1 << 62, 1 << 40
+
+
+def encoded(state: AccountState) -> np.void:
+    """A state as one element of an array; (offset, partition) is the first place that wasn't passed yet."""
+    offset = _BEFORE_ALL if state.last_offset is None else state.last_offset
+    partition = _AFTER_ALL if state.last_partition is None else state.last_partition
+    return np.array([(*state[:3], offset, partition)], _STATE)[0]
+
+
+def opening_states(batch: pa.RecordBatch, rows: np.ndarray, opens: np.ndarray) -> np.ndarray:
+    """The states that accounts starting in ``rows`` open with: their opening row's where ``opens``, else nothing."""
+    out = np.full(len(rows), encoded(AccountState()), _STATE)
+    given = np.flatnonzero(opens[rows])
+    if len(given):
+        defaults = (0.0, 0, 0, _BEFORE_ALL, _AFTER_ALL)
+        for name, column, default in zip(_STATE.names, OPEN_TYPES, defaults):
+            values = batch.column(column).take(pa.array(rows[given]))
+            out[name][given] = (values if name == "balance" else values.cast("int64")).fill_null(default).to_numpy()
+    return out
+
+
+def passed_rows(batch: pa.RecordBatch, states: np.ndarray) -> np.ndarray:
+    """Which rows an earlier run has passed: those before the offset and partition in their account's state."""
+    offset = batch.column("offset").fill_null(0).to_numpy()
+    partition = batch.column("partition").fill_null(0).to_numpy()
+    return (offset < states["offset"]) | ((offset == states["offset"]) & (partition < states["partition"]))
 
 
 def ledger_fold(keys: list[str], pass_cols: list[str], with_opening: bool = False,
-                 states: dict[tuple, AccountState] | None = None):
+                states: dict[tuple, AccountState] | None = None):
     """Fold over sorted command batches; see ``apply_commands``.
 
     Keys open with their entry in ``states``, or with their opening row where there is one.
     """
 
     def run(batches):
-        key, record, state = None, None, AccountState()
+        key, record, state = None, None, encoded(AccountState())
         for batch in batches:
             n = batch.num_rows
             if n == 0:
@@ -86,26 +105,27 @@ def ledger_fold(keys: list[str], pass_cols: list[str], with_opening: bool = Fals
             opens = (batch.column("_rank").to_numpy() == 0) if with_opening else np.zeros(n, bool)
             keep[1:] |= opens[:-1]
             keep[opens] = False
-            balances, events = np.empty(n), np.zeros(n, np.int8)
-            seq_nos, journal_seqs = np.empty(n, np.int64), np.empty(n, np.int64)
             starts = np.flatnonzero(fresh | opens)
-            bounds = [*([0] if not len(starts) or starts[0] else []), *starts.tolist(), n]
-            for at, to in zip(bounds, bounds[1:]):
-                if opens[at]:
-                    state = AccountState(*row_values(batch, list(OPEN_TYPES), at))
-                elif fresh[at]:
-                    state = AccountState() if states is None else states.get(row_values(batch, keys, at), AccountState())
-                here = slice(at, to)
-                stale = stale_rows(batch, here, state)
-                applied = keep[here] & ~stale
-                moves = signs[here] * applied
-                balances[here], declined = decide_run(state.balance, moves, amounts[here])
-                events[here] = np.where(moves > 0, 1, np.where(moves < 0, 2 + declined, 0))
-                events[here][stale] = 4
-                seq_nos[here] = state.seq_no + np.cumsum(moves != 0)
-                journal_seqs[here] = state.journal_seq + np.cumsum(applied)
-                state = state._replace(balance=float(balances[to - 1]), seq_no=int(seq_nos[to - 1]),
-                                       journal_seq=int(journal_seqs[to - 1]))
+            goes_on = not len(starts) or starts[0] > 0
+            bounds = np.concatenate(([0] if goes_on else [], starts, [n])).astype(np.int64)
+            opened = opening_states(batch, bounds[:-1], opens)
+            if states is not None:
+                for i in np.flatnonzero(fresh[bounds[:-1]]).tolist():
+                    opened[i] = encoded(states.get(row_values(batch, keys, int(bounds[i])), AccountState()))
+            if goes_on:
+                opened[0] = state
+            sizes = np.diff(bounds)
+            applied = keep & ~passed_rows(batch, np.repeat(opened, sizes))
+            moves = signs * applied
+            balances, declined = decide_runs(bounds, opened["balance"], moves, amounts)
+            events = np.where(moves > 0, 1, np.where(moves < 0, 2 + declined, np.where(applied, 0, 4)))
+            counts = []
+            for name, counted in (("seq_no", moves != 0), ("journal_seq", applied)):
+                so_far = np.append(0, np.cumsum(counted))
+                counts.append(so_far[1:] + np.repeat(opened[name] - so_far[bounds[:-1]], sizes))
+            seq_nos, journal_seqs = counts
+            state = opened[-1].copy()
+            state["balance"], state["seq_no"], state["journal_seq"] = balances[-1], seq_nos[-1], journal_seqs[-1]
             key = row_values(batch, keys, n - 1)
             record = None if opens[-1] else row_values(batch, RECORD, n - 1)
             extra = {"event": _EVENTS.take(pa.array(events)), "balance": pa.array(balances),
