@@ -9,11 +9,15 @@ anchor, the smallest hash of ``GRAM`` bytes within reach. Equal strings have equ
 a whole equals an earlier one is settled at once, one whose anchor occurs nowhere else too. The rest, around the ends
 of copied passages, is cut into pieces of ``PIECE`` starts that are judged in the same way by the bytes that all their
 strings share, and only what is then left is ordered suffix by suffix.
+
+A line that a third of all texts hold would bring their stretches together in one task. Such anchors are found first,
+and their stretches meet only those they equal as a whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +30,7 @@ from kontor.llm.words import mix, prefix_sums, span_hashes, text_bytes, text_sli
 LENGTH = 100
 GRAM = 24
 PIECE = 8
+HOT_SHARE = 1024  # an anchor of more than one in so many stretches is hot
 
 
 def window_minima(values: np.ndarray, width: int) -> np.ndarray:
@@ -74,16 +79,54 @@ def starts_of(runs: pa.ListArray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return text, at[text] + np.repeat(packed >> 16, counts) + step, np.repeat(packed & 255, counts) - step
 
 
+def scattered(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes of a slice repeat an earlier one, and all hashes, with one of its own for each repeat.
+
+    Repeats are settled here, so that a common string leaves each slice once.
+    """
+    order = np.lexsort((places, docs, hashes))
+    again = np.zeros(len(order), bool)
+    again[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
+    own = mix(mix(docs.astype(np.uint64) + np.uint64(GRAM)) + places.astype(np.uint64))
+    return again, np.where(again, own, hashes)
+
+
+def run_rows(anchor: np.ndarray, same: np.ndarray, docs: np.ndarray, runs: np.ndarray, hot: np.ndarray) -> pa.RecordBatch:
+    """Runs as ``sorted_out`` takes them: (anchor, same, doc, run), the lowest bit of ``run`` set for a known repeat.
+
+    Repeats, and runs that are ``hot``, have their own hash for an anchor.
+    """
+    again, same = scattered(same, docs, runs)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x.view(np.int64)) for x in (np.where(again | hot, same, anchor), same, docs, runs * 2 + again)],
+        names=["anchor", "same", "doc", "run"])
+
+
+def hot_anchors(texts: DataFrame, rows_of: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> np.ndarray:
+    """The anchors, ``HOT_SHARE`` at most, that more than one in ``HOT_SHARE`` runs have, by what is frequent in each slice."""
+    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows_of(batches):
+            anchor, same = batch.column("anchor").to_numpy(), batch.column("same").to_numpy()
+            found, n = np.unique(anchor[anchor != same], return_counts=True)
+            often = (n >= 8) & (n * HOT_SHARE > batch.num_rows)
+            yield pa.RecordBatch.from_arrays([pa.array([None, *found[often].tolist()], pa.int64()),
+                                              pa.array([batch.num_rows, *n[often].tolist()], pa.int64())], names=["anchor", "n"])
+
+    top = (texts.mapInArrow(frequent, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
+           .orderBy(F.desc("n")).limit(HOT_SHARE + 1).collect())
+    return np.array([r["anchor"] for r in top if r["anchor"] is not None and r["n"] * HOT_SHARE > top[0]["n"]], np.int64).view(np.uint64)
+
+
 def sorted_out(runs: DataFrame) -> DataFrame:
-    """Of the runs (anchor, same, doc, run), by doc: ``copied`` as a whole, or ``open`` as they agree in part.
+    """Of the runs (anchor, same, doc, run), by doc: ``copied`` as a whole, or ``open`` as they may agree in part.
 
-    Runs that a passage of a third of all texts has in common meet in one task, but are streamed and can spill.
+    Runs with their own hash for an anchor count as agreeing with others in part.
     """
     alike = Window.partitionBy("anchor", "same").orderBy("doc", "run")
     others = Window.partitionBy("anchor")
-    return (runs.withColumn("again", F.row_number().over(alike) > 1)
-            .withColumn("mixed", F.min("same").over(others) != F.max("same").over(others))
-            .where("again or mixed")
+    return (runs.withColumn("again", (F.row_number().over(alike) > 1) | (F.col("run") % 2 == 1))
+            .withColumn("mixed", (F.min("same").over(others) != F.max("same").over(others)) | (F.col("anchor") == F.col("same")))
+            .where("again or mixed").withColumn("run", F.shiftright("run", 1))
             .groupBy("doc").agg(F.collect_list(F.when(F.col("again"), F.col("run"))).alias("copied"),
                                 F.collect_list(F.when(~F.col("again"), F.col("run"))).alias("open")))
 
@@ -100,18 +143,18 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", len
     """
     rows = docs.select(F.col(key).cast("long").alias("doc"), bytes_of(F.col(text)).alias("text"))
 
-    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def anchored(batches: Iterator[pa.RecordBatch], hot: np.ndarray) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
                 data, at = text_bytes(part.column("text"))
                 text, starts, counts, reach, anchor, same = stretches(data, at, length)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchor.view(np.int64)), pa.array(same.view(np.int64)), part.column("doc").take(pa.array(text)),
-                     pa.array(pack(starts - at[text], counts, reach))], names=["anchor", "same", "doc", "run"])
+                yield run_rows(anchor.view(np.uint64), same.view(np.uint64), part.column("doc").to_numpy()[text],
+                               pack(starts - at[text], counts, reach), np.isin(anchor.view(np.uint64), hot))
 
     named = rows.where("doc is not null")
     schema = "anchor long, same long, doc long, run long"
-    marks = settled(sorted_out(named.mapInArrow(anchored, schema)))
+    hot = hot_anchors(named, partial(anchored, hot=np.zeros(0, np.uint64)))
+    marks = settled(sorted_out(named.mapInArrow(partial(anchored, hot=hot), schema)))
     release_shuffles(docs.sparkSession)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,11 +167,9 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", len
                 counts = np.diff(np.append(first, len(starts)))
                 text, starts, reach, block = (x[first] for x in (text, starts, reach, block))
                 sums, shared = prefix_sums(data), starts + reach - block * PIECE
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(span_hashes(sums, shared, shared + length - PIECE + 1).view(np.int64)),
-                     pa.array(span_hashes(sums, starts, starts + counts + length - 1).view(np.int64)),
-                     part.column("doc").take(pa.array(text)), pa.array(pack(starts - at[text], counts, reach))],
-                    names=["anchor", "same", "doc", "run"])
+                anchors = span_hashes(sums, starts + reach, starts + reach + GRAM)
+                yield run_rows(span_hashes(sums, shared, shared + length - PIECE + 1), span_hashes(sums, starts, starts + counts + length - 1),
+                               part.column("doc").to_numpy()[text], pack(starts - at[text], counts, reach), np.isin(anchors, hot))
 
     finer = sorted_out(named.join(marks.where(F.size("open") > 0).select("doc", "open"), "doc").mapInArrow(pieces, schema))
 
@@ -139,11 +180,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", key: str = "doc_id", len
                 text, starts, _ = starts_of(part.column("open"), at)
                 hashes = span_hashes(prefix_sums(data), starts, starts + length)
                 docs = part.column("doc").to_numpy()[text]
-                # Repeats within the slice are settled here, so a common string leaves each slice once.
-                order = np.lexsort((starts - at[text], docs, hashes))
-                again = np.zeros(len(order), bool)
-                again[order[1:]] = hashes[order[1:]] == hashes[order[:-1]]
-                hashes[again] = mix(docs[again].astype(np.uint64) + starts[again].astype(np.uint64) * np.uint64(GRAM + 1))
+                again, hashes = scattered(hashes, docs, starts - at[text])
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes.view(np.int64)), pa.array(docs), pa.array((starts - at[text]) * 2 + again)], names=["suffix", "doc", "place"])
 
