@@ -1,7 +1,7 @@
 """Column expressions for record keys, partitions and UTC time buckets.
 
-All of these stay inside the JVM: they are built-in Spark SQL functions, so
-Catalyst can push them around and the work never crosses into Python.
+All of these are built-in Spark SQL functions, so the work never crosses into
+Python.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ def java_string_hash(key: Column) -> Column:
 
     The JVM computes it itself, through ``java.util.Objects.hashCode``: the
     hash over UTF-16 code units, ``h = 31 * h + u`` modulo 2^32. Spark's own
-    ``hash()`` is Murmur3 and would place records elsewhere.
+    ``hash()`` is Murmur3 and would place records elsewhere. Catalyst takes the
+    call for non-deterministic and pushes no filter below it, so filter first.
+    Folding over the code units in SQL would be pushed, but takes five times as long.
     """
     return F.reflect(F.lit("java.util.Objects"), F.lit("hashCode"), key).cast("int")
 

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kontor.operators import audits, ledger, reports
+from kontor.operators import audits, history, ledger, reports
 from kontor.operators.codec import decode_commands, encode_commands
 from kontor.plans.common import commands, journal, materialized, output_dir, write_table
 from kontor.schemas import JOURNAL_COLUMNS
@@ -80,6 +80,13 @@ def statements_last_n(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.bounded_statements(commands(spark, data_dir), last_n=10)
 
 
+def statement_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What every enquiry's whole statement adds up to, from a history that stores each transaction once."""
+    out = output_dir(spark, "statement_totals")
+    history.store_history(materialized(journal(spark, data_dir)), out)
+    return history.statement_totals(*history.read_history(spark, out))
+
+
 def snapshot_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots at every tenth transaction, written to a snapshots table."""
     out = output_dir(spark, "snapshot_accounts")
