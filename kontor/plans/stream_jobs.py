@@ -22,7 +22,7 @@ from kontor.sources.log import CommandSource, read_command_partitions, read_comm
 from kontor.sources.tables import read_if_present
 from kontor.streaming import registry
 from kontor.streaming.bounded_alerts import deliver_bounded
-from kontor.streaming.ledger import account_table, applicable_stream, decoded_stream, ledger_writer
+from kontor.streaming.ledger import account_table, applicable_stream, decoded_stream, event_table, ledger_writer
 from kontor.streaming.runner import (await_all, latest_version, read_batches, run_available, start_available)
 from kontor.streaming.store import LedgerStore, store_writer
 from kontor.streaming.windows import final_windows, write_windows
@@ -51,7 +51,7 @@ def _start_ledger(records: DataFrame, out: str, with_stale: bool = True) -> Stre
 
 
 def _events(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/events", JOURNAL_SCHEMA).select(*JOURNAL_COLUMNS)
+    return event_table(out).read(spark, JOURNAL_SCHEMA).select(*JOURNAL_COLUMNS)
 
 
 def run_stream_ledger(spark: SparkSession, source: CommandSource, out: str) -> DataFrame:
@@ -75,6 +75,13 @@ def publish_events(spark: SparkSession, data_dir: str, out: str | None = None) -
     return run_publish_events(spark, log_source(data_dir), out or output_dir(spark, "publish_events"))
 
 
+def publication_progress(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """How far each partition of the log is decided and published once the stream has caught up."""
+    out = out or output_dir(spark, "publication_progress")
+    run_publish_events(spark, log_source(data_dir), out)
+    return event_table(out).progress(spark)
+
+
 def _quarantine_stream(spark: SparkSession, source: CommandSource, out: str):
     """The quarantine split as (stream, foreachBatch function) for a record source."""
     decoded = decoded_stream(read_command_stream(spark, source).dropDuplicates(REC_KEY))

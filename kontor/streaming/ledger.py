@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from kontor.operators.codec import is_applicable, with_decoded
 from kontor.operators.ledger import account_state, apply_commands
 from kontor.schemas import COMMAND_COLUMNS, JOURNAL_COLUMNS, STALE
+from kontor.streaming.publication import Publication
 from kontor.streaming.state import StateTable
 
 REC_KEY = ["topic", "partition", "offset"]
@@ -55,6 +56,11 @@ def account_table(out: str) -> StateTable:
     return StateTable(f"{out}/accounts", ACCOUNT_STATE_SCHEMA)
 
 
+def event_table(out: str) -> Publication:
+    """The events that a streaming ledger with output folder ``out`` publishes."""
+    return Publication(f"{out}/events")
+
+
 def _after(known: DataFrame, events: DataFrame) -> DataFrame:
     """Account states once ``events`` are added to the ``known`` ones."""
     last = F.col("journal_seq")
@@ -66,11 +72,11 @@ def _after(known: DataFrame, events: DataFrame) -> DataFrame:
 def ledger_writer(out: str, with_stale: bool = True) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` function that decides a batch of distinct applicable commands.
 
-    Journal rows go to ``out/events/batch_id=<id>``, account states to
+    Journal rows are published in ``event_table(out)``, account states go to
     ``account_table(out)``. A retried batch starts from the same states and
-    replaces what it wrote before, so each command has one row in the end.
+    replaces what it had not finished, so each command has one row in the end.
     """
-    accounts = account_table(out)
+    accounts, published = account_table(out), event_table(out)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         commands = batch.persist()
@@ -78,9 +84,8 @@ def ledger_writer(out: str, with_stale: bool = True) -> Callable[[DataFrame, int
         opening = known.select("account_no", *[F.col(c).alias(f"open_{c}") for c in (
             "balance", "seq_no", "journal_seq", "last_offset", "last_partition")])
         events = apply_commands(commands, opening=opening).select(*JOURNAL_COLUMNS)
-        path = f"{out}/events/batch_id={batch_id}"
-        (events if with_stale else events.where(F.col("event") != STALE)).write.mode("overwrite").parquet(path)
-        decided = batch.sparkSession.read.parquet(path).where(F.col("event") != STALE)
+        rows = published.publish(events if with_stale else events.where(F.col("event") != STALE), batch_id)
+        decided = rows.where(F.col("event") != STALE)
         accounts.write(_after(known, decided), batch_id)
         commands.unpersist()
 
