@@ -68,3 +68,8 @@ def test_totals_add_up_the_statements(spark, odd_dir):
         n, sums = listed[r.enquiry_partition, r.enquiry_offset]
         assert (r.n_transactions, r.n_declined) == (n, len(sums.get("declined", [])))
         assert r.credited == pytest.approx(sum(sums.get("credited", []))) and r.debited == pytest.approx(sum(sums.get("debited", [])))
+
+
+def test_single_lines_of_statements_are_never_shuffled(store):
+    plan = L.balance_statements(store[0])._jdf.queryExecution().executedPlan().toString()
+    assert "Generate inline" in plan.split("Exchange")[0]
