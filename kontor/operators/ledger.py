@@ -14,12 +14,13 @@ DataFrame window, aggregation or join over the resulting journal.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -192,33 +193,19 @@ def decisions_by_send_time(commands: DataFrame) -> DataFrame:
         "account_no", *rec, "ts", "amount", "event", "balance", "event_by_time", "balance_by_time")
 
 
-def account_order(keys: list[str] | None = None) -> Window:
-    """Rows of an account in account order: offset, then partition."""
-    return Window.partitionBy(*(keys or ["account_no"])).orderBy("offset", "partition", "topic")
-
-
-def apply_deposits(commands: DataFrame) -> DataFrame:
+def apply_deposits(commands: DataFrame, run: Callable[[DataFrame], DataFrame] = apply_commands) -> DataFrame:
     """Deposit-only ledger: deposits are credited and journaled, enquiries answered, withdrawals rejected.
 
-    The running total is a window sum in account order, which adds doubles one
-    row at a time in that order. Copies of a record sit next to each other in
-    the same window order and are dropped before the sum, so the dedupe costs
-    no extra shuffle.
+    It is the ledger over commands whose withdrawals change nothing. ``run`` is how the ledger
+    runs over these; ``hot_accounts.apply_commands_split`` spreads busy accounts over tasks.
     """
-    w = account_order()
-    rec = F.struct("offset", "partition", "topic")
-    distinct = (commands.select(*COMMAND_COLUMNS)
-                .withColumn("_prev", F.lag(rec).over(w))
-                .where(F.col("_prev").isNull() | (F.col("_prev") != rec)))
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    is_dep = F.col("command") == DEPOSIT
-    return distinct.select(
+    command = F.col("command")
+    passive = commands.withColumn("command", F.when(command == WITHDRAW, F.lit(REJECTED)).otherwise(command))
+    return run(passive).select(
         "account_no", "topic", "partition", "offset",
-        F.when(is_dep, F.lit(CREDITED)).when(F.col("command") == GET_BALANCE, F.lit(BALANCE))
+        F.when(command == DEPOSIT, F.lit(CREDITED)).when(command == GET_BALANCE, F.lit(BALANCE))
          .otherwise(F.lit(REJECTED)).alias("event"),
-        "amount",
-        F.sum(F.when(is_dep, F.col("amount")).otherwise(F.lit(0.0))).over(running).alias("balance"),
-        is_dep.alias("journaled"))
+        "amount", "balance", (command == DEPOSIT).alias("journaled"))
 
 
 def deposit_ledger_replies(deposits: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kontor.operators import audits, history, ledger, reports
 from kontor.operators.codec import decode_commands, encode_commands
+from kontor.operators.hot_accounts import apply_commands_split, hot_accounts
 from kontor.plans.common import commands, journal, materialized, output_dir, write_table
 from kontor.schemas import JOURNAL_COLUMNS
 from kontor.sources.sinks import repartitioned_log
@@ -50,14 +51,15 @@ def route_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deposit-only ledger over the log."""
-    return ledger.apply_deposits(commands(spark, data_dir))
+    """The deposit-only ledger over the log; accounts with a large share of it are split across tasks."""
+    hot = hot_accounts(read_command_records(spark, data_dir))
+    return ledger.apply_deposits(commands(spark, data_dir), lambda passive: apply_commands_split(passive, hot))
 
 
 def deposit_ledger_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals of the deposit-only ledger; its journaled deposits are written to a journal table."""
     out = output_dir(spark, "deposit_ledger_replies")
-    deps = write_table(ledger.apply_deposits(commands(spark, data_dir)), f"{out}/replies")
+    deps = write_table(apply_deposits(spark, data_dir), f"{out}/replies")
     write_table(deps.where("journaled"), f"{out}/journal")
     return ledger.deposit_ledger_replies(deps)
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kontor.operators.hot_accounts import apply_commands_split, hot_accounts
-from kontor.operators.ledger import apply_commands
+from kontor.operators.ledger import apply_commands, apply_deposits
 from kontor.plans.common import commands
 from kontor.sources.tables import read_command_records
 
@@ -61,3 +61,8 @@ def test_ranges_share_the_work(busy):
     """No task gets more than a few of an account's ranges' rows."""
     dealt = busy.where(F.col("account_no") == "h").repartitionByRange(13, "offset").groupBy(F.spark_partition_id()).count()
     assert dealt.agg(F.max("count")).first()[0] < busy.where("account_no = 'h'").count() / 6
+
+
+def test_deposits_of_split_accounts_equal_one_task(busy):
+    split = apply_deposits(busy, lambda passive: apply_commands_split(passive, ["h", "k"], ranges=5))
+    assert sorted(map(repr, split.collect())) == sorted(map(repr, apply_deposits(busy).collect()))
