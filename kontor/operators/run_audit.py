@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kontor.operators.scan import dealt
 from kontor.schemas import CREDITED, DEBITED, DECLINED, DEPOSIT, WITHDRAW
 
 POSITION = ["topic", "partition", "offset"]
@@ -35,9 +36,10 @@ def restart_offsets(records: DataFrame, commands: DataFrame, events: DataFrame)
     That is the first valid command without an event, or the end of the log. ``n_lost`` counts the commands
     without an event, ``n_again`` the later ones that have one and must be skipped when read again.
     """
-    done = events.select(*_positions(events)).distinct().withColumn("_done", F.lit(True))
-    marked = (commands.select(*POSITION).distinct().join(done, POSITION, "left")
-              .withColumn("_done", F.coalesce("_done", F.lit(False))))
+    places = (commands.select(*POSITION, F.lit(True).alias("_valid"), F.lit(False).alias("_done"))
+              .unionAll(events.select(*_positions(events), F.lit(False), F.lit(True))))
+    marked = (dealt(places, records.count() + events.count(), *POSITION).groupBy(*POSITION)
+              .agg(F.max("_valid").alias("_valid"), F.max("_done").alias("_done")).where("_valid"))
     lost = marked.where(~F.col("_done")).groupBy("topic", "partition").agg(
         F.min("offset").alias("_first_lost"), F.count("*").alias("n_lost"))
     # one row per partition of the topic

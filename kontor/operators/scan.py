@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+TASK_ROWS = 1 << 20
+
 Fold = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
@@ -33,6 +35,15 @@ def keyed_ordered_scan(df: DataFrame, keys: list[str], order: list[str], fold: F
     return parts.sortWithinPartitions(*keys, *order).mapInArrow(fold, schema)
 
 
+def dealt(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """``df``, which has about ``rows`` rows, dealt by ``keys`` to tasks of about ``TASK_ROWS`` each.
+
+    Log positions shrink to a few bytes each in a shuffle. Tasks cut by shuffled size would hold
+    millions of them, and need memory for all at once.
+    """
+    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // TASK_ROWS)), *keys)
+
+
 def row_values(batch: pa.RecordBatch, columns: list[str], row: int) -> tuple:
     """The values of ``columns`` in one row."""
     return tuple(batch.column(c)[row].as_py() for c in columns)
