@@ -120,18 +120,18 @@ def activation_windows(commands: DataFrame, lifetime_seconds: int = 60,
 def fan_out_alerts(alerts: DataFrame, windows: DataFrame, lifetime_seconds: int = 60) -> DataFrame:
     """One delivery per alert and account window with window_start <= alert ts < window_end.
 
-    Windows last at most one lifetime, so each touches at most two
-    lifetime-wide time buckets; alerts fall in exactly one. The join is an
+    Windows last at most one lifetime, so an alert only reaches those that
+    start in its own lifetime-wide time bucket or the one before. The join is an
     equi-join on the bucket plus the interval condition, so it never pairs an
-    alert with windows outside its own stretch of time.
+    alert with windows outside its own stretch of time. It is a merge join, which
+    lists all windows of one alert after another: stored in that order, the
+    many deliveries of an alert repeat its columns at almost no cost.
     """
     width = lifetime_seconds * MICROS_PER_SECOND
-    w = windows.select(
-        "account_no", "window_start", "window_end",
-        F.explode(F.sequence(F.floor(F.unix_micros("window_start") / width),
-                             F.floor((F.unix_micros("window_end") - 1) / width))).alias("_bucket"))
-    a = alerts.select("alert_id", "ts", "msg", F.floor(F.unix_micros("ts") / width).alias("_bucket"))
-    joined = a.join(w, (a._bucket == w._bucket) & (w.window_start <= a.ts) & (a.ts < w.window_end))
+    w = windows.select("account_no", "window_start", "window_end", F.floor(F.unix_micros("window_start") / width).alias("_bucket"))
+    at = F.floor(F.unix_micros("ts") / width)
+    a = alerts.select("alert_id", "ts", "msg", F.explode(F.array(at - 1, at)).alias("_bucket"))
+    joined = a.hint("merge").join(w, (a._bucket == w._bucket) & (w.window_start <= a.ts) & (a.ts < w.window_end))
     return joined.select("alert_id", "account_no", "window_start", "ts", "msg")
 
 

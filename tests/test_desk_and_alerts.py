@@ -99,3 +99,11 @@ def test_dedupe_alerts_equals_bruteforce(spark, odd_dir):
     df = spark.read.parquet(f"{odd_dir}/alerts.parquet")
     got = {r.alert_id: r.n_reposts for r in dedupe_alerts(df, bucket_seconds=600).collect()}
     assert got == expected
+
+
+def test_deliveries_of_an_alert_follow_one_another(spark):
+    at = "timestamp_seconds(1000000020 + id)"
+    alerts = spark.range(20).selectExpr("id AS alert_id", f"{at} AS ts", "'m' AS msg")
+    windows = spark.range(20).selectExpr("concat('a', id) AS account_no", f"{at} AS window_start", f"{at} + INTERVAL 60 SECONDS AS window_end")
+    listed = [r.alert_id for r in fan_out_alerts(alerts, windows).collect()]
+    assert len(listed) == 210 and sum(a != b for a, b in zip(listed, listed[1:])) == 19
