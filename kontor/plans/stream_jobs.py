@@ -17,12 +17,14 @@ from kontor.functions.keys import utc_hour
 from kontor.operators.audits import quarantine_reason
 from kontor.plans.common import output_dir, table
 from kontor.operators.alerts import WINDOW_SCHEMA, fan_out_alerts
+from kontor.operators.scan import dealt
 from kontor.schemas import GET_BALANCE, JOURNAL_COLUMNS, JOURNAL_SCHEMA
 from kontor.sources.log import CommandSource, read_command_partitions, read_command_stream
 from kontor.sources.tables import read_if_present
 from kontor.streaming import registry
 from kontor.streaming.bounded_alerts import deliver_bounded
-from kontor.streaming.ledger import account_table, applicable_stream, decoded_stream, event_table, ledger_writer
+from kontor.streaming.ledger import (account_table, applicable_stream, command_stream, decoded_stream, event_table, ledger_writer,
+                                     new_records)
 from kontor.streaming.runner import (await_all, latest_version, read_batches, run_available, start_available)
 from kontor.streaming.store import LedgerStore, store_writer
 from kontor.streaming.windows import final_windows, write_windows
@@ -46,7 +48,7 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _start_ledger(records: DataFrame, out: str, with_stale: bool = True) -> StreamingQuery:
     """Start the streaming ledger over a record stream (checkpoint in ``out/checkpoint``)."""
-    return start_available(applicable_stream(records), f"{out}/checkpoint",
+    return start_available(command_stream(records), f"{out}/checkpoint",
                            foreach_batch=ledger_writer(out, with_stale))
 
 
@@ -84,18 +86,16 @@ def publication_progress(spark: SparkSession, data_dir: str, out: str | None = N
 
 def _quarantine_stream(spark: SparkSession, source: CommandSource, out: str):
     """The quarantine split as (stream, foreachBatch function) for a record source."""
-    decoded = decoded_stream(read_command_stream(spark, source).dropDuplicates(REC_KEY))
+    decoded = decoded_stream(read_command_stream(spark, source))
     marked = decoded.withColumn("reason", quarantine_reason())
 
     def write(df: DataFrame, batch_id: int) -> None:
-        df = df.persist()
-        (df.where(F.col("reason").isNotNull())
-         .select(*REC_KEY, F.col("ts").alias("timestamp"), "value", "reason")
-         .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}"))
-        (df.where(F.col("reason").isNull())
-         .select("account_no", *REC_KEY, "ts", "command", "amount")
-         .write.mode("overwrite").parquet(f"{out}/accepted/batch_id={batch_id}"))
-        df.unpersist()
+        with new_records(df, batch_id, f"{out}/seen") as fresh:
+            (fresh.where(F.col("reason").isNotNull())
+             .select(*REC_KEY, F.col("ts").alias("timestamp"), "value", "reason").distinct()
+             .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}"))
+            (dealt(fresh.where(F.col("reason").isNull()).select("account_no", *REC_KEY, "ts", "command", "amount"), fresh.count(), *REC_KEY)
+             .distinct().write.mode("overwrite").parquet(f"{out}/accepted/batch_id={batch_id}"))
 
     return marked, write
 
@@ -155,25 +155,27 @@ def streaming_hourly_volume(spark: SparkSession, data_dir: str, out: str | None
 def streaming_partition_progress(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Record counts and offset ranges per topic partition, kept current as the log streams in.
 
-    All-record counts and distinct-offset counts are two small aggregations
-    (the second behind a streaming dedupe), each kept in its own table.
+    Each batch adds one row per partition: what it holds, and how many of its records no
+    earlier batch held. A repeated batch replaces its own rows.
     """
     out = out or output_dir(spark, "streaming_partition_progress")
-    records = _records(spark, data_dir)
-    totals = records.groupBy("topic", "partition").agg(
-        F.count("*").alias("n_records"), F.min("offset").alias("first_offset"),
-        F.max("offset").alias("last_offset"), F.max("timestamp").alias("last_ts"))
-    distinct = (_records(spark, data_dir).dropDuplicates(REC_KEY)
-                .groupBy("topic", "partition").agg(F.count("*").alias("n_distinct")))
-    await_all([
-        start_available(totals, f"{out}/totals_checkpoint", mode="complete",
-                        foreach_batch=lambda df, i: df.write.mode("overwrite").parquet(f"{out}/totals/v={i}")),
-        start_available(distinct, f"{out}/distinct_checkpoint", mode="complete",
-                        foreach_batch=lambda df, i: df.write.mode("overwrite").parquet(f"{out}/distinct/v={i}")),
-    ])
-    return (latest_version(spark, f"{out}/totals")
-            .join(latest_version(spark, f"{out}/distinct"), ["topic", "partition"])
-            .select("topic", "partition", "n_records", "n_distinct", "first_offset", "last_offset", "last_ts"))
+    place = ["topic", "partition"]
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        with new_records(batch, batch_id, f"{out}/seen") as fresh:
+            held = batch.groupBy(*place).agg(
+                F.count("*").alias("n_records"), F.min("offset").alias("first_offset"),
+                F.max("offset").alias("last_offset"), F.max("timestamp").alias("last_ts"))
+            distinct = (dealt(fresh.select(*REC_KEY), fresh.count(), *REC_KEY).distinct()
+                        .groupBy(*place).agg(F.count("*").alias("n_distinct")))
+            held.join(distinct, place, "left").write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
+
+    run_available(_records(spark, data_dir).select(*REC_KEY, "timestamp"), f"{out}/checkpoint", foreach_batch=step)
+    counts = read_batches(spark, f"{out}/counts", T.StructType.fromDDL(
+        "topic string, partition int, n_records long, first_offset long, last_offset long, last_ts timestamp, n_distinct long"))
+    return counts.groupBy(*place).agg(
+        F.sum("n_records").alias("n_records"), F.coalesce(F.sum("n_distinct"), F.lit(0)).alias("n_distinct"),
+        F.min("first_offset").alias("first_offset"), F.max("last_offset").alias("last_offset"), F.max("last_ts").alias("last_ts"))
 
 
 def upsert_account_state(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -191,11 +193,10 @@ def upsert_account_state(spark: SparkSession, data_dir: str, out: str | None = N
 def run_stream_windows(spark: SparkSession, source: CommandSource, out: str) -> DataFrame:
     """Live windows of the commands from ``source``, kept current in ``out``."""
     def step(batch: DataFrame, batch_id: int) -> None:
-        commands = batch.persist()
-        write_windows(commands, batch_id, out)
-        commands.unpersist()
+        with new_records(batch, batch_id, f"{out}/seen") as commands:
+            write_windows(commands, batch_id, out)
 
-    run_available(applicable_stream(read_command_stream(spark, source)), f"{out}/checkpoint", foreach_batch=step)
+    run_available(command_stream(read_command_stream(spark, source)), f"{out}/checkpoint", foreach_batch=step)
     return final_windows(read_batches(spark, f"{out}/updates", WINDOW_SCHEMA))
 
 
@@ -271,7 +272,8 @@ def run_stream_fan_out(spark: SparkSession, alerts: DataFrame, commands: DataFra
         sess = batch.sparkSession
         batch = batch.persist()
         seen = _before(sess, f"{out}/windows", batch_id, win_schema)
-        touched, known = write_windows(batch.where(F.col("alert_id").isNull()), batch_id, out, lifetime_seconds)
+        with new_records(batch.where(F.col("alert_id").isNull()), batch_id, f"{out}/seen") as commands:
+            touched, known = write_windows(commands, batch_id, out, lifetime_seconds)
         new_windows = (touched.join(known, ["account_no", "window_start"], "left_anti")
                        .select(*win_schema.fieldNames()))
         new_alerts = batch.where(F.col("alert_id").isNotNull()).select(*alert_cols)
@@ -295,20 +297,19 @@ def run_stream_fan_out(spark: SparkSession, alerts: DataFrame, commands: DataFra
 def streaming_fan_out_alerts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Alert deliveries computed as the alert and command streams arrive."""
     alerts = spark.readStream.schema(ALERT_SCHEMA).parquet(stream_path(data_dir, "alerts"))
-    commands = applicable_stream(_records(spark, data_dir))
+    commands = command_stream(_records(spark, data_dir))
     return run_stream_fan_out(spark, alerts, commands, out or output_dir(spark, "streaming_fan_out_alerts"))
 
 
 def run_deliver_bounded(spark: SparkSession, alerts: DataFrame, source: CommandSource, out: str, delay: str = "6 hours") -> DataFrame:
     """Live windows of the commands from ``source``, then alerts delivered to them with bounded state."""
     def step(batch: DataFrame, batch_id: int) -> None:
-        commands = batch.persist()
-        touched, known = write_windows(commands, batch_id, f"{out}/live")
-        opened = touched.join(known, ["account_no", "window_start"], "left_anti").select("account_no", "window_start")
-        opened.write.mode("overwrite").parquet(f"{out}/opened/batch_id={batch_id}")
-        commands.unpersist()
+        with new_records(batch, batch_id, f"{out}/live/seen") as commands:
+            touched, known = write_windows(commands, batch_id, f"{out}/live")
+            opened = touched.join(known, ["account_no", "window_start"], "left_anti").select("account_no", "window_start")
+            opened.write.mode("overwrite").parquet(f"{out}/opened/batch_id={batch_id}")
 
-    run_available(applicable_stream(read_command_stream(spark, source)), f"{out}/live/checkpoint", foreach_batch=step)
+    run_available(command_stream(read_command_stream(spark, source)), f"{out}/live/checkpoint", foreach_batch=step)
     windows = spark.readStream.schema("account_no string, window_start timestamp").parquet(f"{out}/opened/batch_id=*")
     return deliver_bounded(spark, alerts, windows, out, delay)
 
@@ -329,7 +330,7 @@ def register_entities(spark: SparkSession, data_dir: str, out: str | None = None
 def run_ledger_store(spark: SparkSession, source: CommandSource, snapshots: DataFrame, journal: DataFrame, out: str) -> DataFrame:
     """Run the ledger over ``source`` on top of a stored journal; returns the journal that remains."""
     store = LedgerStore(out, snapshots, journal)
-    run_available(applicable_stream(read_command_stream(spark, source)), f"{out}/checkpoint", foreach_batch=store_writer(store))
+    run_available(command_stream(read_command_stream(spark, source)), f"{out}/checkpoint", foreach_batch=store_writer(store))
     return store.journal_before(store.accounts.batches(spark))
 
 

@@ -5,22 +5,25 @@ commands, opened with the state that earlier batches left for their accounts.
 A stream and a replay therefore decide alike, and no task holds more than one
 Arrow batch of an account at a time, however large the micro-batch is.
 
-Redelivered copies are removed before the ledger by a streaming dedupe on
-(topic, partition, offset), which remembers every record it has passed. A
+Redelivered copies within a batch are dropped by the ledger itself. Those of
+earlier batches are found by the positions that each batch notes in a table, so
+no record is held in memory to recognise its copies. A
 different record that reaches a later batch although it precedes the account's
 last applied one in account order is journaled as ``stale`` and changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kontor.operators.codec import is_applicable, with_decoded
-from kontor.operators.ledger import account_state, apply_commands
+from kontor.operators.hot_accounts import apply_commands_split, hot_accounts
+from kontor.operators.ledger import account_state
 from kontor.schemas import COMMAND_COLUMNS, JOURNAL_COLUMNS, STALE
 from kontor.streaming.publication import Publication
 from kontor.streaming.state import StateTable
@@ -51,6 +54,32 @@ def applicable_stream(records: DataFrame) -> DataFrame:
     return decoded_stream(distinct).where(is_applicable()).select(*COMMAND_COLUMNS)
 
 
+def command_stream(records: DataFrame) -> DataFrame:
+    """Applicable commands of a record stream, copies still present: ``new_records`` removes those of earlier batches."""
+    return decoded_stream(records.select(*REC_KEY, "timestamp", "value")).where(is_applicable()).select(*COMMAND_COLUMNS)
+
+
+@contextmanager
+def new_records(batch: DataFrame, batch_id: int, path: str) -> Iterator[DataFrame]:
+    """The rows of a batch whose records no earlier batch held, kept at hand inside the ``with`` block.
+
+    Each batch notes the positions of its records under ``path``, a repeated one replaces its own note. Only notes from
+    the batch's first offset on are read. Copies within the batch stay.
+    """
+    spark, held = batch.sparkSession, [batch.persist()]
+    try:
+        batch.select(*REC_KEY).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+        if batch_id > 0:
+            first = batch.agg(F.min("offset")).first()[0]
+            earlier = spark.read.schema("topic string, partition int, offset long, batch_id long").parquet(path).where(
+                (F.col("batch_id") < batch_id) & (F.col("offset") >= F.lit(first)))
+            held.append(batch.join(earlier.select(*REC_KEY), REC_KEY, "left_anti").select(*batch.columns).persist())
+        yield held[-1]
+    finally:
+        for frame in held:
+            frame.unpersist()
+
+
 def account_table(out: str) -> StateTable:
     """The account states that a streaming ledger with output folder ``out`` keeps."""
     return StateTable(f"{out}/accounts", ACCOUNT_STATE_SCHEMA)
@@ -61,6 +90,13 @@ def event_table(out: str) -> Publication:
     return Publication(f"{out}/events")
 
 
+def decided_batch(commands: DataFrame, known: DataFrame) -> DataFrame:
+    """The ledger over a batch whose accounts are in the states ``known``; busy accounts are split across tasks."""
+    opening = known.select("account_no", *[F.col(c).alias(f"open_{c}") for c in (
+        "balance", "seq_no", "journal_seq", "last_offset", "last_partition")])
+    return apply_commands_split(commands, hot_accounts(commands, "account_no"), opening)
+
+
 def _after(known: DataFrame, events: DataFrame) -> DataFrame:
     """Account states once ``events`` are added to the ``known`` ones."""
     last = F.col("journal_seq")
@@ -70,7 +106,7 @@ def _after(known: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def ledger_writer(out: str, with_stale: bool = True) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that decides a batch of distinct applicable commands.
+    """A ``foreachBatch`` function that decides a batch of applicable commands.
 
     Journal rows are published in ``event_table(out)``, account states go to
     ``account_table(out)``. A retried batch starts from the same states and
@@ -79,14 +115,11 @@ def ledger_writer(out: str, with_stale: bool = True) -> Callable[[DataFrame, int
     accounts, published = account_table(out), event_table(out)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        commands = batch.persist()
-        known = accounts.before(commands, batch_id)
-        opening = known.select("account_no", *[F.col(c).alias(f"open_{c}") for c in (
-            "balance", "seq_no", "journal_seq", "last_offset", "last_partition")])
-        events = apply_commands(commands, opening=opening).select(*JOURNAL_COLUMNS)
-        rows = published.publish(events if with_stale else events.where(F.col("event") != STALE), batch_id)
-        decided = rows.where(F.col("event") != STALE)
-        accounts.write(_after(known, decided), batch_id)
-        commands.unpersist()
+        with new_records(batch, batch_id, f"{out}/seen") as commands:
+            known = accounts.before(commands, batch_id)
+            events = decided_batch(commands, known).select(*JOURNAL_COLUMNS)
+            rows = published.publish(events if with_stale else events.where(F.col("event") != STALE), batch_id)
+            decided = rows.where(F.col("event") != STALE)
+            accounts.write(_after(known, decided), batch_id)
 
     return step

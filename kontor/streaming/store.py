@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kontor.operators import journal as jr
-from kontor.operators.ledger import account_state, apply_commands, snapshot_accounts
+from kontor.operators.ledger import account_state, snapshot_accounts
 from kontor.schemas import BALANCE, PERSISTENCE_PREFIX, STALE, STORED_JOURNAL_COLUMNS, STORED_JOURNAL_SCHEMA
 from kontor.sources.tables import read_if_present
-from kontor.streaming.ledger import ACCOUNT_STATE_SCHEMA
+from kontor.streaming.ledger import ACCOUNT_STATE_SCHEMA, decided_batch, new_records
 from kontor.streaming.state import StateTable
 
 MERGE_EVERY = 8
@@ -99,18 +99,16 @@ def above(journal: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 
 def store_writer(store: LedgerStore) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function that decides a batch of distinct applicable commands on top of ``store``.
+    """A ``foreachBatch`` function that decides a batch of applicable commands on top of ``store``.
 
     A repeated batch opens with the same states and overwrites what it wrote before.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
-        commands = batch.persist()
-        known = store.states_before(commands, batch_id).persist()
-        opening = known.select("account_no", *[F.col(c).alias(f"open_{c}") for c in (
-            "balance", "seq_no", "journal_seq", "last_offset", "last_partition")])
-        events = apply_commands(commands, opening=opening).where(F.col("event") != STALE).persist()
-        store.write(events, known, batch_id)
-        for frame in (events, known, commands):
-            frame.unpersist()
+        with new_records(batch, batch_id, f"{store.out}/seen") as commands:
+            known = store.states_before(commands, batch_id).persist()
+            events = decided_batch(commands, known).where(F.col("event") != STALE).persist()
+            store.write(events, known, batch_id)
+            for frame in (events, known):
+                frame.unpersist()
 
     return step

@@ -186,3 +186,20 @@ def test_state_table_keeps_the_newest_row_of_each_account(spark, tmp_path):
         state.write(rows, batch)  # a retried batch
         expected |= touched
         assert {r.account_no: r.n_commands for r in state.latest(spark).collect()} == expected
+
+
+def test_copies_in_later_batches_need_no_state_store(spark, small_dir, monkeypatch):
+    from kontor.plans.stream_jobs import streaming_partition_progress
+    from kontor.streaming import ledger
+
+    monkeypatch.setattr(ledger, "hot_accounts", lambda commands, key: [
+        r[key] for r in commands.groupBy(key).count().orderBy("count").tail(1)])
+    log = tempfile.mkdtemp(prefix="twice-", dir="/tmp")
+    for i in range(2):
+        pq.write_table(pq.read_table(f"{small_dir}/command_records.parquet"), f"{log}/part-{i}.parquet")
+    work = tempfile.mkdtemp(prefix="copies-", dir="/tmp")
+    got = rows(run_stream_ledger(spark, source(log), work), LEDGER_COLS)
+    assert got == rows(ledger_jobs.apply_commands(spark, small_dir), LEDGER_COLS)
+    assert not os.path.exists(f"{work}/checkpoint/state")
+    out = tempfile.mkdtemp(prefix="progress-", dir="/tmp")
+    assert streaming_partition_progress(spark, small_dir, out).count() > 0 and not os.path.exists(f"{out}/checkpoint/state")
