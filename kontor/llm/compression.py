@@ -31,7 +31,6 @@ FIRST_BLOCK, BLOCK = 1 << 9, 1 << 12
 SEGMENT = 1 << 15
 RATE = 0.002
 PRIOR = 0.2
-WARM_UP_DOCS = 64
 FREQUENT = 500_000
 
 
@@ -48,9 +47,9 @@ class Code(NamedTuple):
 
 
 class Mixer(NamedTuple):
-    """A predictor's table for each context, and the mixer's first weights for each node of the code.
+    """Each predictor's opinions by slot, and the mixer's first weights for each node of the code.
 
-    While the mixer is fitted, ``tables`` holds counts (slot, bit), later the opinions that follow from them.
+    While the weights are learned, ``tables`` has two opinions a slot: without one 0 and without one 1 of its counts.
     """
 
     code: Code
@@ -189,59 +188,107 @@ def stretched(counts: np.ndarray) -> np.ndarray:
     return np.log((counts[..., 1] + PRIOR) / (counts[..., 0] + PRIOR)).astype(np.float32)
 
 
-def mixed_bits(data: np.ndarray, at: np.ndarray, mixer: Mixer) -> tuple[np.ndarray, np.ndarray]:
+def decisions(stretch: Stretch, mixer: Mixer) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All decisions of a stretch: nodes, signs (-1 for a 1), opinions (predictor, decision), and where pieces start and end."""
+    pieces, padded = stretch
+    sizes = np.array([to - start for _, start, to in pieces])
+    own = np.ones(len(padded) - PAD, bool)
+    for end in np.cumsum(sizes + PAD)[:-1]:
+        own[end - PAD: end] = False
+    places, lengths = spelt(padded[PAD:][own], mixer.code)
+    nodes, bits = mixer.code.nodes[places], mixer.code.bits[places]
+    byte = np.repeat(np.flatnonzero(own), lengths)
+    views = np.empty((PREDICTORS, len(nodes)), np.float32)
+    for view, opinions, context in zip(views, mixer.tables, contexts(padded)):
+        slots = slots_of(context.take(byte), nodes)
+        if opinions.ndim == 2:
+            slots = 2 * slots + bits
+        opinions.ravel().take(slots, out=view, mode="clip")
+    return nodes, (1 - 2 * bits).astype(np.float32), views, np.append(0, np.cumsum(lengths))[np.append(0, np.cumsum(sizes))]
+
+
+def adapt(weights: np.ndarray, node: np.ndarray, sign: np.ndarray, views: np.ndarray) -> float:
+    """Bits that a block of decisions takes with the weights (predictor, node), which then learn from it."""
+    places = node + np.arange(0, weights.size, weights.shape[1])[:, None]
+    odds = np.einsum("ij,ij->j", weights.take(places), views)
+    against = np.exp(np.minimum(odds * sign, 60))
+    missed = against + 1
+    steps = views * (against / missed * sign * np.float32(-RATE))
+    weights += np.bincount(places.ravel(), steps.ravel(), weights.size).reshape(weights.shape)
+    return np.log2(missed).sum(dtype=np.float64)
+
+
+def mixed_bits(data: np.ndarray, at: np.ndarray, mixer: Mixer, lasting: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """Bits that each text takes (texts lie between the offsets ``at``), and the mixer's weights after the last one.
 
-    Every text starts with the mixer's first weights. Each block of decisions is predicted with the weights learned
-    before it; the first blocks are short, so that short texts adapt them too. A mixer that still has counts takes the
-    texts for some that were counted, and leaves each decision out of its own opinions.
+    Every text starts with the mixer's first weights or, if they are ``lasting``, with those after the text before.
+    Each block of decisions is predicted with the weights learned before it; the first blocks are short, so that short
+    texts adapt them too.
     """
-    totals, text, weights, size = np.zeros(len(at) - 1), -1, mixer.weights.copy(), FIRST_BLOCK
-    for pieces, padded in stretches(data, at):
-        own = np.ones(len(padded) - PAD, bool)
-        ends = np.cumsum([to - start + PAD for _, start, to in pieces])
-        for end in ends[:-1]:
-            own[end - PAD: end] = False
-        places, lengths = spelt(padded[PAD:][own], mixer.code)
-        nodes, bits = mixer.code.nodes[places], mixer.code.bits[places]
-        byte = np.repeat(np.flatnonzero(own), lengths)
-        slots = [slots_of(context.take(byte), nodes) for context in contexts(padded)]
-        if mixer.tables.ndim == 3:
-            own_bit = np.eye(2, dtype=np.float32)[bits]
-            views = np.stack([stretched(np.maximum(counts[at] - own_bit, 0)) for counts, at in zip(mixer.tables, slots)])
-        else:
-            views = np.stack([opinions.take(at) for opinions, at in zip(mixer.tables, slots)])
-        sign = (1 - 2 * bits).astype(np.float32)
-        bounds = np.append(0, np.cumsum(lengths))[np.append(0, np.cumsum([to - start for _, start, to in pieces]))]
-        for (owner, _, _), first, end in zip(pieces, bounds[:-1].tolist(), bounds[1:].tolist()):
+    totals, text, weights, size = np.zeros(len(at) - 1), -1, mixer.weights.T.copy(), FIRST_BLOCK
+    for stretch in stretches(data, at):
+        nodes, signs, views, bounds = decisions(stretch, mixer)
+        for (owner, _, _), first, end in zip(stretch.pieces, bounds[:-1].tolist(), bounds[1:].tolist()):
             if owner != text:
-                text, weights, size = owner, mixer.weights.copy(), FIRST_BLOCK
+                text, size = owner, FIRST_BLOCK
+                weights = weights if lasting else mixer.weights.T.copy()
             while first < end:
                 cut = slice(first, min(first + size, end))
                 first, size = cut.stop, min(2 * size, BLOCK)
-                node, view = nodes[cut], views[:, cut]
-                odds = np.einsum("ij,ji->j", view, weights.take(node, 0))
-                against = np.exp(np.minimum(odds * sign[cut], 60))
-                missed = against + 1
-                totals[text] += np.log2(missed).sum(dtype=np.float64)
-                missed = (against / missed * sign[cut] * np.float32(-RATE)).astype(np.float64)
-                for i, opinion in enumerate(view):
-                    weights[:, i] += np.bincount(node, opinion * missed, len(weights))
-    return totals, weights
+                totals[text] += adapt(weights, nodes[cut], signs[cut], views[:, cut])
+    return totals, weights.T
 
 
-def fit_mixer(texts: DataFrame, key: str, warm_up: int = WARM_UP_DOCS) -> Mixer:
-    """Count the decisions of all texts (key, text).
+def byte_counts(texts: DataFrame) -> tuple[int, np.ndarray]:
+    """The number of texts in the column ``text``, and how often each byte occurs in them."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, held = 0, np.zeros(256, np.int64)
+        for batch in batches:
+            rows += batch.num_rows
+            for part in text_slices(batch, "text"):
+                held += np.bincount(text_bytes(part.column("text"))[0], minlength=256)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(257)), pa.array(np.append(held, rows))], names=["byte", "n"])
+
+    out = np.zeros(257, np.int64)
+    for byte, n in texts.mapInArrow(count, "byte long, n long").groupBy("byte").agg(F.sum("n")).collect():
+        out[byte] = n
+    return int(out[256]), out[:256]
 
-    ``warm_up`` of them, picked by a hash of their key, shape the code and the mixer's first weights.
+
+def first_weights(texts: DataFrame, code: Code, counts: np.ndarray) -> np.ndarray:
+    """The mixer's weights (node, predictor) after all texts of the column ``text``, whose decisions ``counts`` holds.
+
+    Each task learns along its own texts, and leaves each decision out of the opinions about it. The result is the mean
+    over all tasks, by the bytes that each one has read.
     """
-    first = [np.frombuffer((r["text"] or "").encode(), np.uint8)
-             for r in texts.orderBy(F.xxhash64(key), key).limit(warm_up).collect()]
-    code = prefix_code(sum((np.bincount(d, minlength=256) for d in first), np.zeros(256, np.int64)))
-    mixer = Mixer(code, count_bits(texts.select("text"), code), np.full((256, PREDICTORS), 0.4, np.float32))
-    for data in first:
-        mixer = mixer._replace(weights=mixed_bits(data, np.array([0, len(data)]), mixer)[1])
-    return mixer._replace(tables=stretched(mixer.tables).astype(np.float16))
+    start = np.full((len(code.lengths), PREDICTORS), 0.4, np.float32)
+    without = np.stack([stretched(np.maximum(counts - one, 0)).astype(np.float16) for one in np.eye(2, dtype=np.float32)], -1)
+    held = texts.sparkSession.sparkContext.broadcast(Mixer(code, without, start))
+    names = [f"w{i}" for i in range(PREDICTORS)]
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer, n = held.value, 0
+        mixer = mixer._replace(tables=mixer.tables.astype(np.float32))
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                data, at = text_bytes(part.column("text"))
+                mixer, n = mixer._replace(weights=mixed_bits(data, at, mixer, lasting=True)[1]), n + len(data)
+        if n:
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(start))), pa.array(np.full(len(start), n)), *[
+                pa.array(w * float(n)) for w in mixer.weights.T.astype(float)]], names=["node", "n", *names])
+
+    sums = texts.mapInArrow(learn, f"node long, n long, {', '.join(f'{w} double' for w in names)}").groupBy("node")
+    for node, *means in sums.agg(*[F.sum(w) / F.sum("n") for w in names]).collect():
+        start[node] = means
+    held.destroy()
+    return start
+
+
+def fit_mixer(texts: DataFrame, n_bytes: np.ndarray) -> Mixer:
+    """Learn code, opinions and first weights from all texts of the column ``text``, in which each byte occurs ``n_bytes`` times."""
+    code = prefix_code(n_bytes)
+    counts = count_bits(texts, code)
+    return Mixer(code, stretched(counts).astype(np.float16), first_weights(texts, code, counts))
 
 
 def token_counts(texts: DataFrame) -> DataFrame:
@@ -271,15 +318,15 @@ def score_documents(docs: DataFrame, training, text: str = "text", key: str = "d
     rows = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
     learned = rows.where("training").select("id", "text")
     counts = settled(token_counts(learned.select("text")))
-    n_docs, n_bytes = learned.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
-    ends = (n_docs + 0.5) / (n_docs + n_bytes + 1)  # how often a text ends where another byte could follow
+    n_docs, n_bytes = byte_counts(learned.select("text"))
+    ends = (n_docs + 0.5) / (n_docs + int(n_bytes.sum()) + 1)  # how often a text ends where another byte could follow
     sums = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     total, kinds = sums["n"] + n_docs, sums["v"] + (n_docs > 0)
     least = total / FREQUENT
     frequent = counts.where(F.col("n") >= least).orderBy("token").toPandas()
     tokens = frequent["token"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(tokens)
-    held = spark.sparkContext.broadcast((tokens[order], frequent["n"].to_numpy(np.int64)[order], fit_mixer(learned, "id")))
+    held = spark.sparkContext.broadcast((tokens[order], frequent["n"].to_numpy(np.int64)[order], fit_mixer(learned.select("text"), n_bytes)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, n, mixer = held.value

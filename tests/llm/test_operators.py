@@ -287,3 +287,15 @@ def test_scores_know_six_bytes_back(spark):
     rows = [(i, "".join(f"{'abcdefgh'[k]} xyz{k} " for k in rng.choices(range(8), k=400))) for i in range(40)]
     scored = compression.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") > 4)
     assert scored.where("doc_id <= 4").agg(F.max("bits_per_byte")).first()[0] < 4.5 / 7  # 3 of 7 for the letters
+
+
+def test_mixer_learns_from_every_text(spark):
+    # Made-up texts: each has a letter of its own, and the last one is longer than all others together.
+    texts = [f"{chr(0x21 + i) * 9} and more" for i in range(90)] + ["~" * 5000]
+    table = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    n, n_bytes = compression.byte_counts(table)
+    assert n == len(texts) and n_bytes.tolist() == np.bincount(list("".join(texts).encode()), minlength=256).tolist()
+    mixer = compression.fit_mixer(table, n_bytes)
+    assert mixer.code.lengths[ord("~")] == 1
+    places, _ = compression.spelt(np.flatnonzero(n_bytes), mixer.code)
+    assert (mixer.weights[mixer.code.nodes[places]] != np.float32(0.4)).any(1).all()
