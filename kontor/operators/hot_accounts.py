@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from kontor.functions.rules import decide_run
 from kontor.operators.ledger import (JOURNAL_FIELDS, OPEN_TYPES, RECORD, AccountState, apply_commands, encoded,
                                      ledger_fold, passed_rows, signed)
-from kontor.operators.scan import changes, row_values
+from kontor.operators.scan import TASK_ROWS, changes, row_values, tasks_for
 from kontor.schemas import COMMAND_COLUMNS
 from kontor.session import checkpoint_root
 
@@ -100,14 +100,19 @@ def _range_states(opened: dict[str, AccountState]):
 
 
 def apply_commands_split(commands: DataFrame, hot: list[str], opening: DataFrame | None = None,
-                         ranges: int | None = None) -> DataFrame:
+                         ranges: int | None = None, rows: int = 0) -> DataFrame:
     """``apply_commands`` with the accounts named in ``hot`` cut into ranges that run in parallel.
 
     The result is the same, bit for bit. ``ranges`` is how many ranges all hot accounts are cut into;
     by default Spark chooses them by size. Commands of hot accounts are written to the checkpoint folder once.
+
+    ``rows`` is about how many commands there are. Commands take little space in a shuffle and much more while they are
+    sorted, so a log of more than ``TASK_ROWS`` is dealt by their number, and a task's memory doesn't grow with the log.
     """
+    tasks = tasks_for(commands, rows) if rows > TASK_ROWS else None
     if not hot:
-        return apply_commands(commands, opening=opening)
+        return apply_commands(commands, opening=opening, num_partitions=tasks)
+    ranges = ranges or tasks
     spark, chosen = commands.sparkSession, F.coalesce(F.col("account_no").isin(hot), F.lit(False))
     opened = {}
     if opening is not None:
@@ -126,4 +131,4 @@ def apply_commands_split(commands: DataFrame, hot: list[str], opening: DataFrame
         for r in blocks.mapInArrow(_range_states(opened), _STATES).collect()}
     fold = ledger_fold(["account_no", "range"], COMMAND_COLUMNS, states=states)
     schema = T.StructType([dealt.schema[c] for c in COMMAND_COLUMNS] + JOURNAL_FIELDS)
-    return apply_commands(commands.where(~chosen), opening=opening).unionAll(dealt.mapInArrow(fold, schema))
+    return apply_commands(commands.where(~chosen), opening=opening, num_partitions=tasks).unionAll(dealt.mapInArrow(fold, schema))

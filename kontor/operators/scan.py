@@ -41,7 +41,12 @@ def dealt(df: DataFrame, rows: int, *keys: str) -> DataFrame:
     Log positions shrink to a few bytes each in a shuffle. Tasks cut by shuffled size would hold
     millions of them, and need memory for all at once.
     """
-    return df.repartition(max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // TASK_ROWS)), *keys)
+    return df.repartition(tasks_for(df, rows), *keys)
+
+
+def tasks_for(df: DataFrame, rows: int) -> int:
+    """How many tasks share ``rows`` rows of ``df``: about ``TASK_ROWS`` each, and no fewer than can run at once."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // TASK_ROWS))
 
 
 def row_values(batch: pa.RecordBatch, columns: list[str], row: int) -> tuple:

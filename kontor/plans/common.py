@@ -17,7 +17,8 @@ def commands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def journal(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger over the whole command log: one event per distinct applicable record."""
-    return apply_commands_split(commands(spark, data_dir), hot_accounts(read_command_records(spark, data_dir)))
+    records = read_command_records(spark, data_dir)
+    return apply_commands_split(commands(spark, data_dir), hot_accounts(records), rows=records.count())
 
 
 def materialized(df: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def _extended_ledger(spark: SparkSession, data_dir: str, out: str) -> tuple[Data
     receipts = _produced(spark, data_dir, out)
     records = read_command_records(spark, data_dir)
     log = records.unionByName(receipts.select(*records.columns))
-    return receipts, apply_commands_split(valid_commands(log), hot_accounts(log))
+    return receipts, apply_commands_split(valid_commands(log), hot_accounts(log), rows=log.count())
 
 
 def apply_console_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,8 +58,8 @@ def resumed_ledger(spark: SparkSession, data_dir: str, opening: DataFrame | None
     if opening is None:
         snaps, journal = _store(spark, data_dir)
         opening = jr.opening_state(snaps, journal)
-    hot = hot_accounts(read_command_records(spark, data_dir))
-    return apply_commands_split(commands(spark, data_dir), hot, opening).select(*JOURNAL_COLUMNS)
+    records = read_command_records(spark, data_dir)
+    return apply_commands_split(commands(spark, data_dir), hot_accounts(records), opening, rows=records.count()).select(*JOURNAL_COLUMNS)
 
 
 def _new_snapshots(ledger: DataFrame) -> DataFrame:

@@ -52,8 +52,9 @@ def route_commands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def apply_deposits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deposit-only ledger over the log; accounts with a large share of it are split across tasks."""
-    hot = hot_accounts(read_command_records(spark, data_dir))
-    return ledger.apply_deposits(commands(spark, data_dir), lambda passive: apply_commands_split(passive, hot))
+    records = read_command_records(spark, data_dir)
+    hot, rows = hot_accounts(records), records.count()
+    return ledger.apply_deposits(commands(spark, data_dir), lambda passive: apply_commands_split(passive, hot, rows=rows))
 
 
 def deposit_ledger_replies(spark: SparkSession, data_dir: str) -> DataFrame:

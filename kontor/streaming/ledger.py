@@ -94,7 +94,7 @@ def decided_batch(commands: DataFrame, known: DataFrame) -> DataFrame:
     """The ledger over a batch whose accounts are in the states ``known``; busy accounts are split across tasks."""
     opening = known.select("account_no", *[F.col(c).alias(f"open_{c}") for c in (
         "balance", "seq_no", "journal_seq", "last_offset", "last_partition")])
-    return apply_commands_split(commands, hot_accounts(commands, "account_no"), opening)
+    return apply_commands_split(commands, hot_accounts(commands, "account_no"), opening, rows=commands.count())
 
 
 def _after(known: DataFrame, events: DataFrame) -> DataFrame:

@@ -62,6 +62,8 @@ class StateTable:
 
     def before(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The state, as earlier batches left it, of the accounts that occur in ``batch``."""
+        if batch_id == 0:
+            return self._rows(batch.sparkSession, 0)
         touched = [row[0] for row in batch.select(self._bucket()).distinct().collect()]
         rows = self._rows(batch.sparkSession, batch_id, touched)
         return rows.join(batch.select("account_no"), "account_no", "left_semi")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from kontor.operators.hot_accounts import apply_commands_split, hot_accounts
 from kontor.operators.ledger import apply_commands, apply_deposits
+from kontor.operators.scan import TASK_ROWS
 from kontor.plans.common import commands
 from kontor.sources.tables import read_command_records
 
@@ -66,3 +67,11 @@ def test_ranges_share_the_work(busy):
 def test_deposits_of_split_accounts_equal_one_task(busy):
     split = apply_deposits(busy, lambda passive: apply_commands_split(passive, ["h", "k"], ranges=5))
     assert sorted(map(repr, split.collect())) == sorted(map(repr, apply_deposits(busy).collect()))
+
+
+def test_long_logs_are_dealt_by_their_number_of_commands(busy):
+    """Every task gets about a million commands, however little space they take in the shuffle."""
+    for hot in ([], ["h"]):
+        split = apply_commands_split(busy, hot, rows=20 * TASK_ROWS)
+        assert split.rdd.getNumPartitions() >= 20
+        assert sorted(map(repr, split.collect())) == sorted(map(repr, apply_commands(busy).collect()))
