@@ -209,9 +209,16 @@ def apply_deposits(commands: DataFrame, run: Callable[[DataFrame], DataFrame] =
 
 
 def deposit_ledger_replies(deposits: DataFrame) -> DataFrame:
-    """Per account: the total, journaled deposits, enquiries and rejected withdrawals."""
+    """Per account: the total, journaled deposits, enquiries and rejected withdrawals.
+
+    Account order is one number here. By a pair, Spark would sort all rows instead of hashing their accounts.
+    A missing offset or partition comes first.
+    """
+    offset = F.coalesce(F.col("offset").cast("decimal(20,0)"), F.expr("-9223372036854775809"))
+    partition = F.coalesce(F.col("partition").cast("long"), F.lit(-(1 << 31) - 1))
+    place = offset * F.lit(1 << 33).cast("decimal(10,0)") + partition
     return deposits.groupBy("account_no").agg(
-        F.max_by("balance", F.struct("offset", "partition")).alias("total"),
+        F.max_by("balance", place).alias("total"),
         F.count_if(F.col("event") == CREDITED).alias("n_journaled"),
         F.count_if(F.col("event") == BALANCE).alias("n_enquiries"),
         F.count_if(F.col("event") == REJECTED).alias("n_rejected"))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kontor.operators.hot_accounts import apply_commands_split, hot_accounts
-from kontor.operators.ledger import apply_commands, apply_deposits
+from kontor.operators.ledger import apply_commands, apply_deposits, deposit_ledger_replies
 from kontor.operators.scan import TASK_ROWS
 from kontor.plans.common import commands
 from kontor.sources.tables import read_command_records
@@ -75,3 +75,13 @@ def test_long_logs_are_dealt_by_their_number_of_commands(busy):
         split = apply_commands_split(busy, hot, rows=20 * TASK_ROWS)
         assert split.rdd.getNumPartitions() >= 20
         assert sorted(map(repr, split.collect())) == sorted(map(repr, apply_commands(busy).collect()))
+
+
+def test_deposit_totals_are_hashed_by_account(spark, capsys):
+    rows = [("a", "t", p, o, "credited", 1.0, b, True) for p, o, b in ((1, 5, 3.0), (0, 5, 2.0), (None, 5, 1.5), (4, 4, 1.0))]
+    rows += [("b", "t", *r, "balance", None, b, False) for *r, b in ((None, None, 7.0), (-5, None, 8.0), (None, -(1 << 63), 9.0))]
+    replies = deposit_ledger_replies(spark.createDataFrame(
+        rows, "account_no string, topic string, partition int, offset long, event string, amount double, balance double, journaled boolean"))
+    assert sorted(map(tuple, replies.collect())) == [("a", 3.0, 4, 0, 0), ("b", 9.0, 0, 3, 0)]
+    replies.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
