@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kontor.functions.keys import MICROS_PER_SECOND
-from kontor.operators.scan import keyed_ordered_scan
+from kontor.operators.scan import TASK_ROWS, keyed_ordered_scan, tasks_for
 
 WINDOW_SCHEMA = T.StructType([
     T.StructField("account_no", T.StringType()),
@@ -91,7 +91,7 @@ def _by_stretch(commands: DataFrame, lifetime_us: int) -> DataFrame:
 
 
 def activation_windows(commands: DataFrame, lifetime_seconds: int = 60,
-                       opening: DataFrame | None = None, hot: list[str] | None = None) -> DataFrame:
+                       opening: DataFrame | None = None, hot: list[str] | None = None, rows: int = 0) -> DataFrame:
     """Fixed live windows per account: account_no, window_start, window_end, n_commands.
 
     Commands are taken per account in (ts, offset, partition) order; copies of a
@@ -100,21 +100,27 @@ def activation_windows(commands: DataFrame, lifetime_seconds: int = 60,
     its start belong to no window.
 
     Accounts in ``hot`` are split at their silences, so that several tasks share them. Their
-    windows are the same.
+    windows are the same. ``rows`` is about how many commands there are; more than ``TASK_ROWS`` are dealt to tasks by their number.
     """
     lifetime = lifetime_seconds * MICROS_PER_SECOND
     order = ["_opened", "_us", "offset", "partition", "topic"]
+    tasks = tasks_for(commands, rows) if rows > TASK_ROWS else None
     df = commands.select("account_no", "topic", "partition", "offset",
                          F.unix_micros("ts").alias("_us"), F.lit(0).cast("long").alias("_opened"))
     if opening is not None:  # a count below 0 marks an opening row and sorts it first
         df = df.unionByName(opening.select("account_no", F.unix_micros("window_start").alias("_us"),
                                            (-F.col("n_commands")).alias("_opened")), allowMissingColumns=True)
-    elif hot:
+    if hot:
         chosen = F.coalesce(F.col("account_no").isin(hot), F.lit(False))
-        split = keyed_ordered_scan(_by_stretch(df.where(chosen), lifetime), ["account_no", "_stretch"], order,
-                                   _window_fold(lifetime), WINDOW_SCHEMA)
-        return split.unionAll(keyed_ordered_scan(df.where(~chosen), ["account_no"], order, _window_fold(lifetime), WINDOW_SCHEMA))
-    return keyed_ordered_scan(df, ["account_no"], order, _window_fold(lifetime), WINDOW_SCHEMA)
+        busy = df.where(chosen)
+        if opening is not None:
+            opened = opening.where(chosen).select("account_no", F.unix_micros("window_start").alias("_floor"))
+            busy = busy.join(F.broadcast(opened), "account_no", "left").where(
+                F.col("_floor").isNull() | (F.col("_us") >= F.col("_floor"))).drop("_floor")
+        split = keyed_ordered_scan(_by_stretch(busy, lifetime), ["account_no", "_stretch"], order,
+                                   _window_fold(lifetime), WINDOW_SCHEMA, tasks)
+        return split.unionAll(keyed_ordered_scan(df.where(~chosen), ["account_no"], order, _window_fold(lifetime), WINDOW_SCHEMA, tasks))
+    return keyed_ordered_scan(df, ["account_no"], order, _window_fold(lifetime), WINDOW_SCHEMA, tasks)
 
 
 def fan_out_alerts(alerts: DataFrame, windows: DataFrame, lifetime_seconds: int = 60) -> DataFrame:

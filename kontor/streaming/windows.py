@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kontor.operators.alerts import activation_windows
+from kontor.operators.hot_accounts import hot_accounts
 from kontor.streaming.state import StateTable
 
 LIVE_SCHEMA = T.StructType([
@@ -32,7 +33,8 @@ def write_windows(commands: DataFrame, batch_id: int, out: str,
     live = StateTable(f"{out}/live", LIVE_SCHEMA)
     known = live.before(commands, batch_id)
     path = f"{out}/updates/batch_id={batch_id}"
-    activation_windows(commands, lifetime_seconds, known).write.mode("overwrite").parquet(path)
+    hot = hot_accounts(commands, "account_no")
+    activation_windows(commands, lifetime_seconds, known, hot, commands.count()).write.mode("overwrite").parquet(path)
     touched = commands.sparkSession.read.parquet(path)
     live.write(touched.groupBy("account_no").agg(
         F.max("window_start").alias("window_start"),

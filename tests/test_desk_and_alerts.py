@@ -107,3 +107,13 @@ def test_deliveries_of_an_alert_follow_one_another(spark):
     windows = spark.range(20).selectExpr("concat('a', id) AS account_no", f"{at} AS window_start", f"{at} + INTERVAL 60 SECONDS AS window_end")
     listed = [r.alert_id for r in fan_out_alerts(alerts, windows).collect()]
     assert len(listed) == 210 and sum(a != b for a, b in zip(listed, listed[1:])) == 19
+
+
+def test_busy_accounts_go_on_from_an_open_window_in_several_tasks(spark, capsys):
+    cmds = _cmds(spark, [("h", i, (i * 37) % 900) for i in range(120)] + [("a", i, i * 50) for i in range(9)])
+    opening = spark.createDataFrame([("h", T0 + dt.timedelta(seconds=170), 4), ("a", T0 + dt.timedelta(seconds=30), 2)],
+                                    "account_no string, window_start timestamp, n_commands long")
+    split = activation_windows(cmds, 60, opening, ["h"])
+    assert sorted(map(repr, split.collect())) == sorted(map(repr, activation_windows(cmds, 60, opening).collect()))
+    split.explain()
+    assert "_stretch" in capsys.readouterr().out
