@@ -123,24 +123,42 @@ def activation_windows(commands: DataFrame, lifetime_seconds: int = 60,
     return keyed_ordered_scan(df, ["account_no"], order, _window_fold(lifetime), WINDOW_SCHEMA, tasks)
 
 
+def _in_order(df: DataFrame, *order: str) -> DataFrame:
+    """``df`` by bucket and ``order``. Spark drops sorts below a join, unless a column that the join reads depends on them."""
+    return (df.repartition("_bucket").sortWithinPartitions("_bucket", *order)
+            .withColumn("_place", F.monotonically_increasing_id()))
+
+
 def fan_out_alerts(alerts: DataFrame, windows: DataFrame, lifetime_seconds: int = 60) -> DataFrame:
     """One delivery per alert and account window with window_start <= alert ts < window_end.
 
     Windows last at most one lifetime, so an alert only reaches those that
     start in its own lifetime-wide time bucket or the one before. The join is an
     equi-join on the bucket plus the interval condition, so it never pairs an
-    alert with windows outside its own stretch of time. It is a merge join, which
-    lists all windows of one alert after another: stored in that order, the
-    many deliveries of an alert repeat its columns at almost no cost.
+    alert with windows outside its own stretch of time. It is a merge join of alerts in order of
+    time with windows in order of their start: all windows of one alert are listed one after another, and
+    the next alert repeats most of that list. ``write_deliveries`` stores such repeats at almost no cost.
     """
     width = lifetime_seconds * MICROS_PER_SECOND
     w = windows.select("account_no", "window_start", "window_end", F.floor(F.unix_micros("window_start") / width).alias("_bucket"))
     at = F.floor(F.unix_micros("ts") / width)
     a = alerts.select("alert_id", "ts", "msg", F.explode(F.array(at - 1, at)).alias("_bucket"))
-    joined = a.hint("merge").join(w, (a._bucket == w._bucket) & (w.window_start <= a.ts) & (a.ts < w.window_end))
+    a, w = _in_order(a, "ts", "alert_id"), _in_order(w, "window_start", "account_no")
+    joined = a.hint("merge").join(w, (a._bucket == w._bucket) & (a._place >= 0) & (w._place >= 0)
+                                  & (w.window_start <= a.ts) & (a.ts < w.window_end))
     return joined.select("alert_id", "account_no", "window_start", "ts", "msg")
 
 
+def write_deliveries(deliveries: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write deliveries in the order in which ``fan_out_alerts`` lists them.
+
+    Alerts raised shortly after each other reach much the same accounts. Stored as plain values, not as bit-packed numbers of a
+    dictionary, the repeated stretches are found by the compression.
+    """
+    plain = {f"parquet.enable.dictionary#{c}": "false" for c in ("account_no", "window_start")}
+    deliveries.write.mode(mode).options(compression="zstd", **plain).parquet(path)
+
+
 def alert_delivery_counts(alerts: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per alert, how many accounts received it (0 when none was live)."""
     counts = deliveries.groupBy("alert_id").agg(F.count("*").alias("n_recipients"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kontor.operators import alerts as al
 from kontor.operators.hot_accounts import hot_accounts
-from kontor.plans.common import commands, output_dir, table, write_table
+from kontor.plans.common import commands, output_dir, table
 from kontor.sources.tables import read_command_records
 
 LIFETIME_SECONDS = 60
@@ -26,7 +26,8 @@ def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def fan_out_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert deliveries to live accounts, written to a deliveries table."""
     out = output_dir(spark, "fan_out_alerts")
-    return write_table(deliveries(spark, data_dir), f"{out}/deliveries")
+    al.write_deliveries(deliveries(spark, data_dir), f"{out}/deliveries")
+    return spark.read.parquet(f"{out}/deliveries")
 
 
 def alert_delivery_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kontor.functions.keys import utc_hour
 from kontor.operators.audits import quarantine_reason
 from kontor.plans.common import output_dir, table
-from kontor.operators.alerts import WINDOW_SCHEMA, fan_out_alerts
+from kontor.operators.alerts import WINDOW_SCHEMA, fan_out_alerts, write_deliveries
 from kontor.operators.scan import dealt
 from kontor.schemas import GET_BALANCE, JOURNAL_COLUMNS, JOURNAL_SCHEMA
 from kontor.sources.log import CommandSource, read_command_partitions, read_command_stream
@@ -284,7 +284,7 @@ def run_stream_fan_out(spark: SparkSession, alerts: DataFrame, commands: DataFra
         earlier_alerts = _before(sess, f"{out}/alerts", batch_id, ALERT_SCHEMA)
         found = (fan_out_alerts(this_alerts, seen.unionByName(this_windows), lifetime_seconds)
                  .unionByName(fan_out_alerts(earlier_alerts, this_windows, lifetime_seconds)))
-        found.write.mode("overwrite").parquet(f"{out}/deliveries/batch_id={batch_id}")
+        write_deliveries(found, f"{out}/deliveries/batch_id={batch_id}", "overwrite")
         batch.unpersist()
 
     run_available(arrivals, f"{out}/checkpoint", foreach_batch=step)

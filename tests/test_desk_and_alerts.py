@@ -109,6 +109,15 @@ def test_deliveries_of_an_alert_follow_one_another(spark):
     assert len(listed) == 210 and sum(a != b for a, b in zip(listed, listed[1:])) == 19
 
 
+def test_deliveries_list_windows_by_their_start(spark):
+    """Alerts come in order of time and each lists its windows by start, so that the next one repeats most of the list."""
+    at = "timestamp_seconds(1000000020 + id * 7 % 20)"
+    alerts = spark.range(20).selectExpr("id AS alert_id", f"{at} AS ts", "'m' AS msg")
+    windows = spark.range(20).selectExpr("concat('a', id) AS account_no", f"{at} AS window_start", f"{at} + INTERVAL 60 SECONDS AS window_end")
+    listed = [(r.ts, r.window_start) for r in fan_out_alerts(alerts, windows).collect()]
+    assert len(listed) == 210 and listed == sorted(listed)
+
+
 def test_busy_accounts_go_on_from_an_open_window_in_several_tasks(spark, capsys):
     cmds = _cmds(spark, [("h", i, (i * 37) % 900) for i in range(120)] + [("a", i, i * 50) for i in range(9)])
     opening = spark.createDataFrame([("h", T0 + dt.timedelta(seconds=170), 4), ("a", T0 + dt.timedelta(seconds=30), 2)],
