@@ -90,12 +90,12 @@ def _quarantine_stream(spark: SparkSession, source: CommandSource, out: str):
     marked = decoded.withColumn("reason", quarantine_reason())
 
     def write(df: DataFrame, batch_id: int) -> None:
-        with new_records(df, batch_id, f"{out}/seen") as fresh:
-            (fresh.where(F.col("reason").isNotNull())
-             .select(*REC_KEY, F.col("ts").alias("timestamp"), "value", "reason").distinct()
-             .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}"))
-            (dealt(fresh.where(F.col("reason").isNull()).select("account_no", *REC_KEY, "ts", "command", "amount"), fresh.count(), *REC_KEY)
-             .distinct().write.mode("overwrite").parquet(f"{out}/accepted/batch_id={batch_id}"))
+        fresh = new_records(df, batch_id, f"{out}/seen")
+        (fresh.where(F.col("reason").isNotNull())
+         .select(*REC_KEY, F.col("ts").alias("timestamp"), "value", "reason").distinct()
+         .write.mode("overwrite").parquet(f"{out}/quarantine/batch_id={batch_id}"))
+        (dealt(fresh.where(F.col("reason").isNull()).select("account_no", *REC_KEY, "ts", "command", "amount"), fresh.count(), *REC_KEY)
+         .distinct().write.mode("overwrite").parquet(f"{out}/accepted/batch_id={batch_id}"))
 
     return marked, write
 
@@ -162,13 +162,13 @@ def streaming_partition_progress(spark: SparkSession, data_dir: str, out: str |
     place = ["topic", "partition"]
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        with new_records(batch, batch_id, f"{out}/seen") as fresh:
-            held = batch.groupBy(*place).agg(
-                F.count("*").alias("n_records"), F.min("offset").alias("first_offset"),
-                F.max("offset").alias("last_offset"), F.max("timestamp").alias("last_ts"))
-            distinct = (dealt(fresh.select(*REC_KEY), fresh.count(), *REC_KEY).distinct()
-                        .groupBy(*place).agg(F.count("*").alias("n_distinct")))
-            held.join(distinct, place, "left").write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
+        fresh = new_records(batch, batch_id, f"{out}/seen")
+        held = batch.groupBy(*place).agg(
+            F.count("*").alias("n_records"), F.min("offset").alias("first_offset"),
+            F.max("offset").alias("last_offset"), F.max("timestamp").alias("last_ts"))
+        distinct = (dealt(fresh.select(*REC_KEY), fresh.count(), *REC_KEY).distinct()
+                    .groupBy(*place).agg(F.count("*").alias("n_distinct")))
+        held.join(distinct, place, "left").write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
 
     run_available(_records(spark, data_dir).select(*REC_KEY, "timestamp"), f"{out}/checkpoint", foreach_batch=step)
     counts = read_batches(spark, f"{out}/counts", T.StructType.fromDDL(
@@ -193,8 +193,8 @@ def upsert_account_state(spark: SparkSession, data_dir: str, out: str | None = N
 def run_stream_windows(spark: SparkSession, source: CommandSource, out: str) -> DataFrame:
     """Live windows of the commands from ``source``, kept current in ``out``."""
     def step(batch: DataFrame, batch_id: int) -> None:
-        with new_records(batch, batch_id, f"{out}/seen") as commands:
-            write_windows(commands, batch_id, out)
+        commands = new_records(batch, batch_id, f"{out}/seen")
+        write_windows(commands, batch_id, out)
 
     run_available(command_stream(read_command_stream(spark, source)), f"{out}/checkpoint", foreach_batch=step)
     return final_windows(read_batches(spark, f"{out}/updates", WINDOW_SCHEMA))
@@ -272,8 +272,8 @@ def run_stream_fan_out(spark: SparkSession, alerts: DataFrame, commands: DataFra
         sess = batch.sparkSession
         batch = batch.persist()
         seen = _before(sess, f"{out}/windows", batch_id, win_schema)
-        with new_records(batch.where(F.col("alert_id").isNull()), batch_id, f"{out}/seen") as commands:
-            touched, known = write_windows(commands, batch_id, out, lifetime_seconds)
+        commands = new_records(batch.where(F.col("alert_id").isNull()), batch_id, f"{out}/seen")
+        touched, known = write_windows(commands, batch_id, out, lifetime_seconds)
         new_windows = (touched.join(known, ["account_no", "window_start"], "left_anti")
                        .select(*win_schema.fieldNames()))
         new_alerts = batch.where(F.col("alert_id").isNotNull()).select(*alert_cols)
@@ -304,10 +304,10 @@ def streaming_fan_out_alerts(spark: SparkSession, data_dir: str, out: str | None
 def run_deliver_bounded(spark: SparkSession, alerts: DataFrame, source: CommandSource, out: str, delay: str = "6 hours") -> DataFrame:
     """Live windows of the commands from ``source``, then alerts delivered to them with bounded state."""
     def step(batch: DataFrame, batch_id: int) -> None:
-        with new_records(batch, batch_id, f"{out}/live/seen") as commands:
-            touched, known = write_windows(commands, batch_id, f"{out}/live")
-            opened = touched.join(known, ["account_no", "window_start"], "left_anti").select("account_no", "window_start")
-            opened.write.mode("overwrite").parquet(f"{out}/opened/batch_id={batch_id}")
+        commands = new_records(batch, batch_id, f"{out}/live/seen")
+        touched, known = write_windows(commands, batch_id, f"{out}/live")
+        opened = touched.join(known, ["account_no", "window_start"], "left_anti").select("account_no", "window_start")
+        opened.write.mode("overwrite").parquet(f"{out}/opened/batch_id={batch_id}")
 
     run_available(command_stream(read_command_stream(spark, source)), f"{out}/live/checkpoint", foreach_batch=step)
     windows = spark.readStream.schema("account_no string, window_start timestamp").parquet(f"{out}/opened/batch_id=*")

@@ -14,8 +14,7 @@ last applied one in account order is journaled as ``stale`` and changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from kontor.operators.codec import is_applicable, with_decoded
 from kontor.operators.hot_accounts import apply_commands_split, hot_accounts
 from kontor.operators.ledger import account_state
 from kontor.schemas import COMMAND_COLUMNS, JOURNAL_COLUMNS, STALE
+from kontor.sources.tables import rewritten
 from kontor.streaming.publication import Publication
 from kontor.streaming.state import StateTable
 
@@ -37,10 +37,10 @@ ACCOUNT_STATE_SCHEMA = T.StructType([
 ])
 
 
-def decoded_stream(records: DataFrame) -> DataFrame:
+def decoded_stream(records: DataFrame, keep_value: bool = True) -> DataFrame:
     """Decoded records of a record stream: the record columns plus account, command, amount, error."""
     keep = [c for c in records.columns if c != "timestamp"]
-    return with_decoded(records.select(*keep, F.col("timestamp").alias("ts")))
+    return with_decoded(records.select(*keep, F.col("timestamp").alias("ts")), keep_value=keep_value)
 
 
 def applicable_stream(records: DataFrame) -> DataFrame:
@@ -51,33 +51,29 @@ def applicable_stream(records: DataFrame) -> DataFrame:
     has few partitions, and no copy is ever decoded.
     """
     distinct = records.select(*REC_KEY, "timestamp", "value").dropDuplicates(REC_KEY)
-    return decoded_stream(distinct).where(is_applicable()).select(*COMMAND_COLUMNS)
+    return decoded_stream(distinct, keep_value=False).where(is_applicable()).select(*COMMAND_COLUMNS)
 
 
 def command_stream(records: DataFrame) -> DataFrame:
     """Applicable commands of a record stream, copies still present: ``new_records`` removes those of earlier batches."""
-    return decoded_stream(records.select(*REC_KEY, "timestamp", "value")).where(is_applicable()).select(*COMMAND_COLUMNS)
+    return decoded_stream(records.select(*REC_KEY, "timestamp", "value"), keep_value=False).where(is_applicable()).select(*COMMAND_COLUMNS)
 
 
-@contextmanager
-def new_records(batch: DataFrame, batch_id: int, path: str) -> Iterator[DataFrame]:
-    """The rows of a batch whose records no earlier batch held, kept at hand inside the ``with`` block.
+def new_records(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """The rows of a batch whose records no earlier batch held. They can be read until the next batch comes.
 
     Each batch notes the positions of its records under ``path``, a repeated one replaces its own note. Only notes from
-    the batch's first offset on are read. Copies within the batch stay.
+    the batch's first offset on are read. Copies within the batch stay. The rows themselves lie beside ``path``,
+    where the next batch's replace them.
     """
-    spark, held = batch.sparkSession, [batch.persist()]
-    try:
-        batch.select(*REC_KEY).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-        if batch_id > 0:
-            first = batch.agg(F.min("offset")).first()[0]
-            earlier = spark.read.schema("topic string, partition int, offset long, batch_id long").parquet(path).where(
-                (F.col("batch_id") < batch_id) & (F.col("offset") >= F.lit(first)))
-            held.append(batch.join(earlier.select(*REC_KEY), REC_KEY, "left_anti").select(*batch.columns).persist())
-        yield held[-1]
-    finally:
-        for frame in held:
-            frame.unpersist()
+    rows = rewritten(batch, f"{path}_batch")
+    rows.select(*REC_KEY).write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    if batch_id == 0:
+        return rows
+    first = rows.agg(F.min("offset")).first()[0]
+    earlier = batch.sparkSession.read.schema("topic string, partition int, offset long, batch_id long").parquet(path).where(
+        (F.col("batch_id") < batch_id) & (F.col("offset") >= F.lit(first)))
+    return rewritten(rows.join(earlier.select(*REC_KEY), REC_KEY, "left_anti").select(*batch.columns), f"{path}_new")
 
 
 def account_table(out: str) -> StateTable:
@@ -90,9 +86,9 @@ def event_table(out: str) -> Publication:
     return Publication(f"{out}/events")
 
 
-def decided_batch(commands: DataFrame, known: DataFrame) -> DataFrame:
-    """The ledger over a batch whose accounts are in the states ``known``; busy accounts are split across tasks."""
-    opening = known.select("account_no", *[F.col(c).alias(f"open_{c}") for c in (
+def decided_batch(commands: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The ledger over a batch whose accounts are in the states ``known``, if any; busy accounts are split across tasks."""
+    opening = None if known is None else known.select("account_no", *[F.col(c).alias(f"open_{c}") for c in (
         "balance", "seq_no", "journal_seq", "last_offset", "last_partition")])
     return apply_commands_split(commands, hot_accounts(commands, "account_no"), opening, rows=commands.count())
 
@@ -115,11 +111,11 @@ def ledger_writer(out: str, with_stale: bool = True) -> Callable[[DataFrame, int
     accounts, published = account_table(out), event_table(out)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        with new_records(batch, batch_id, f"{out}/seen") as commands:
-            known = accounts.before(commands, batch_id)
-            events = decided_batch(commands, known).select(*JOURNAL_COLUMNS)
-            rows = published.publish(events if with_stale else events.where(F.col("event") != STALE), batch_id)
-            decided = rows.where(F.col("event") != STALE)
-            accounts.write(_after(known, decided), batch_id)
+        commands = new_records(batch, batch_id, f"{out}/seen")
+        known = accounts.before(commands, batch_id)
+        events = decided_batch(commands, known if batch_id > 0 else None).select(*JOURNAL_COLUMNS)
+        rows = published.publish(events if with_stale else events.where(F.col("event") != STALE), batch_id)
+        decided = rows.where(F.col("event") != STALE)
+        accounts.write(_after(known, decided), batch_id)
 
     return step

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from kontor.operators import journal as jr
 from kontor.operators.ledger import account_state, snapshot_accounts
 from kontor.schemas import BALANCE, PERSISTENCE_PREFIX, STALE, STORED_JOURNAL_COLUMNS, STORED_JOURNAL_SCHEMA
-from kontor.sources.tables import read_if_present
+from kontor.sources.tables import read_if_present, rewritten
 from kontor.streaming.ledger import ACCOUNT_STATE_SCHEMA, decided_batch, new_records
 from kontor.streaming.state import StateTable
 
@@ -74,16 +74,21 @@ class LedgerStore:
 
     def write(self, events: DataFrame, known: DataFrame, batch_id: int) -> None:
         """Add the events that batch ``batch_id`` decided, from accounts that were in the states ``known``."""
-        last, new = F.col("journal_seq"), jr.as_stored_journal(events)
+        last = F.col("journal_seq")
         reached = snapshot_accounts(events).groupBy("account_no").agg(
             F.max(last).alias("sequence_nr"), *[F.max_by(c, last).alias(c) for c in ("seq_no", "balance")]).withColumn(
             "persistence_id", F.concat(F.lit(PERSISTENCE_PREFIX), F.col("account_no")))
+        # Events meet their account's snapshot before they take the journal's shape, which names the account twice.
+        marked = events.join(reached.select("account_no", F.col("sequence_nr").alias("_snap")), "account_no", "left")
         before = self.journal_before(batch_id)
         snap = reached.select("persistence_id", F.col("sequence_nr").alias("_snap"))
-        (before.unionByName(new).join(snap, "persistence_id").where((F.col("sequence_nr") <= F.col("_snap")) & (F.col("event") != BALANCE))
-         .select(*STORED_JOURNAL_COLUMNS).write.mode("overwrite").parquet(f"{self.out}/archive/batch={batch_id}"))
-        rows = before.unionByName(new) if (batch_id + 1) % MERGE_EVERY == 0 else new
-        above(rows, reached).write.mode("overwrite").parquet(f"{self.out}/journal/place={batch_id % RING}")
+        (before.join(snap, "persistence_id").where((F.col("sequence_nr") <= F.col("_snap")) & (F.col("event") != BALANCE))
+         .select(*STORED_JOURNAL_COLUMNS).unionByName(jr.as_stored_journal(marked.where((last <= F.col("_snap")) & (F.col("event") != BALANCE))))
+         .write.mode("overwrite").parquet(f"{self.out}/archive/batch={batch_id}"))
+        rows = jr.as_stored_journal(marked.where(F.col("_snap").isNull() | (last > F.col("_snap"))))
+        if (batch_id + 1) % MERGE_EVERY == 0:
+            rows = rows.unionByName(above(before, reached))
+        rows.write.mode("overwrite").parquet(f"{self.out}/journal/place={batch_id % RING}")
         self.snapshots.write(reached, batch_id)
         states = known.unionByName(account_state(events)).groupBy("account_no").agg(
             *[F.max_by(c, last).alias(c) for c in ("balance", "seq_no", "last_offset", "last_partition")],
@@ -104,11 +109,10 @@ def store_writer(store: LedgerStore) -> Callable[[DataFrame, int], None]:
     A repeated batch opens with the same states and overwrites what it wrote before.
     """
     def step(batch: DataFrame, batch_id: int) -> None:
-        with new_records(batch, batch_id, f"{store.out}/seen") as commands:
-            known = store.states_before(commands, batch_id).persist()
-            events = decided_batch(commands, known).where(F.col("event") != STALE).persist()
-            store.write(events, known, batch_id)
-            for frame in (events, known):
-                frame.unpersist()
+        commands = new_records(batch, batch_id, f"{store.out}/seen")
+        known = store.states_before(commands, batch_id).persist()
+        events = rewritten(decided_batch(commands, known).where(F.col("event") != STALE), f"{store.out}/decided")
+        store.write(events, known, batch_id)
+        known.unpersist()
 
     return step
